@@ -66,8 +66,7 @@ def _arrow_of_sql(base: str, sql: str):
         path = os.path.join(base, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    res = con.execute(sql)
-    return res.to_arrow_table()
+    return con.sql(sql).to_arrow_table()
 
 
 def assert_same_rows(spark_df, base: str, sql: str) -> None:
