@@ -47,11 +47,11 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 
 def read_file_stream(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet",
                      max_files_per_trigger: int | None = None, options: dict | None = None) -> DataFrame:
-    """A file stream over a folder, or over one file (its folder, filtered to that name)."""
+    """A file stream over a folder or glob, or over one file (its folder, filtered to that name)."""
     reader = spark.readStream.schema(schema).format(fmt).options(**(options or {}))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if _is_dir(spark, path):
+    if any(ch in path for ch in "*?[{") or _is_dir(spark, path):
         return reader.load(path)
     folder, name = posixpath.split(path.rstrip("/"))
     return reader.option("pathGlobFilter", name).load(folder)
