@@ -36,15 +36,17 @@ def safe_divide(numerator: Column, denominator: Column) -> Column:
 
 
 def text_equals_any(value: str, *columns: str) -> Column:
-    """True when any of the text columns equals ``value`` exactly; NULL never matches.
+    """A filter that keeps rows where any of the text columns equals ``value``
+    exactly; a NULL column never matches.
 
-    Written as an OR of equalities so the filter reaches the Parquet scan.
+    Written as a plain OR of equalities so the filter reaches the Parquet scan
+    (in a filter, a NULL outcome drops the row like false).
     """
     cond = None
     for c in columns:
         term = F.col(c) == F.lit(value)
         cond = term if cond is None else (cond | term)
-    return F.coalesce(cond, F.lit(False))
+    return cond
 
 
 def int32_from_text(text: Column) -> Column:

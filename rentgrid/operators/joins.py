@@ -20,6 +20,22 @@ MAX_BROADCAST_ROWS = 2_000_000
 DEFAULT_SALTS = 64
 
 
+def bounded_row_count(df: DataFrame, bound: int) -> int:
+    """The row count of ``df`` if it is at most ``bound``, else ``bound + 1``.
+
+    The count stops being exact past the bound, so checking a side that turns
+    out to be large does not cost a full count. The answer is remembered on
+    the DataFrame, so a lookup used in several joins is checked once.
+    """
+    memo = getattr(df, "_rentgrid_bounded_counts", None)
+    if memo is None:
+        memo = {}
+        df._rentgrid_bounded_counts = memo
+    if bound not in memo:
+        memo[bound] = df.limit(bound + 1).count()
+    return memo[bound]
+
+
 def _salt_of_row(df: DataFrame, salts: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salts)).cast("int")
 
@@ -35,8 +51,7 @@ def join_small(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how}")
-    rows = small.count()
-    if rows <= max_broadcast_rows:
+    if bounded_row_count(small, max_broadcast_rows) <= max_broadcast_rows:
         right = F.broadcast(small)
         cond = big[big_key].eqNullSafe(right[small_key]) if null_safe else big[big_key] == right[small_key]
         return big.join(right, cond, how)

@@ -87,6 +87,18 @@ def assign_side(examples: DataFrame, train_percent: int = TRAIN_PERCENT, seed: i
     return examples.withColumn("side", side)
 
 
+# Training rows per partition: each optimizer iteration is one pass with one
+# task per partition, so tiny partitions cost more in scheduling than in work.
+ROWS_PER_TRAINING_PARTITION = 1_000_000
+
+
+def right_sized(train: DataFrame, rows: int) -> DataFrame:
+    """``train`` merged (without a shuffle) into about one partition per
+    ``ROWS_PER_TRAINING_PARTITION`` rows, never more partitions than it has."""
+    wanted = max(1, -(-rows // ROWS_PER_TRAINING_PARTITION))
+    return train.coalesce(wanted) if train.rdd.getNumPartitions() > wanted else train
+
+
 def _nominal_label(df: DataFrame) -> DataFrame:
     meta = {"ml_attr": {"type": "nominal", "num_vals": NUM_CLASSES}}
     return df.withColumn("label", F.col("label").alias("label", metadata=meta))

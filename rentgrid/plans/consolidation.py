@@ -63,19 +63,25 @@ def run_consolidation(spark: SparkSession, base: str, out: str,
     remove_own_folder(spark, staged)
 
     counts = {name: observed[name].get.get("rows", 0) for name in observed}
-    counts.update({
-        "income_by_name": i.income_by_name.count(),
-        "income_by_id": i.income_by_id.count(),
-        "incidents_by_name": i.incidents_by_name.count(),
-        "incidents_by_id": i.incidents_by_id.count(),
-        "profiles": i.profile.count(),
-    })
+    small = {"income_by_name": i.income_by_name, "income_by_id": i.income_by_id,
+             "incidents_by_name": i.incidents_by_name, "incidents_by_id": i.incidents_by_id,
+             "profiles": i.profile}
+    counts.update({r["stage"]: r["rows"] for r in _count_rows(small).collect()})
     audit = spark.createDataFrame([(s, int(counts[s])) for s in AUDIT_STAGES], "stage string, rows bigint")
     if audit_out:
         write_parquet_replacing(audit, audit_out)
     return audit
 
 
+def _count_rows(stages: dict[str, DataFrame]) -> DataFrame:
+    """(stage, rows) for each named DataFrame, as one plan."""
+    out = None
+    for name, df in stages.items():
+        part = df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("stage"), "rows")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def consolidate_formatted_zone(spark: SparkSession, base: str) -> DataFrame:
     """Runs the consolidation stage into the work folder and returns the written table."""
     out = fresh_run_dir(spark, "formatted-zone")
@@ -100,11 +106,7 @@ def consolidation_row_audit(spark: SparkSession, base: str) -> DataFrame:
         "profiles": i.profile,
         "formatted": i.formatted,
     }
-    out = None
-    for name in AUDIT_STAGES:
-        part = stages[name].agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("stage"), "rows")
-        out = part if out is None else out.unionByName(part)
-    return out
+    return _count_rows({name: stages[name] for name in AUDIT_STAGES})
 
 
 CONSOLIDATION_ROW_AUDIT_SQL = f"""

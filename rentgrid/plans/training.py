@@ -28,11 +28,11 @@ def run_training(spark: SparkSession, formatted_path: str, model_path: str) -> D
     sides = _sides(formatted)
     train = sides.where(F.col("side") == "train")
     test = sides.where(F.col("side") == "test")
-    model = rooms.fit_room_classifier(train, vocab)
+    train_rows = train.count()
+    model = rooms.fit_room_classifier(rooms.right_sized(train, train_rows), vocab)
     rooms.save_model(model, model_path)
     reloaded = rooms.load_model(model_path)
     metrics = rooms.evaluation(reloaded.transform(test))
-    train_rows = train.count()
     return metrics.select(F.lit(train_rows).cast("bigint").alias("train_rows"),
                           F.col("test_rows").cast("bigint"), "accuracy", "weighted_recall")
 
