@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentgrid.functions.columns import snapshot_date
+from rentgrid.operators.joins import join_small
 from rentgrid.schemas import FLAT_LISTING_COLUMNS
 
 _NESTED = {
@@ -130,7 +131,8 @@ def new_and_withdrawn(flat: DataFrame) -> DataFrame:
     listed = code_days.groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("listed"))
     new = (spans.groupBy(F.col("first_date").alias("snapshot_date"))
            .agg(F.count(F.lit(1)).alias("new_codes")))
-    gone = (spans.join(F.broadcast(next_date), spans.last_date == next_date.snapshot_date)
+    nexts = next_date.select(F.col("snapshot_date").alias("__d"), "next_date")
+    gone = (join_small(spans, nexts, "last_date", "__d", "inner", null_safe=False)
             .where(F.col("next_date").isNotNull())
             .groupBy(F.col("next_date").alias("snapshot_date"))
             .agg(F.count(F.lit(1)).alias("withdrawn_codes")))
