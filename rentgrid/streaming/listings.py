@@ -7,71 +7,69 @@ then a fixed order over the other columns), so the result after all rows is
 the same whatever the arrival order, and an older row that arrives late never
 replaces a newer one.
 
-The stored table is versioned: batch ``e`` writes ``version-<e>`` from the
-newest completed version before it. A batch replayed after a restart rewrites
-its own version from the same base, so it is neither lost nor applied twice.
+The stored table is partitioned into ``buckets`` by a hash of the code. A
+batch reads and rewrites only the buckets its codes fall in (dynamic
+partition overwrite), so its cost follows the batch, not the table. The merge
+is idempotent: replaying a batch after a restart, even one that stopped
+half-way through its write, leaves the same table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rentgrid import schemas
 from rentgrid.operators.listings import flatten_listings, latest_per_code
-from rentgrid.streaming.io import read_file_stream
+from rentgrid.session import shared_work_dir
+from rentgrid.streaming.io import _is_dir, read_file_stream
 
+BUCKET = "code_bucket"
+DEFAULT_BUCKETS = 32
 
-def _versions(spark: SparkSession, table: str) -> list[tuple[int, str]]:
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(table)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    out = []
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if name.startswith("version-") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append((int(name.split("-", 1)[1]), f"{table}/{name}"))
-    return sorted(out)
 
-
-def current_version(spark: SparkSession, table: str, before: int | None = None) -> str | None:
-    """The newest completed version folder of the table (older than ``before`` if given)."""
-    found = [p for e, p in _versions(spark, table) if before is None or e < before]
-    return found[-1] if found else None
+def code_bucket(buckets: int):
+    return F.pmod(F.xxhash64(F.col("propertyCode")), F.lit(buckets)).cast("int")
 
 
 def merge_latest(current: DataFrame | None, batch_rows: DataFrame) -> DataFrame:
-    """The latest row per code over the stored table and a batch of flattened rows."""
+    """The latest row per code over the stored rows and a batch of flattened rows."""
     batch_latest = latest_per_code(batch_rows)
     if current is None:
         return batch_latest
     return latest_per_code(current.unionByName(batch_latest))
 
 
-def upsert_writer(spark: SparkSession, table: str):
+def upsert_writer(spark: SparkSession, table: str, buckets: int):
     def merge(batch: DataFrame, epoch: int) -> None:
-        base = current_version(spark, table, before=epoch)
-        current = spark.read.parquet(base) if base else None
-        merged = merge_latest(current, batch)
-        merged.write.mode("overwrite").parquet(f"{table}/version-{epoch:012d}")
+        rows = batch.withColumn(BUCKET, code_bucket(buckets))
+        touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]
+        if not touched:
+            return
+        current = None
+        if _is_dir(spark, table):
+            current = spark.read.parquet(table).where(F.col(BUCKET).isin(touched))
+        merged = merge_latest(current, rows)
+        # Materialize before overwriting the buckets it was read from.
+        shared_work_dir(spark)
+        merged = merged.checkpoint(eager=True)
+        (merged.repartition(BUCKET).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(table))
     return merge
 
 
 def run_latest_listings(spark: SparkSession, source: str, table: str, checkpoint: str,
-                        trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                        trigger: dict | None = None, max_files_per_trigger: int | None = None,
+                        buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
     """Streams listing snapshot files from ``source`` and upserts them into ``table``."""
     rows = flatten_listings(read_file_stream(spark, source, schemas.LISTINGS,
                                              max_files_per_trigger=max_files_per_trigger), keep_snapshot=True)
-    return (rows.writeStream.foreachBatch(upsert_writer(spark, table))
+    return (rows.writeStream.foreachBatch(upsert_writer(spark, table, buckets))
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "1 second"})).start())
 
 
 def read_latest_listings(spark: SparkSession, table: str) -> DataFrame:
-    """The maintained table in its newest version, without the snapshot name."""
-    path = current_version(spark, table)
-    if path is None:
-        raise FileNotFoundError(f"no completed version under {table}")
-    return spark.read.parquet(path).drop("snapshot")
+    """The maintained table, one row per code, without the snapshot name and bucket."""
+    return spark.read.parquet(table).drop("snapshot", BUCKET)

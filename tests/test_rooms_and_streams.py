@@ -125,3 +125,16 @@ def test_latest_listings_upsert_ignores_late_older_rows(spark, scratch):
     all_rows = spark.createDataFrame([r for b in batches for r in b], schemas.LISTINGS)
     batch = listings.latest_per_code(listings.flatten_listings(all_rows, keep_snapshot=True)).drop("snapshot")
     assert listing_stream.read_latest_listings(spark, table).exceptAll(batch).count() == 0
+
+
+def test_replayed_upsert_batch_changes_nothing(spark, scratch):
+    table = os.path.join(scratch, "table")
+    merge = listing_stream.upsert_writer(spark, table, buckets=4)
+    rows = spark.createDataFrame([_listing("a", "2021_01_01_p", 3.0), _listing("b", "2020_01_01_p", 1.0),
+                                  _listing("a", "2020_01_01_p", 9.0)], schemas.LISTINGS)
+    flat = listings.flatten_listings(rows, keep_snapshot=True)
+    merge(flat, 0)
+    first = sorted(tuple(r) for r in listing_stream.read_latest_listings(spark, table).collect())
+    merge(flat, 0)
+    again = sorted(tuple(r) for r in listing_stream.read_latest_listings(spark, table).collect())
+    assert first == again and len(first) == 2
