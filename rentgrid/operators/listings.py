@@ -147,3 +147,14 @@ def distinct_codes_by_spelling(flat: DataFrame, relative_error: float = 0.01) ->
     return flat.groupBy("neighborhood").agg(
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct("propertyCode", relative_error).alias("approx_codes"))
+
+
+def district_rent_trend(flat: DataFrame) -> DataFrame:
+    """Per (district, snapshot date) over distinct rows: codes on offer, mean rent
+    and mean rent per square metre (rows with a positive size)."""
+    rows = flat.distinct()
+    sqm = F.when(F.col("price").isNotNull() & (F.col("size") > 0), F.col("price") / F.col("size"))
+    return rows.groupBy("district", "snapshot_date").agg(
+        F.countDistinct("propertyCode").alias("listings"),
+        F.avg("price").alias("avg_price"),
+        F.avg(sqm).alias("avg_sqm_price"))

@@ -120,3 +120,16 @@ GROUP BY 1, 2"""
 def approx_distinct_listings_by_neighborhood(spark: SparkSession, base: str) -> DataFrame:
     """Rows and estimated distinct codes per raw neighborhood spelling, all snapshots."""
     return listings.distinct_codes_by_spelling(Inputs(spark, base).raw_listings)
+
+
+def district_rent_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Rent level per district and snapshot date, for market trend dashboards."""
+    return listings.district_rent_trend(Inputs(spark, base).flat_listings)
+
+
+DISTRICT_RENT_TREND_SQL = f"""
+WITH {FLAT_LISTINGS_SQL},
+d AS (SELECT DISTINCT * FROM flat)
+SELECT district, snapshot_date, count(DISTINCT propertyCode) AS listings, avg(price) AS avg_price,
+       avg(CASE WHEN price IS NOT NULL AND size > 0 THEN price / size END) AS avg_sqm_price
+FROM d GROUP BY 1, 2"""
