@@ -12,6 +12,8 @@ when the result is empty, so a bad input never replaces a good table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +42,8 @@ def run_consolidation(spark: SparkSession, base: str, out: str,
     i = Inputs(spark, base)
     incidents.guarded_total(i.incidents_by_name).collect()
 
-    observed = {name: Observation(name) for name in
+    run_id = uuid.uuid4().hex[:8]
+    observed = {name: Observation(f"{name}_{run_id}") for name in
                 ("raw_listings", "latest_listings", "resolved_listings", "formatted")}
 
     def counted(df: DataFrame, name: str) -> DataFrame:
