@@ -20,10 +20,10 @@ def _finite(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (c != F.lit(float("inf"))) & (c != F.lit(float("-inf")))
 
 
-def exact_quantiles(df: DataFrame, group: str, value: str, quantiles: dict[str, float]) -> DataFrame:
-    """Per group value: ``priced`` (non-NULL count) and each named quantile, the
-    value at position (n - 1) * q of the ascending values, interpolated linearly
-    between neighbours. Groups with no values have NULL quantiles."""
+def located_quantiles(df: DataFrame, group: str, value: str, quantiles: dict[str, float]) -> DataFrame:
+    """(``__g``, one column per named quantile) for every group with at least one
+    non-NULL value: the value at position (n - 1) * q of the ascending values,
+    interpolated linearly between neighbours."""
     counts = (df.where(F.col(value).isNotNull())
               .groupBy(group, value).agg(F.count(F.lit(1)).alias("__c")))
     by_group = Window.partitionBy(group)
@@ -41,7 +41,13 @@ def exact_quantiles(df: DataFrame, group: str, value: str, quantiles: dict[str,
         pos = (F.col("__n") - 1) * F.lit(q)
         lo, hi = F.col(f"__{name}_lo"), F.col(f"__{name}_hi")
         outs.append(F.when(hi == lo, lo).otherwise(lo + (pos - F.floor(pos)) * (hi - lo)).alias(name))
-    located = located.select(F.col(group).alias("__g"), *outs)
+    return located.select(F.col(group).alias("__g"), *outs)
+
+
+def exact_quantiles(df: DataFrame, group: str, value: str, quantiles: dict[str, float]) -> DataFrame:
+    """Per group value: ``priced`` (non-NULL count) and each named quantile (see
+    :func:`located_quantiles`). Groups with no values have NULL quantiles."""
+    located = located_quantiles(df, group, value, quantiles)
     groups = df.groupBy(group).agg(F.count(value).alias("priced"))
     joined = groups.join(located, groups[group].eqNullSafe(located["__g"]), "left")
     return joined.select(group, "priced", *quantiles.keys())
@@ -72,9 +78,8 @@ def market_summary(formatted: DataFrame) -> DataFrame:
         F.min("population").alias("population"),
         F.min("rfd").alias("rfd"),
         F.min("incidents").alias("incidents"))
-    med = exact_quantiles(formatted, "neighborhood_id", "price", {"median_price": 0.5})
-    med = med.select(F.col("neighborhood_id").alias("__id"), "median_price")
-    return (base.join(med, base.neighborhood_id == med.__id, "left")
+    med = located_quantiles(formatted, "neighborhood_id", "price", {"median_price": 0.5})
+    return (base.join(med, base.neighborhood_id.eqNullSafe(med.__g), "left")
             .select("neighborhood_id", "listings", "avg_price", "median_price", "avg_sqm_price",
                     "population", "rfd", "incidents"))
 
