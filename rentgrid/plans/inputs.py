@@ -3,7 +3,7 @@
 Each property is a DataFrame plan over the declared-schema inputs; a job
 takes what it needs and Catalyst plans the whole job at once. The SQL
 fragments below state the same tables in DuckDB's dialect and serve as the
-reference the tests compare the Spark plans with.
+statement the tests compare the Spark plans with.
 """
 
 from __future__ import annotations
@@ -93,7 +93,7 @@ class Inputs:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the same stages, as WITH-clause fragments.
+# DuckDB SQL for the same stages, as WITH-clause fragments.
 # Input tables are views named after the tables.
 
 def _flat_select(extra: str = "") -> str:

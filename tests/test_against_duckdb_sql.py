@@ -1,4 +1,4 @@
-"""Every job that has reference SQL gives the SQL's rows, on the smallest scale
+"""Every job that has DuckDB SQL beside it gives the SQL's rows, on the smallest scale
 and on the odd tables (NULLs, repeated rows, repeated keys)."""
 
 import os
@@ -27,7 +27,7 @@ CASES = list(_cases())
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES)
-def test_job_matches_reference_sql(spark, data_root, scale, job, sql):
+def test_job_matches_duckdb_sql(spark, data_root, scale, job, sql):
     base = os.path.join(data_root, scale)
     if not os.path.isdir(base):
         pytest.skip(f"{scale} tables not present")
