@@ -15,7 +15,13 @@ from pyspark.sql import SparkSession
 
 def build_session(app: str = "rentgrid", master: str | None = None,
                   shuffle_partitions: int | None = None, conf: dict | None = None) -> SparkSession:
-    """A session with adaptive execution, skew-join splitting and UTC time."""
+    """A session with adaptive execution, skew-join splitting and UTC time.
+
+    For large inputs pass a high ``shuffle_partitions`` (for example a few
+    times the executor cores, or input size / 128 MiB): adaptive execution
+    coalesces small partitions after each shuffle and splits skewed ones, so
+    the start value only needs to be large enough for the biggest stage.
+    """
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
@@ -23,6 +29,8 @@ def build_session(app: str = "rentgrid", master: str | None = None,
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+        "spark.sql.files.maxPartitionBytes": "128m",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",

@@ -11,6 +11,7 @@ from rentgrid.functions.columns import safe_divide
 from rentgrid.operators import messages, rooms
 from rentgrid.operators.joins import join_small
 from rentgrid.session import shared_work_dir
+from rentgrid.sources.sinks import remove_own_folder
 from rentgrid.streaming.io import Topic, read_message_stream, start_sink
 
 SCORED_COLUMNS = ["partition", "offset", "tag", "neighborhood_id", "price", "predicted_rooms", "line"]
@@ -49,13 +50,22 @@ def offer_stats(parsed: DataFrame) -> DataFrame:
         F.min("price").alias("min_price"), F.max("price").alias("max_price"))
 
 
-def snapshot_writer(out: str):
+def snapshot_writer(spark: SparkSession, out: str):
     """A batch function that writes each complete result as ``out/batch-<epoch>``.
 
     Rewriting the same epoch after a restart overwrites the same folder, so a
-    replayed batch never leaves two copies."""
+    replayed batch never leaves two copies. Once a newer snapshot is complete,
+    the older ones this writer produced in the same run are removed."""
+    written: list[str] = []
+
     def write(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch-{epoch:012d}")
+        path = f"{out}/batch-{epoch:012d}"
+        batch.write.mode("overwrite").parquet(path)
+        for old in [p for p in written if p != path]:
+            remove_own_folder(spark, old)
+            written.remove(old)
+        if path not in written:
+            written.append(path)
     return write
 
 
@@ -78,7 +88,7 @@ def run_offer_stats(spark: SparkSession, source: Topic, out: str, checkpoint: st
     writes the full table after every micro-batch. Record timestamps play no
     part, so late records count like any other."""
     stats = offer_stats(messages.parse_messages(read_message_stream(spark, source)))
-    return (stats.writeStream.outputMode("complete").foreachBatch(snapshot_writer(out))
+    return (stats.writeStream.outputMode("complete").foreachBatch(snapshot_writer(spark, out))
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "1 second"})).start())
 
