@@ -35,21 +35,30 @@ def unify_count_spellings(incidents: DataFrame) -> DataFrame:
     return incidents.select(*cols)
 
 
-def theft_rows(incidents: DataFrame, code: str = THEFT_CODE) -> DataFrame:
-    """(name, year, n) of rows whose code in either layout equals ``code`` as exact text.
+def filter_incident_code(incidents: DataFrame, code: str = THEFT_CODE) -> DataFrame:
+    """Rows whose code in either layout equals ``code`` as exact text ('0610',
+    ' 610' or '2610' do not match 610); a NULL code never matches."""
+    return incidents.where(text_equals_any(code, UNDERSCORED["code"], SPACED["code"]))
 
-    The layout of a row is the one whose name is not NULL, underscored first;
-    all three fields come from it. Rows with neither name are left out.
-    """
-    kept = incidents.where(text_equals_any(code, UNDERSCORED["code"], SPACED["code"]))
+
+def unify_incident_layouts(incidents: DataFrame) -> DataFrame:
+    """(name, year, n) taken per row from the layout whose name is not NULL,
+    underscored first; rows with neither name are left out."""
     under = F.col(UNDERSCORED["name"]).isNotNull()
     spaced = F.col(SPACED["name"]).isNotNull()
-    return (kept.where(under | spaced)
+    return (incidents.where(under | spaced)
             .select(F.when(under, F.col(UNDERSCORED["name"])).otherwise(F.col(SPACED["name"])).alias("name"),
                     F.when(under, F.col(UNDERSCORED["year"])).otherwise(F.col(SPACED["year"])).alias("year"),
                     F.when(under, F.col(UNDERSCORED["count"])).otherwise(_spaced_count()).alias("n")))
 
 
+def theft_rows(incidents: DataFrame, code: str = THEFT_CODE) -> DataFrame:
+    """(name, year, n) of the rows with incident ``code``, both layouts unified.
+
+    The code filter comes first so that it reaches the Parquet scan."""
+    return unify_incident_layouts(filter_incident_code(incidents, code))
+
+
 def totals_per_name_year(rows: DataFrame) -> DataFrame:
     """Sum of counts per (name, year) as a 64-bit integer; NULL when all are NULL."""
     return rows.groupBy("name", "year").agg(F.sum(F.col("n").cast("bigint")).alias("n"))

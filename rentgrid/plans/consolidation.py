@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rentgrid.operators import incidents, listings, lookups, profile
+from rentgrid.operators.limits import preview
 from rentgrid.plans.inputs import FORMATTED_SQL, Inputs
 from rentgrid.session import fresh_run_dir
 from rentgrid.sources.sinks import remove_own_folder, write_parquet_replacing
@@ -127,7 +128,7 @@ UNION ALL SELECT 'formatted', (SELECT count(*) FROM formatted)"""
 
 def preview_formatted_zone(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
     """The first ``n`` formatted rows by neighborhood id, then listing code (a top-n, not a sort)."""
-    return Inputs(spark, base).formatted.orderBy("neighborhood_id", "propertyCode").limit(n)
+    return preview(Inputs(spark, base).formatted, n, ["neighborhood_id", "propertyCode"])
 
 
 PREVIEW_FORMATTED_ZONE_SQL = f"""

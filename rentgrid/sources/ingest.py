@@ -49,6 +49,32 @@ def ingest_income_documents(docs: DataFrame, target: str) -> None:
     write_parquet_replacing(out, f"{target}/income_opendata")
 
 
+# Declared schema of each collection loaded from a JSON file of that name.
+JSON_COLLECTIONS = {
+    "rent_lookup": schemas.RENT_LOOKUP,
+    "income_lookup": schemas.INCOME_LOOKUP,
+    "income_opendata": schemas.INCOME_OPENDATA,
+}
+
+
+def ingest_json_collections(spark: SparkSession, paths: dict[str, str], target: str,
+                            multi_line: bool = False) -> None:
+    """Loads each JSON file into a collection named after it (``paths`` maps a
+    collection name to its file or folder), with the collection's declared
+    schema; lookups are checked for present, unique ids before anything is
+    written, and every collection replaces an earlier copy."""
+    frames = {}
+    for name, path in paths.items():
+        if name not in JSON_COLLECTIONS:
+            raise ValueError(f"no declared schema for collection {name}")
+        frames[name] = spark.read.schema(JSON_COLLECTIONS[name]).option("multiLine", str(multi_line).lower()).json(path)
+    for name, df in frames.items():
+        if name.endswith("_lookup"):
+            check_document_ids(df, name)
+    for name, df in frames.items():
+        write_parquet_replacing(df, f"{target}/{name}")
+
+
 def ingest_incidents(incidents: DataFrame, target: str) -> None:
     """Writes one incident collection with the spaced count under a single name."""
     write_parquet_replacing(unify_count_spellings(incidents), f"{target}/incidents")

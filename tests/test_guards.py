@@ -101,3 +101,21 @@ def test_incident_json_with_spaced_field_names(spark, scratch):
     assert got == [("a.json", None, None, None, 4), ("b.json", "0610", None, 2, None),
                    ("b.json", "610", 6, None, None)]
     assert sorted(r.name for r in incidents.theft_rows(df).collect()) == ["el Alpha", "la Beta"]
+
+
+def test_json_collections_are_loaded_with_declared_schemas(spark, scratch):
+    # Made-up lookup and income documents, one JSON object per line.
+    folder = os.path.join(scratch, "json")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "rent.json"), "w", encoding="utf-8") as fh:
+        fh.write('{"_id": "Q1", "ne": "Alpha", "extra": 1}\n{"_id": "Q2", "ne": null}\n')
+    with open(os.path.join(folder, "income.json"), "w", encoding="utf-8") as fh:
+        fh.write('{"_id": "d1", "neigh_name": "el Alpha", "info": [{"RFD": 90.5, "pop": 10, "year": 2017}]}\n'
+                 '{"_id": "d2", "neigh_name": "la Beta", "info": []}\n')
+    target = os.path.join(scratch, "collections")
+    ingest.ingest_json_collections(spark, {"rent_lookup": os.path.join(folder, "rent.json"),
+                                           "income_opendata": os.path.join(folder, "income.json")}, target)
+    rent = spark.read.parquet(os.path.join(target, "rent_lookup"))
+    assert rent.schema == schemas.RENT_LOOKUP and rent.count() == 2
+    docs = {r["_id"]: r["info"] for r in spark.read.parquet(os.path.join(target, "income_opendata")).collect()}
+    assert docs["d1"][0]["pop"] == 10 and docs["d1"][0]["RFD"] == 90.5 and docs["d2"] == []

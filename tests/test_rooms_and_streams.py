@@ -138,3 +138,13 @@ def test_replayed_upsert_batch_changes_nothing(spark, scratch):
     merge(flat, 0)
     again = sorted(tuple(r) for r in listing_stream.read_latest_listings(spark, table).collect())
     assert first == again and len(first) == 2
+
+
+def test_metrics_agree_with_spark_evaluator(spark, separable):
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+    model = rooms.fit_room_classifier(separable, rooms.vocabulary(separable))
+    predictions = model.transform(separable)
+    ours = rooms.evaluation(predictions).first()
+    for metric, value in (("accuracy", ours.accuracy), ("weightedRecall", ours.weighted_recall)):
+        theirs = MulticlassClassificationEvaluator(metricName=metric).evaluate(predictions)
+        assert abs(theirs - value) < 1e-9
