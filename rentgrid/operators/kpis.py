@@ -12,11 +12,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentgrid.functions.columns import float_divide
+from rentgrid.functions.columns import float_divide, safe_divide
 
 REPORTED = ("kpi1", "kpi2", "kpi3", "kpi4", "kpi5")
 
 
+def _divide(on_zero: str):
+    """``ieee``: x/0 is Infinity and 0/0 NaN, carried into means; ``skip``: such
+    rows give NULL and drop out of the means."""
+    if on_zero == "ieee":
+        return float_divide
+    if on_zero == "skip":
+        return safe_divide
+    raise ValueError(f"on_zero must be 'ieee' or 'skip', not {on_zero!r}")
+
+
 def _rooms_and_baths():
     return F.col("rooms") + F.col("bathrooms")
 
@@ -41,10 +51,10 @@ def avg_rooms_and_bathrooms(formatted: DataFrame, by: str = "propertyType") -> D
     return formatted.groupBy(by).agg(F.avg(_rooms_and_baths()).alias("avg_rooms_and_bathrooms"))
 
 
-def avg_sqm_price(formatted: DataFrame, by: str = "neighborhood_id") -> DataFrame:
+def avg_sqm_price(formatted: DataFrame, by: str = "neighborhood_id", on_zero: str = "ieee") -> DataFrame:
     """KPI 3: mean of per-listing price / size (not a ratio of sums; priceByArea ignored)."""
     return formatted.groupBy(by).agg(
-        F.avg(float_divide(F.col("price"), F.col("size"))).alias("avg_sqm_price"))
+        F.avg(_divide(on_zero)(F.col("price"), F.col("size"))).alias("avg_sqm_price"))
 
 
 def incidents_by_neighborhood(formatted: DataFrame) -> DataFrame:
@@ -52,11 +62,11 @@ def incidents_by_neighborhood(formatted: DataFrame) -> DataFrame:
     return formatted.groupBy("neighborhood_id").agg(F.min("incidents").alias("incidents"))
 
 
-def avg_room_size(formatted: DataFrame, by: str = "propertyType") -> DataFrame:
+def avg_room_size(formatted: DataFrame, by: str = "propertyType", on_zero: str = "ieee") -> DataFrame:
     """KPI 5: mean of size / (rooms + bathrooms); reported per property type."""
     usable = F.col("size").isNotNull() & _rooms_and_baths().isNotNull()
     return formatted.groupBy(by).agg(
-        F.avg(F.when(usable, float_divide(F.col("size"), _rooms_and_baths()))).alias("avg_room_size"))
+        F.avg(F.when(usable, _divide(on_zero)(F.col("size"), _rooms_and_baths()))).alias("avg_room_size"))
 
 
 def reported_kpis(formatted: DataFrame) -> dict[str, DataFrame]:

@@ -50,13 +50,18 @@ def _latest_order(flat: DataFrame, key: str):
     return order
 
 
-def latest_per_code(flat: DataFrame, key: str = "propertyCode") -> DataFrame:
-    """One row per ``key``: the row of its latest snapshot date.
+def latest_per_code(flat: DataFrame, key: str = "propertyCode", order_by: list | None = None) -> DataFrame:
+    """One row per ``key``: the row of its latest snapshot date, or the first row
+    in ``order_by`` (columns or column names, e.g. ``[F.col("seen_at").desc()]``)
+    when given; the remaining columns break ties so the choice is repeatable.
 
     ``row_number() == 1`` over a window is planned as a group limit that also
     runs before the shuffle, so each map task sends at most one row per code.
     """
-    w = Window.partitionBy(key).orderBy(*_latest_order(flat, key))
+    order = _latest_order(flat, key)
+    if order_by:
+        order = [F.col(c) if isinstance(c, str) else c for c in order_by] + order
+    w = Window.partitionBy(key).orderBy(*order)
     return (flat.withColumn("__rn", F.row_number().over(w))
             .where(F.col("__rn") == 1)
             .drop("__rn"))

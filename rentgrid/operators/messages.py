@@ -35,10 +35,20 @@ def _reason():
             .when(F.col("__price").isNull(), F.lit(BAD_PRICE)))
 
 
-def parse_messages(records: DataFrame) -> DataFrame:
+def parse_messages(records: DataFrame, on_malformed: str = "skip") -> DataFrame:
     """(partition, offset, timestamp, tag, neighborhood_id, price) of well-formed
-    records; duplicate deliveries are kept."""
+    records; duplicate deliveries are kept.
+
+    ``on_malformed="skip"`` leaves malformed records to :func:`quarantine_messages`;
+    ``"fail"`` makes the query fail on the first one instead."""
     split = _with_fields(records)
+    if on_malformed == "fail":
+        split = split.withColumn("__reason", _reason()).where(
+            F.when(F.col("__reason").isNotNull(),
+                   F.raise_error(F.concat(F.lit("malformed record: "), F.col("__reason"))))
+            .otherwise(F.lit(True)))
+    elif on_malformed != "skip":
+        raise ValueError(f"on_malformed must be 'skip' or 'fail', not {on_malformed!r}")
     return (split.where(_reason().isNull())
             .select("partition", "offset", "timestamp",
                     F.get("__f", 0).alias("tag"),

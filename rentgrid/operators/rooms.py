@@ -53,11 +53,11 @@ def encode_ids(formatted: DataFrame, vocab: list[str]) -> DataFrame:
             .select("propertyCode", "neighborhood_id", "code"))
 
 
-def training_examples(formatted: DataFrame) -> DataFrame:
-    """Rows with rooms in 0..39 and a price, with ``label`` = rooms as a double."""
+def training_examples(formatted: DataFrame, num_classes: int = NUM_CLASSES) -> DataFrame:
+    """Rows with rooms in 0..num_classes-1 and a price, with ``label`` = rooms as a double."""
     rooms = F.col("rooms")
     kept = formatted.where(rooms.isNotNull() & F.col("price").isNotNull()
-                           & (rooms >= 0) & (rooms < NUM_CLASSES))
+                           & (rooms >= 0) & (rooms < num_classes))
     return kept.withColumn("label", rooms.cast("double"))
 
 
@@ -99,8 +99,10 @@ def right_sized(train: DataFrame, rows: int) -> DataFrame:
     return train.coalesce(wanted) if train.rdd.getNumPartitions() > wanted else train
 
 
-def _nominal_label(df: DataFrame) -> DataFrame:
-    meta = {"ml_attr": {"type": "nominal", "num_vals": NUM_CLASSES}}
+def _nominal_label(df: DataFrame, num_classes: int = NUM_CLASSES) -> DataFrame:
+    """Declares the label nominal with ``num_classes`` values, so the model has
+    that many classes even when some never occur in the training rows."""
+    meta = {"ml_attr": {"type": "nominal", "num_vals": num_classes}}
     return df.withColumn("label", F.col("label").alias("label", metadata=meta))
 
 
@@ -115,9 +117,9 @@ def room_classifier(vocab: list[str], max_iter: int = 100, tol: float = 1e-6) ->
                             lr])
 
 
-def fit_room_classifier(train: DataFrame, vocab: list[str]) -> PipelineModel:
+def fit_room_classifier(train: DataFrame, vocab: list[str], num_classes: int = NUM_CLASSES) -> PipelineModel:
     """Fits the classifier on labelled rows (``label``, ``neighborhood_id``, ``price``)."""
-    return room_classifier(vocab).fit(_nominal_label(train))
+    return room_classifier(vocab).fit(_nominal_label(train, num_classes))
 
 
 def predict_rooms(model: PipelineModel, df: DataFrame) -> DataFrame:

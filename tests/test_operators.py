@@ -94,3 +94,29 @@ def test_plans_contain_no_python_udf(spark, data_root):
     plan = Inputs(spark, os.path.join(data_root, "sf0.001")).formatted._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "BroadcastHashJoin" in plan
+
+
+def test_zero_divisor_policies(spark):
+    from rentgrid.operators import kpis
+    rows = spark.createDataFrame([Row(neighborhood_id="Q1", price=10.0, size=0.0),
+                                  Row(neighborhood_id="Q1", price=10.0, size=5.0)])
+    ieee = kpis.avg_sqm_price(rows).first().avg_sqm_price
+    skip = kpis.avg_sqm_price(rows, on_zero="skip").first().avg_sqm_price
+    assert ieee == float("inf") and skip == 2.0
+
+
+def test_fail_mode_stops_on_a_malformed_record(spark):
+    # Made-up offer records, the second malformed.
+    records = spark.createDataFrame(
+        [Row(partition=0, offset=i, timestamp=None, value=bytearray(v.encode())) for i, v in enumerate(["t,Q1,5", "t,Q1"])],
+        "partition int, offset bigint, timestamp timestamp, value binary")
+    assert messages.parse_messages(records).count() == 1
+    with pytest.raises(Exception, match="malformed record"):
+        messages.parse_messages(records, on_malformed="fail").collect()
+
+
+def test_latest_with_explicit_order(spark):
+    df = spark.createDataFrame([Row(propertyCode="c", snapshot_date=None, seen=1, price=1.0),
+                                Row(propertyCode="c", snapshot_date=None, seen=2, price=2.0)],
+                               "propertyCode string, snapshot_date date, seen int, price double")
+    assert listings.latest_per_code(df, order_by=[F.col("seen").desc()]).first().price == 2.0
