@@ -110,3 +110,21 @@ def code_summary(incidents: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.sum(F.col("n").cast("bigint")).alias("incidents"),
         F.countDistinct("name").alias("names"))
+
+
+def file_quality(incidents: DataFrame) -> DataFrame:
+    """Per source file: rows, exact repeated rows, rows filling both layouts'
+    names, rows with neither name, and rows whose year (from the layout chosen
+    by name, underscored first) differs from the four-digit year in the file name."""
+    distinct_rows = incidents.groupBy(*incidents.columns).agg(F.count(F.lit(1)).alias("__n"))
+    n = F.col("__n")
+    under = F.col(UNDERSCORED["name"]).isNotNull()
+    spaced = F.col(SPACED["name"]).isNotNull()
+    year = F.when(under, F.col(UNDERSCORED["year"])).when(spaced, F.col(SPACED["year"]))
+    file_year = F.regexp_extract("source_file", r"(\d{4})", 1).try_cast("int")
+    return distinct_rows.groupBy("source_file").agg(
+        F.sum(n).alias("rows"),
+        (F.sum(n) - F.count(F.lit(1))).alias("repeated_rows"),
+        F.sum(F.when(under & spaced, n).otherwise(0)).alias("both_layouts"),
+        F.sum(F.when(~under & ~spaced, n).otherwise(0)).alias("no_name"),
+        F.sum(F.when(year != file_year, n).otherwise(0)).alias("other_year"))

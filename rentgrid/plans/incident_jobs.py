@@ -99,3 +99,21 @@ r AS (SELECT neighborhood_id, incidents, population,
              CASE WHEN population IS NULL OR incidents IS NULL OR population = 0 THEN NULL
                   ELSE 1000 * incidents / population END AS rate FROM profile)
 SELECT *, CAST(row_number() OVER (ORDER BY rate DESC NULLS LAST, neighborhood_id) AS INTEGER) AS rank FROM r"""
+
+
+def incident_file_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Per incident file: rows, exact repeats, rows filling both layouts, rows
+    without a name and rows filed under another year than the file's."""
+    return incidents.file_quality(Inputs(spark, base).tables.incidents)
+
+
+INCIDENT_FILE_QUALITY_SQL = """
+WITH d AS (SELECT source_file, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM incidents) GROUP BY 1),
+r AS (SELECT *, CASE WHEN Nom_barri IS NOT NULL THEN NK_Any WHEN NomBarri IS NOT NULL THEN NKAny END AS y,
+             TRY_CAST(nullif(regexp_extract(source_file, '(\\d{4})', 1), '') AS INTEGER) AS fy
+      FROM incidents)
+SELECT r.source_file, count(*) AS rows, count(*) - any_value(d.distinct_rows) AS repeated_rows,
+       count(*) FILTER (WHERE Nom_barri IS NOT NULL AND NomBarri IS NOT NULL) AS both_layouts,
+       count(*) FILTER (WHERE Nom_barri IS NULL AND NomBarri IS NULL) AS no_name,
+       count(*) FILTER (WHERE y <> fy) AS other_year
+FROM r JOIN d ON r.source_file = d.source_file GROUP BY r.source_file"""
