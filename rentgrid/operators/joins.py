@@ -14,10 +14,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest small side, in rows, that is broadcast to every executor.
+# Largest small side, in rows, that is broadcast to every executor; a session
+# can change it with the setting named by MAX_BROADCAST_ROWS_CONF.
 MAX_BROADCAST_ROWS = 2_000_000
-# Buckets a hot key is spread over when the small side is too large to broadcast.
+MAX_BROADCAST_ROWS_CONF = "rentgrid.join.maxBroadcastRows"
+# Buckets a hot key is spread over when the small side is too large to
+# broadcast; a session can change it with the setting named by SALTS_CONF.
 DEFAULT_SALTS = 64
+SALTS_CONF = "rentgrid.join.salts"
+
+
+def _setting(df: DataFrame, name: str, default: int) -> int:
+    value = df.sparkSession.conf.get(name, None)
+    return int(value) if value else default
 
 
 def bounded_row_count(df: DataFrame, bound: int) -> int:
@@ -42,15 +51,21 @@ def _salt_of_row(df: DataFrame, salts: int) -> Column:
 
 def join_small(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
                how: str = "inner", null_safe: bool = True,
-               max_broadcast_rows: int = MAX_BROADCAST_ROWS, salts: int = DEFAULT_SALTS) -> DataFrame:
+               max_broadcast_rows: int | None = None, salts: int | None = None) -> DataFrame:
     """Join ``big`` to ``small`` on ``big[big_key] = small[small_key]``.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. With
     ``null_safe`` a NULL key matches a NULL key. Semi and anti joins return
-    only ``big``'s columns; the others return both sides' columns.
+    only ``big``'s columns; the others return both sides' columns. The
+    broadcast bound and salt count default to the session settings named by
+    ``MAX_BROADCAST_ROWS_CONF`` and ``SALTS_CONF``, else to the module defaults.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how}")
+    if max_broadcast_rows is None:
+        max_broadcast_rows = _setting(big, MAX_BROADCAST_ROWS_CONF, MAX_BROADCAST_ROWS)
+    if salts is None:
+        salts = _setting(big, SALTS_CONF, DEFAULT_SALTS)
     if bounded_row_count(small, max_broadcast_rows) <= max_broadcast_rows:
         right = F.broadcast(small)
         cond = big[big_key].eqNullSafe(right[small_key]) if null_safe else big[big_key] == right[small_key]

@@ -120,3 +120,18 @@ def test_latest_with_explicit_order(spark):
                                 Row(propertyCode="c", snapshot_date=None, seen=2, price=2.0)],
                                "propertyCode string, snapshot_date date, seen int, price double")
     assert listings.latest_per_code(df, order_by=[F.col("seen").desc()]).first().price == 2.0
+
+
+def test_session_setting_switches_to_the_salted_join(spark):
+    big = spark.createDataFrame([Row(id=i, name="hot") for i in range(50)], "id int, name string")
+    small = spark.createDataFrame([Row(k="hot", v=1)], "k string, v int")
+    spark.conf.set(joins.MAX_BROADCAST_ROWS_CONF, "0")
+    spark.conf.set(joins.SALTS_CONF, "3")
+    try:
+        out = joins.join_small(big, small, "name", "k")
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        assert out.count() == 50
+        assert "__salt" in plan
+    finally:
+        spark.conf.unset(joins.MAX_BROADCAST_ROWS_CONF)
+        spark.conf.unset(joins.SALTS_CONF)
