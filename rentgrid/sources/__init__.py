@@ -1,0 +1 @@
+"""Readers with declared schemas, collection ingest with id checks, and writers."""
