@@ -33,9 +33,14 @@ def _rooms_and_baths():
 
 def incidents_per_listing_reported(formatted: DataFrame) -> DataFrame:
     """KPI 1: the incidents of the district's smallest neighborhood id, divided
-    by the district's listing count (one neighborhood's figure, not a sum)."""
-    return formatted.groupBy("district").agg(
-        (F.min_by("incidents", "neighborhood_id") / F.count(F.lit(1))).alias("incidents_per_listing"))
+    by the district's listing count (one neighborhood's figure, not a sum).
+
+    Listing rows are first reduced per (district, id) with hash aggregation;
+    picking the smallest id then runs over that small table."""
+    per_id = formatted.groupBy("district", "neighborhood_id").agg(
+        F.count(F.lit(1)).alias("n"), F.min("incidents").alias("incidents"))
+    return per_id.groupBy("district").agg(
+        (F.min_by("incidents", "neighborhood_id") / F.sum("n")).alias("incidents_per_listing"))
 
 
 def incidents_per_listing_summed(formatted: DataFrame) -> DataFrame:
@@ -87,10 +92,47 @@ def as_key_value(kpi: str, report: DataFrame) -> DataFrame:
                          F.col(value).cast("double").alias("value"))
 
 
-def all_reports(formatted: DataFrame) -> DataFrame:
-    """The union of the five reported KPIs as (kpi, group_key, value)."""
+def group_sums(formatted: DataFrame) -> DataFrame:
+    """The formatted zone reduced to one row per (district, propertyType,
+    neighborhood_id) with the sums and counts every reported KPI needs.
+
+    Only fixed-width aggregation buffers are used, so the pass over the zone is
+    a hash aggregation with a map-side partial step; the result has one row
+    per combination of the three keys, a table bounded by the lookups."""
+    rb = _rooms_and_baths()
+    usable = F.col("size").isNotNull() & rb.isNotNull()
+    sqm = float_divide(F.col("price"), F.col("size"))
+    room = F.when(usable, float_divide(F.col("size"), rb))
+    return formatted.groupBy("district", "propertyType", "neighborhood_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(rb.cast("double")).alias("rb_sum"), F.count(rb).alias("rb_n"),
+        F.sum(sqm).alias("sqm_sum"), F.count(sqm).alias("sqm_n"),
+        F.sum(room).alias("room_sum"), F.count(room).alias("room_n"),
+        F.min("incidents").alias("incidents"))
+
+
+def _mean(total: str, count: str):
+    return F.when(F.sum(count) > 0, F.sum(total) / F.sum(count))
+
+
+def reports_from_sums(sums: DataFrame) -> DataFrame:
+    """The five reported KPIs as (kpi, group_key, value) from :func:`group_sums`."""
+    parts = [
+        ("kpi1", "district", F.min_by("incidents", "neighborhood_id") / F.sum("n")),
+        ("kpi2", "propertyType", _mean("rb_sum", "rb_n")),
+        ("kpi3", "neighborhood_id", _mean("sqm_sum", "sqm_n")),
+        ("kpi4", "neighborhood_id", F.min("incidents")),
+        ("kpi5", "propertyType", _mean("room_sum", "room_n")),
+    ]
     out = None
-    for name, report in reported_kpis(formatted).items():
-        part = as_key_value(name, report)
+    for kpi, key, value in parts:
+        part = sums.groupBy(key).agg(value.cast("double").alias("value")).select(
+            F.lit(kpi).alias("kpi"), F.col(key).cast("string").alias("group_key"), "value")
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def all_reports(formatted: DataFrame) -> DataFrame:
+    """The union of the five reported KPIs as (kpi, group_key, value), from one
+    aggregation pass over the formatted zone."""
+    return reports_from_sums(group_sums(formatted))

@@ -11,13 +11,20 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rentgrid.operators import kpis, market
 from rentgrid.plans.consolidation import run_consolidation
 from rentgrid.plans.inputs import FORMATTED_SQL, Inputs
-from rentgrid.session import fresh_run_dir
+from rentgrid.session import fresh_run_dir, shared_work_dir
 from rentgrid.sources.sinks import write_headerless_csv
 
+# Key and value column names of each report, as the single-KPI jobs name them.
+REPORT_KEYS = {"kpi1": "district", "kpi2": "propertyType", "kpi3": "neighborhood_id",
+               "kpi4": "neighborhood_id", "kpi5": "propertyType"}
+REPORT_VALUES = {"kpi1": "incidents_per_listing", "kpi2": "avg_rooms_and_bathrooms",
+                 "kpi3": "avg_sqm_price", "kpi4": "incidents", "kpi5": "avg_room_size"}
+
 # Columns of the formatted zone that the reported indicators read.
 KPI_COLUMNS = ["district", "neighborhood", "neighborhood_id", "propertyType", "price", "size",
                "rooms", "bathrooms", "incidents"]
@@ -25,11 +32,18 @@ KPI_COLUMNS = ["district", "neighborhood", "neighborhood_id", "propertyType", "p
 
 def run_reports(spark: SparkSession, formatted_path: str, out: str) -> DataFrame:
     """Writes kpi1..kpi5 under ``out`` (one folder each) from the formatted zone at
-    ``formatted_path``; returns their union as (kpi, group_key, value)."""
+    ``formatted_path``; returns their union as (kpi, group_key, value).
+
+    The five reports come from one aggregation pass over the zone, whose small
+    result is checkpointed, so the five writes do not rescan the zone."""
     formatted = spark.read.parquet(formatted_path).select(*KPI_COLUMNS)
-    for name, report in kpis.reported_kpis(formatted).items():
-        write_headerless_csv(report, os.path.join(out, name))
-    return kpis.all_reports(formatted)
+    shared_work_dir(spark)
+    reports = kpis.reports_from_sums(kpis.group_sums(formatted).checkpoint(eager=True))
+    for name in kpis.REPORTED:
+        one = reports.where(F.col("kpi") == name).select(
+            F.col("group_key").alias(REPORT_KEYS[name]), F.col("value").alias(REPORT_VALUES[name]))
+        write_headerless_csv(one, os.path.join(out, name))
+    return reports
 
 
 def build_kpi_reports(spark: SparkSession, base: str) -> DataFrame:

@@ -120,3 +120,29 @@ def test_zero_over_zero_is_nan(spark):
             Row(neighborhood_id="Q2", price=None, size=1.0)]
     out = _as_dict(kpis.avg_sqm_price(spark.createDataFrame(rows)), "neighborhood_id", "avg_sqm_price")
     assert math.isnan(out["Q1"]) and out["Q2"] is None
+
+
+def test_reporting_stage_writes_five_single_file_csv_reports(spark, golden, scratch):
+    from rentgrid.plans import reports
+    zone, out = os.path.join(scratch, "zone"), os.path.join(scratch, "reports")
+    consolidation.run_consolidation(spark, golden, zone)
+    union = reports.run_reports(spark, zone, out)
+    reports.run_reports(spark, zone, out)
+    for name in kpis.REPORTED:
+        parts = [f for f in os.listdir(os.path.join(out, name)) if f.endswith(".csv")]
+        assert len(parts) == 1
+        written = spark.read.schema("k string, v double").csv(os.path.join(out, name)).collect()
+        expected = union.where(f"kpi = '{name}'").collect()
+        assert sorted((r.k, r.v) for r in written) == sorted((r.group_key, r.value) for r in expected)
+    text = open(os.path.join(out, "kpi5", [f for f in os.listdir(os.path.join(out, "kpi5")) if f.endswith(".csv")][0])).read()
+    assert "studio,Infinity" in text and "propertyType" not in text
+
+
+def test_one_pass_reports_scan_the_zone_once(spark, golden, scratch):
+    zone = os.path.join(scratch, "zone")
+    consolidation.run_consolidation(spark, golden, zone)
+    df = kpis.group_sums(spark.read.parquet(zone))
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("Scan parquet") == 1
+    assert "SortAggregate" not in plan and "Expand" not in plan and "HashAggregate" in plan
