@@ -133,3 +133,23 @@ d AS (SELECT DISTINCT * FROM flat)
 SELECT district, snapshot_date, count(DISTINCT propertyCode) AS listings, avg(price) AS avg_price,
        avg(CASE WHEN price IS NOT NULL AND size > 0 THEN price / size END) AS avg_sqm_price
 FROM d GROUP BY 1, 2"""
+
+
+def district_rent_index(spark: SparkSession, base: str) -> DataFrame:
+    """A chained matched-listing rent index per district and snapshot date (base 100)."""
+    return listings.district_rent_index(Inputs(spark, base).flat_listings)
+
+
+DISTRICT_RENT_INDEX_SQL = f"""
+WITH {FLAT_LISTINGS_SQL},
+days AS (SELECT propertyCode, snapshot_date, min(price) AS price, min(district) AS district FROM flat GROUP BY 1, 2),
+prev AS (SELECT snapshot_date AS d, lag(snapshot_date) OVER (ORDER BY snapshot_date) AS p
+         FROM (SELECT DISTINCT snapshot_date FROM days)),
+steps AS (SELECT *, lag(snapshot_date) OVER w AS pd, lag(price) OVER w AS pp
+          FROM days WHERE price > 0 WINDOW w AS (PARTITION BY propertyCode ORDER BY snapshot_date)),
+per_day AS (SELECT s.district, s.snapshot_date, count(*) AS matched_listings, avg(ln(s.price / s.pp)) AS step
+            FROM steps s JOIN prev ON s.snapshot_date = prev.d WHERE s.pd = prev.p GROUP BY 1, 2)
+SELECT district, snapshot_date, matched_listings,
+       100.0 * exp(sum(step) OVER (PARTITION BY district ORDER BY snapshot_date
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) AS rent_index
+FROM per_day"""
