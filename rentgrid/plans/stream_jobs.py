@@ -84,3 +84,26 @@ SELECT p."partition", p."offset", p.neighborhood_id, p.price, mk.market_avg_pric
 FROM p JOIN mk ON p.neighborhood_id = mk.neighborhood_id WHERE p.price IS NOT NULL"""
 
 STREAM_LATEST_LISTINGS_SQL = f"WITH {LATEST_LISTINGS_SQL} SELECT * FROM latest"
+
+
+def offer_price_outliers(spark: SparkSession, base: str) -> DataFrame:
+    """Streamed offers priced outside 1.5 interquartile ranges of their neighborhood's listed rents."""
+    run = fresh_run_dir(spark, "offer-outliers")
+    sink = Topic("parquet", f"{run}/out")
+    offers.run_offer_outliers(spark, _topic(base), Inputs(spark, base).formatted, sink,
+                              f"{run}/checkpoint", DRAIN).awaitTermination()
+    return spark.read.parquet(sink.location)
+
+
+OFFER_PRICE_OUTLIERS_SQL = f"""
+WITH {FORMATTED_SQL},
+q AS (SELECT neighborhood_id, quantile_cont(price, 0.25) AS p25, quantile_cont(price, 0.75) AS p75
+      FROM formatted WHERE price IS NOT NULL GROUP BY 1),
+fq AS (SELECT *, p25 - 1.5 * (p75 - p25) AS low_fence, p75 + 1.5 * (p75 - p25) AS high_fence FROM q),
+m AS (SELECT "partition", "offset", string_split(decode(value), ',') AS f FROM rent_messages WHERE value IS NOT NULL),
+p AS (SELECT "partition", "offset", f[2] AS neighborhood_id, TRY_CAST(f[3] AS INTEGER) AS price FROM m
+      WHERE len(f) >= 3 AND regexp_full_match(f[3], '[+-]?[0-9]+'))
+SELECT p."partition", p."offset", p.neighborhood_id, p.price, fq.p25, fq.p75, fq.low_fence, fq.high_fence,
+       CASE WHEN p.price < fq.low_fence THEN 'low' ELSE 'high' END AS direction
+FROM p JOIN fq ON p.neighborhood_id = fq.neighborhood_id
+WHERE p.price IS NOT NULL AND (p.price < fq.low_fence OR p.price > fq.high_fence)"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rentgrid.functions.columns import safe_divide
-from rentgrid.operators import messages, rooms
+from rentgrid.operators import market, messages, rooms
 from rentgrid.operators.joins import join_small
 from rentgrid.session import shared_work_dir
 from rentgrid.sources.sinks import remove_own_folder
@@ -115,3 +115,35 @@ def run_offers_vs_market(spark: SparkSession, source: Topic, formatted: DataFram
     parsed = messages.parse_messages(read_message_stream(spark, source))
     out = offers_vs_market(parsed, market)
     return start_sink(out, sink, checkpoint, trigger or {"processingTime": "1 second"})
+
+
+def rent_fences(formatted: DataFrame, k: float = 1.5) -> DataFrame:
+    """Per neighborhood id with listed rents: quartiles and Tukey fences
+    p25 - k * IQR and p75 + k * IQR."""
+    q = market.rent_quartiles(formatted).where(F.col("priced") > 0)
+    iqr = F.col("p75") - F.col("p25")
+    return q.select("neighborhood_id", "p25", "p75",
+                    (F.col("p25") - F.lit(k) * iqr).alias("low_fence"),
+                    (F.col("p75") + F.lit(k) * iqr).alias("high_fence"))
+
+
+def offers_outside_fences(parsed: DataFrame, fences: DataFrame) -> DataFrame:
+    """Offers whose price lies below the low fence or above the high fence of their neighborhood."""
+    f = fences.withColumnRenamed("neighborhood_id", "__fid")
+    joined = join_small(parsed, f, "neighborhood_id", "__fid", "inner", null_safe=False)
+    direction = (F.when(F.col("price") < F.col("low_fence"), F.lit("low"))
+                 .when(F.col("price") > F.col("high_fence"), F.lit("high")))
+    return (joined.withColumn("direction", direction).where(F.col("direction").isNotNull())
+            .select("partition", "offset", "neighborhood_id", "price", "p25", "p75",
+                    "low_fence", "high_fence", "direction"))
+
+
+def run_offer_outliers(spark: SparkSession, source: Topic, formatted: DataFrame, sink: Topic,
+                       checkpoint: str, trigger: dict | None = None, k: float = 1.5) -> StreamingQuery:
+    """Streams offers and publishes those outside their neighborhood's rent fences."""
+    shared_work_dir(spark)
+    # One row per neighborhood id; checkpointed so micro-batches do not rebuild it.
+    fences = rent_fences(formatted, k).checkpoint(eager=True)
+    parsed = messages.parse_messages(read_message_stream(spark, source))
+    return start_sink(offers_outside_fences(parsed, fences), sink, checkpoint,
+                      trigger or {"processingTime": "1 second"})
