@@ -45,6 +45,37 @@ def bounded_row_count(df: DataFrame, bound: int) -> int:
     return memo[bound]
 
 
+def carry_size_check(derived: DataFrame, source: DataFrame) -> DataFrame:
+    """Lets ``derived`` reuse ``source``'s remembered size checks. Only valid when
+    ``derived`` has at most as many rows as ``source`` (a projection, a filter
+    or a distinct of it), since a check then still bounds it."""
+    memo = getattr(source, "_rentgrid_bounded_counts", None)
+    if memo:
+        derived._rentgrid_bounded_counts = dict(memo)
+    return derived
+
+
+def count_together(frames: dict[str, DataFrame]) -> dict[str, int]:
+    """Exact row counts of several small DataFrames in one Spark job.
+
+    The counts are also remembered as the size checks :func:`join_small` makes,
+    so joining these frames afterwards needs no further job to decide on a
+    broadcast."""
+    parts = None
+    for name, df in frames.items():
+        part = df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("name"), "rows")
+        parts = part if parts is None else parts.unionByName(part)
+    counts = {r["name"]: int(r["rows"]) for r in parts.collect()}
+    for name, df in frames.items():
+        bound = _setting(df, MAX_BROADCAST_ROWS_CONF, MAX_BROADCAST_ROWS)
+        memo = getattr(df, "_rentgrid_bounded_counts", None)
+        if memo is None:
+            memo = {}
+            df._rentgrid_bounded_counts = memo
+        memo[bound] = min(counts[name], bound + 1)
+    return counts
+
+
 def _salt_of_row(df: DataFrame, salts: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salts)).cast("int")
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentgrid.functions.text import folded_name
-from rentgrid.operators.joins import join_small
+from rentgrid.operators.joins import carry_size_check, join_small
 
 RENT = "rent"
 INCOME = "income"
@@ -40,14 +40,14 @@ def crosswalk(rent_lookup: DataFrame, income_lookup: DataFrame) -> DataFrame:
 def resolve(df: DataFrame, name_col: str, names: DataFrame, drop_name: bool = False) -> DataFrame:
     """Each row of ``df`` once per lookup pair whose name equals ``df[name_col]``
     (NULL equal to NULL), with ``neighborhood_id`` added; unmatched rows drop."""
-    pairs = names.select(F.col("name").alias("__lookup_name"), "neighborhood_id")
+    pairs = carry_size_check(names.select(F.col("name").alias("__lookup_name"), "neighborhood_id"), names)
     out = join_small(df, pairs, name_col, "__lookup_name", "inner").drop("__lookup_name")
     return out.drop(name_col) if drop_name else out
 
 
 def unresolved(df: DataFrame, name_col: str, names: DataFrame) -> DataFrame:
     """Rows of ``df`` whose name no lookup pair matches."""
-    pairs = names.select(F.col("name").alias("__lookup_name")).distinct()
+    pairs = carry_size_check(names.select(F.col("name").alias("__lookup_name")).distinct(), names)
     return join_small(df, pairs, name_col, "__lookup_name", "left_anti")
 
 

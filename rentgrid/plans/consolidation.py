@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rentgrid.operators import incidents, listings, lookups, profile
+from rentgrid.operators.joins import count_together
 from rentgrid.operators.limits import preview
 from rentgrid.plans.inputs import FORMATTED_SQL, Inputs
 from rentgrid.session import fresh_run_dir
@@ -42,6 +43,12 @@ def run_consolidation(spark: SparkSession, base: str, out: str,
     """
     i = Inputs(spark, base)
     incidents.guarded_total(i.incidents_by_name).collect()
+    # The small sides are counted in two batched jobs; the counts serve both
+    # the broadcast size checks and the audit.
+    counts = count_together({"rent_names": i.rent_names, "income_names": i.income_names,
+                             "income_by_name": i.income_by_name, "incidents_by_name": i.incidents_by_name})
+    counts.update(count_together({"income_by_id": i.income_by_id, "incidents_by_id": i.incidents_by_id}))
+    counts.update(count_together({"profiles": i.profile}))
 
     run_id = uuid.uuid4().hex[:8]
     observed = {name: Observation(f"{name}_{run_id}") for name in
@@ -66,11 +73,7 @@ def run_consolidation(spark: SparkSession, base: str, out: str,
     write_parquet_replacing(spark.read.parquet(staged), out)
     remove_own_folder(spark, staged)
 
-    counts = {name: observed[name].get.get("rows", 0) for name in observed}
-    small = {"income_by_name": i.income_by_name, "income_by_id": i.income_by_id,
-             "incidents_by_name": i.incidents_by_name, "incidents_by_id": i.incidents_by_id,
-             "profiles": i.profile}
-    counts.update({r["stage"]: r["rows"] for r in _count_rows(small).collect()})
+    counts.update({name: observed[name].get.get("rows", 0) for name in observed})
     audit = spark.createDataFrame([(s, int(counts[s])) for s in AUDIT_STAGES], "stage string, rows bigint")
     if audit_out:
         write_parquet_replacing(audit, audit_out)
