@@ -28,8 +28,7 @@ def _topic(base: str) -> Topic:
 
 def score_rent_stream(spark: SparkSession, base: str) -> DataFrame:
     """Trains the classifier, then scores the recorded offer topic as a stream."""
-    _, model_path, metrics = _trained(spark, base)
-    metrics.collect()
+    _, model_path, _ = _trained(spark, base)
     run = fresh_run_dir(spark, "scoring")
     sink = Topic("parquet", f"{run}/scored")
     quarantine = Topic("parquet", f"{run}/quarantine")

@@ -95,8 +95,7 @@ def train_room_classifier(spark: SparkSession, base: str) -> DataFrame:
 
 def predict_rooms_batch(spark: SparkSession, base: str) -> DataFrame:
     """The saved classifier's room prediction for every formatted listing with a rent."""
-    zone, model_path, metrics = _trained(spark, base)
-    metrics.collect()
+    zone, model_path, _ = _trained(spark, base)
     formatted = spark.read.parquet(zone).select("propertyCode", "neighborhood_id", "rooms", "price")
     scored = rooms.predict_rooms(rooms.load_model(model_path), formatted)
     return scored.select("propertyCode", "neighborhood_id", "rooms", "predicted_rooms")
@@ -104,8 +103,7 @@ def predict_rooms_batch(spark: SparkSession, base: str) -> DataFrame:
 
 def room_classifier_confusion(spark: SparkSession, base: str) -> DataFrame:
     """(label, prediction, n) of the saved classifier on the held-out side."""
-    zone, model_path, metrics = _trained(spark, base)
-    metrics.collect()
+    zone, model_path, _ = _trained(spark, base)
     formatted = spark.read.parquet(zone).select("propertyCode", "neighborhood_id", "rooms", "price")
     test = _sides(formatted).where(F.col("side") == "test")
     return rooms.confusion(rooms.load_model(model_path).transform(test))
