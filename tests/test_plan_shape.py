@@ -33,3 +33,25 @@ def test_reporting_reads_only_the_columns_it_uses(spark, data_root, scratch):
     plan = _formatted_plan(kpis.avg_sqm_price(formatted))
     schemas = re.findall(r"ReadSchema: struct<([^\n]*)>", plan)
     assert schemas and all(set(re.findall(r"(\w+):", s)) <= {"price", "size", "neighborhood_id"} for s in schemas)
+
+
+def _key(row):
+    return tuple((v is None, str(v)) for v in row)
+
+
+def test_consolidation_is_the_same_through_salted_joins(spark, data_root):
+    from rentgrid.operators import joins
+    base = os.path.join(data_root, "sf0.001")
+    broadcast = Inputs(spark, base).formatted
+    expected = sorted(_key(r) for r in broadcast.collect())
+    spark.conf.set(joins.MAX_BROADCAST_ROWS_CONF, "0")
+    spark.conf.set(joins.SALTS_CONF, "7")
+    try:
+        salted = Inputs(spark, base).formatted
+        plan = _formatted_plan(salted)
+        got = sorted(_key(r) for r in salted.collect())
+    finally:
+        spark.conf.unset(joins.MAX_BROADCAST_ROWS_CONF)
+        spark.conf.unset(joins.SALTS_CONF)
+    assert "__salt" in plan
+    assert got == expected
