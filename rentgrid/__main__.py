@@ -60,12 +60,10 @@ def main(argv=None) -> None:
         from rentgrid.streaming.io import Topic
         from rentgrid.streaming.offers import run_scoring
         opts = _options(args.option)
-        queries = run_scoring(spark, Topic(args.source_format, args.source, opts), args.model,
-                              Topic(args.sink_format, args.sink, opts),
-                              Topic(args.quarantine_format, args.quarantine), args.checkpoint)
-        spark.streams.awaitAnyTermination()
-        for q in queries:
-            q.stop()
+        query = run_scoring(spark, Topic(args.source_format, args.source, opts), args.model,
+                            Topic(args.sink_format, args.sink, opts),
+                            Topic(args.quarantine_format, args.quarantine), args.checkpoint)
+        query.awaitTermination()
 
 
 if __name__ == "__main__":

@@ -17,7 +17,7 @@ from rentgrid.session import fresh_run_dir
 from rentgrid.sources.tables import table_path
 from rentgrid.streaming import listings as listing_stream
 from rentgrid.streaming import offers
-from rentgrid.streaming.io import Topic
+from rentgrid.streaming.io import Topic, read_batches
 
 DRAIN = {"availableNow": True}
 
@@ -32,10 +32,9 @@ def score_rent_stream(spark: SparkSession, base: str) -> DataFrame:
     run = fresh_run_dir(spark, "scoring")
     sink = Topic("parquet", f"{run}/scored")
     quarantine = Topic("parquet", f"{run}/quarantine")
-    for q in offers.run_scoring(spark, _topic(base), model_path, sink, quarantine,
-                                f"{run}/checkpoints", DRAIN):
-        q.awaitTermination()
-    return spark.read.parquet(sink.location).select(*offers.SCORED_COLUMNS)
+    offers.run_scoring(spark, _topic(base), model_path, sink, quarantine, f"{run}/checkpoint",
+                       DRAIN).awaitTermination()
+    return read_batches(spark, sink, offers.SCORED_SCHEMA).select(*offers.SCORED_COLUMNS)
 
 
 def stream_offer_stats_by_neighborhood(spark: SparkSession, base: str) -> DataFrame:

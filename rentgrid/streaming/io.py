@@ -85,3 +85,23 @@ def start_sink(df: DataFrame, sink: Topic, checkpoint: str, trigger: dict,
     if query_name:
         writer = writer.queryName(query_name)
     return writer.start()
+
+
+def write_batch(df: DataFrame, sink: Topic, batch_id: int, value_col: str | None = None) -> None:
+    """Writes one micro-batch's rows to ``sink`` from inside ``foreachBatch``.
+
+    A file sink gets the folder ``<location>/batch=<id>``, overwritten when the
+    batch is replayed after a restart, so every batch is stored exactly once.
+    A broker sink publishes ``value_col`` with no key and ``acks=all``
+    (at least once)."""
+    if sink.fmt == "kafka":
+        (df.select(F.col(value_col or "value").cast("string").alias("value"))
+         .write.format("kafka").option("topic", sink.location).option("kafka.acks", "all")
+         .options(**sink.options).save())
+    else:
+        df.write.mode("overwrite").format(sink.fmt).options(**sink.options).save(f"{sink.location}/batch={batch_id}")
+
+
+def read_batches(spark: SparkSession, sink: Topic, schema: StructType) -> DataFrame:
+    """Every batch written to a file sink by :func:`write_batch`, without the batch column."""
+    return spark.read.schema(schema).format(sink.fmt).options(**sink.options).load(sink.location).drop("batch")

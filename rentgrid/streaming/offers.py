@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from rentgrid.functions.columns import safe_divide
@@ -12,9 +13,18 @@ from rentgrid.operators import market, messages, rooms
 from rentgrid.operators.joins import join_small
 from rentgrid.session import shared_work_dir
 from rentgrid.sources.sinks import remove_own_folder
-from rentgrid.streaming.io import Topic, read_message_stream, start_sink
+from rentgrid.streaming.io import Topic, read_message_stream, start_sink, write_batch
 
 SCORED_COLUMNS = ["partition", "offset", "tag", "neighborhood_id", "price", "predicted_rooms", "line"]
+SCORED_SCHEMA = T.StructType([
+    T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
+    T.StructField("tag", T.StringType()), T.StructField("neighborhood_id", T.StringType()),
+    T.StructField("price", T.IntegerType()), T.StructField("predicted_rooms", T.IntegerType()),
+    T.StructField("line", T.StringType())])
+QUARANTINE_SCHEMA = T.StructType([
+    T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
+    T.StructField("timestamp", T.TimestampType()), T.StructField("raw", T.StringType()),
+    T.StructField("reason", T.StringType())])
 
 
 def score_offers(model: PipelineModel, parsed: DataFrame) -> DataFrame:
@@ -24,23 +34,32 @@ def score_offers(model: PipelineModel, parsed: DataFrame) -> DataFrame:
 
 
 def run_scoring(spark: SparkSession, source: Topic, model_path: str, sink: Topic,
-                quarantine: Topic, checkpoint_root: str,
-                trigger: dict | None = None) -> list[StreamingQuery]:
+                quarantine: Topic, checkpoint: str,
+                trigger: dict | None = None) -> StreamingQuery:
     """Starts the scoring stage: scored lines to ``sink`` and rejected records to
-    ``quarantine``, each query with its own checkpoint under ``checkpoint_root``.
+    ``quarantine``.
 
-    The model is loaded once per run. The sink may not be the source topic,
-    because published lines are themselves valid offers and would loop.
+    One streaming query reads the topic once; each micro-batch is persisted,
+    scored and split, and both outputs are written for that batch id (see
+    :func:`write_batch`), so a replayed batch replaces its own output. The model
+    is loaded once per run. The sinks may not be the source topic, because
+    published lines are themselves valid offers and would loop.
     """
     if sink.same_as(source) or quarantine.same_as(source):
         raise ValueError("the output topic must differ from the input topic")
-    trigger = trigger or {"processingTime": "1 second"}
     model = rooms.load_model(model_path)
-    records = read_message_stream(spark, source)
-    scored = score_offers(model, messages.parse_messages(records))
-    rejected = messages.quarantine_messages(records)
-    return [start_sink(scored, sink, f"{checkpoint_root}/scored", trigger, value_col="line"),
-            start_sink(rejected, quarantine, f"{checkpoint_root}/quarantine", trigger, value_col="raw")]
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            write_batch(score_offers(model, messages.parse_messages(batch)), sink, batch_id, "line")
+            write_batch(messages.quarantine_messages(batch), quarantine, batch_id, "raw")
+        finally:
+            batch.unpersist()
+
+    return (read_message_stream(spark, source).writeStream.foreachBatch(publish)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"processingTime": "1 second"})).start())
 
 
 def offer_stats(parsed: DataFrame) -> DataFrame:

@@ -7,10 +7,10 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from rentgrid import schemas
-from rentgrid.operators import listings, rooms
+from rentgrid.operators import listings, messages, rooms
 from rentgrid.streaming import listings as listing_stream
 from rentgrid.streaming import offers
-from rentgrid.streaming.io import Topic
+from rentgrid.streaming.io import Topic, read_batches
 
 
 def test_encoder_gives_minus_one_for_unknown_and_null(spark):
@@ -72,16 +72,15 @@ def test_scoring_restart_adds_no_duplicates(spark, separable, scratch):
     sink, quarantine = Topic("parquet", os.path.join(scratch, "scored")), Topic("parquet", os.path.join(scratch, "bad"))
     # Made-up offers, one malformed.
     _write_messages(spark, inbox, "b1", ["t1,Q1,510", "t2,Q2,3005", "oops"], 0)
-    for q in offers.run_scoring(spark, source, model_path, sink, quarantine, os.path.join(scratch, "cp"),
-                                {"availableNow": True}):
-        q.awaitTermination()
+    offers.run_scoring(spark, source, model_path, sink, quarantine, os.path.join(scratch, "cp"),
+                       {"availableNow": True}).awaitTermination()
     _write_messages(spark, inbox, "b2", ["t3,Q9,3001"], 3)
-    for q in offers.run_scoring(spark, source, model_path, sink, quarantine, os.path.join(scratch, "cp"),
-                                {"availableNow": True}):
-        q.awaitTermination()
-    scored = spark.read.parquet(sink.location)
+    offers.run_scoring(spark, source, model_path, sink, quarantine, os.path.join(scratch, "cp"),
+                       {"availableNow": True}).awaitTermination()
+    scored = read_batches(spark, sink, offers.SCORED_SCHEMA)
     assert sorted(r.offset for r in scored.collect()) == [0, 1, 3]
-    assert [r.reason for r in spark.read.parquet(quarantine.location).collect()] == ["too_few_fields"]
+    rejected = read_batches(spark, quarantine, offers.QUARANTINE_SCHEMA)
+    assert [r.reason for r in rejected.collect()] == ["too_few_fields"]
     lines = {r.offset: r.line for r in scored.collect()}
     assert lines[0].startswith("t1,Q1,510,") and lines[3].startswith("t3,Q9,3001,")
     batch = {r.propertyCode: r.predicted_rooms for r in rooms.predict_rooms(
@@ -148,3 +147,18 @@ def test_metrics_agree_with_spark_evaluator(spark, separable):
     for metric, value in (("accuracy", ours.accuracy), ("weightedRecall", ours.weighted_recall)):
         theirs = MulticlassClassificationEvaluator(metricName=metric).evaluate(predictions)
         assert abs(theirs - value) < 1e-9
+
+
+
+def test_replayed_scoring_batch_replaces_its_output(spark, separable, scratch):
+    model_path = os.path.join(scratch, "model")
+    rooms.save_model(rooms.fit_room_classifier(separable, rooms.vocabulary(separable)), model_path)
+    records = spark.createDataFrame(
+        [Row(key=None, value=bytearray(b"t1,Q1,510"), topic="offers", partition=0, offset=0,
+             timestamp=None, timestampType=0)], schemas.RENT_MESSAGES)
+    sink = Topic("parquet", os.path.join(scratch, "scored"))
+    scored = offers.score_offers(rooms.load_model(model_path), messages.parse_messages(records))
+    from rentgrid.streaming.io import write_batch
+    write_batch(scored, sink, 5, "line")
+    write_batch(scored, sink, 5, "line")
+    assert read_batches(spark, sink, offers.SCORED_SCHEMA).count() == 1
