@@ -54,7 +54,9 @@ def upsert_writer(spark: SparkSession, table: str, buckets: int):
         # Materialize before overwriting the buckets it was read from.
         shared_work_dir(spark)
         merged = merged.checkpoint(eager=True)
-        (merged.repartition(BUCKET).write.mode("overwrite")
+        # Rebalance keeps rows of a bucket together but lets adaptive execution
+        # split a large bucket over several tasks (and files) and merge small ones.
+        (merged.hint("rebalance", BUCKET).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(table))
     return merge
 
