@@ -55,3 +55,22 @@ def test_consolidation_is_the_same_through_salted_joins(spark, data_root):
         spark.conf.unset(joins.SALTS_CONF)
     assert "__salt" in plan
     assert got == expected
+
+
+def test_results_do_not_depend_on_the_number_of_partitions(spark, data_root):
+    base = os.path.join(data_root, "sf0.001")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for parts in ("2", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            formatted = Inputs(spark, base).formatted
+            results.append((sorted(_key(r) for r in formatted.collect()),
+                            sorted(_key(r) for r in kpis.all_reports(formatted).collect())))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0][0] == results[1][0]
+    assert [(k[0], k[1]) for k in results[0][1]] == [(k[0], k[1]) for k in results[1][1]]
+    for a, b in zip(results[0][1], results[1][1]):
+        va, vb = a[2][1], b[2][1]
+        assert va == vb or abs(float(va) - float(vb)) <= 1e-9 * max(1.0, abs(float(va)))
