@@ -34,8 +34,21 @@ class Topic:
     options: dict = field(default_factory=dict)
 
     def same_as(self, other: "Topic") -> bool:
-        return (self.fmt == other.fmt and self.location.rstrip("/") == other.location.rstrip("/")
-                and self.options.get("kafka.bootstrap.servers") == other.options.get("kafka.bootstrap.servers"))
+        """True when writing to one could feed the other: the same broker topic,
+        or file locations where one lies inside the other's folder."""
+        if (self.fmt == "kafka") != (other.fmt == "kafka"):
+            return False
+        if self.fmt == "kafka":
+            return (self.location == other.location and self.options.get("kafka.bootstrap.servers")
+                    == other.options.get("kafka.bootstrap.servers"))
+
+        def folder(path: str) -> str:
+            path = path.rstrip("/")
+            while any(ch in posixpath.basename(path) for ch in "*?[{"):
+                path = posixpath.dirname(path)
+            return path + "/"
+        a, b = folder(self.location), folder(other.location)
+        return a.startswith(b) or b.startswith(a)
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:

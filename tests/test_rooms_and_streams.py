@@ -162,3 +162,14 @@ def test_replayed_scoring_batch_replaces_its_output(spark, separable, scratch):
     write_batch(scored, sink, 5, "line")
     write_batch(scored, sink, 5, "line")
     assert read_batches(spark, sink, offers.SCORED_SCHEMA).count() == 1
+
+
+def test_sinks_that_could_feed_the_source_are_refused():
+    src = Topic("parquet", "/data/inbox/*")
+    assert src.same_as(Topic("parquet", "/data/inbox/scored"))
+    assert src.same_as(Topic("parquet", "/data/inbox"))
+    assert not src.same_as(Topic("parquet", "/data/scored"))
+    assert Topic("kafka", "offers", {"kafka.bootstrap.servers": "b:9092"}).same_as(
+        Topic("kafka", "offers", {"kafka.bootstrap.servers": "b:9092"}))
+    assert not Topic("kafka", "offers").same_as(Topic("kafka", "predictions"))
+    assert not Topic("kafka", "offers").same_as(Topic("parquet", "/data/offers"))
