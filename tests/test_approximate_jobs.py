@@ -2,14 +2,17 @@
 
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from rentgrid.plans import listing_jobs, reports
 from rentgrid.plans.inputs import Inputs
 
 
-def test_distinct_codes_within_five_percent(spark, data_root):
-    base = os.path.join(data_root, "sf0.001")
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_distinct_codes_within_five_percent(spark, data_root, scale):
+    base = os.path.join(data_root, scale)
     approx = {r.neighborhood: (r.rows, r.approx_codes)
               for r in listing_jobs.approx_distinct_listings_by_neighborhood(spark, base).collect()}
     exact = {r.neighborhood: (r.rows, r.codes) for r in Inputs(spark, base).raw_listings.groupBy("neighborhood")
