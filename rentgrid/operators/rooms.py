@@ -25,7 +25,7 @@ MAX_VOCABULARY = 100_000
 def vocabulary(formatted: DataFrame, column: str = "neighborhood_id") -> list[str]:
     """Distinct non-NULL ids, sorted by their UTF-8 bytes.
 
-    Only the distinct ids reach the driver; their number is bounded by the
+    Only the distinct ids reach the Spark driver; their number is bounded by the
     neighborhood lookups and checked here."""
     distinct = formatted.where(F.col(column).isNotNull()).select(column).distinct()
     ids = [r[0] for r in distinct.limit(MAX_VOCABULARY + 1).collect()]
