@@ -51,7 +51,8 @@ class Topic:
         return a.startswith(b) or b.startswith(a)
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists and is a folder (on any Hadoop file system)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -64,7 +65,7 @@ def read_file_stream(spark: SparkSession, path: str, schema: StructType, fmt: st
     reader = spark.readStream.schema(schema).format(fmt).options(**(options or {}))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if any(ch in path for ch in "*?[{") or _is_dir(spark, path):
+    if any(ch in path for ch in "*?[{") or is_folder(spark, path):
         return reader.load(path)
     folder, name = posixpath.split(path.rstrip("/"))
     return reader.option("pathGlobFilter", name).load(folder)

@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rentgrid import schemas
 from rentgrid.operators.listings import flatten_listings, latest_per_code
 from rentgrid.session import shared_work_dir
-from rentgrid.streaming.io import _is_dir, read_file_stream
+from rentgrid.streaming.io import is_folder, read_file_stream
 
 BUCKET = "code_bucket"
 DEFAULT_BUCKETS = 32
@@ -48,7 +48,7 @@ def upsert_writer(spark: SparkSession, table: str, buckets: int):
         if not touched:
             return
         current = None
-        if _is_dir(spark, table):
+        if is_folder(spark, table):
             current = spark.read.parquet(table).where(F.col(BUCKET).isin(touched))
         merged = merge_latest(current, rows)
         # Materialize before overwriting the buckets it was read from.
