@@ -22,7 +22,7 @@ from rentgrid.operators.joins import count_together
 from rentgrid.operators.limits import preview
 from rentgrid.plans.inputs import FORMATTED_SQL, Inputs
 from rentgrid.session import fresh_run_dir
-from rentgrid.sources.sinks import remove_own_folder, write_parquet_replacing
+from rentgrid.sources.sinks import move_own_folder_if_free, remove_own_folder, write_parquet_replacing
 
 AUDIT_STAGES = ["raw_listings", "latest_listings", "resolved_listings", "income_by_name",
                 "income_by_id", "incidents_by_name", "incidents_by_id", "profiles", "formatted"]
@@ -38,8 +38,9 @@ def run_consolidation(spark: SparkSession, base: str, out: str,
 
     Returns the row audit (stage, rows). Order of work: the incident guard
     (fails before anything is written), then one pass that writes the result
-    to a staging folder while observing the listing-side counts, then the
-    replacement of ``out`` from the staged copy only if it is not empty.
+    to a staging folder while observing the listing-side counts, then, only if
+    the result is not empty, the staged folder is moved to ``out`` when nothing
+    is there yet, or copied over the existing table otherwise.
     """
     i = Inputs(spark, base)
     incidents.guarded_total(i.incidents_by_name).collect()
@@ -70,8 +71,9 @@ def run_consolidation(spark: SparkSession, base: str, out: str,
         remove_own_folder(spark, staged)
         raise EmptyResultError("the formatted zone is empty; the existing table was left in place")
 
-    write_parquet_replacing(spark.read.parquet(staged), out)
-    remove_own_folder(spark, staged)
+    if not move_own_folder_if_free(spark, staged, out):
+        write_parquet_replacing(spark.read.parquet(staged), out)
+        remove_own_folder(spark, staged)
 
     counts.update({name: observed[name].get.get("rows", 0) for name in observed})
     audit = spark.createDataFrame([(s, int(counts[s])) for s in AUDIT_STAGES], "stage string, rows bigint")

@@ -146,3 +146,11 @@ def test_one_pass_reports_scan_the_zone_once(spark, golden, scratch):
     plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert plan.count("Scan parquet") == 1
     assert "SortAggregate" not in plan and "Expand" not in plan and "HashAggregate" in plan
+
+
+def test_second_run_replaces_the_existing_zone(spark, golden, scratch):
+    out = os.path.join(scratch, "zone")
+    consolidation.run_consolidation(spark, golden, out)
+    first = sorted(r.propertyCode for r in spark.read.parquet(out).collect())
+    consolidation.run_consolidation(spark, golden, out)
+    assert sorted(r.propertyCode for r in spark.read.parquet(out).collect()) == first == ["p1", "p2", "p3", "p4"]
