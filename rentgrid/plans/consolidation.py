@@ -21,7 +21,7 @@ from rentgrid.operators import incidents, listings, lookups, profile
 from rentgrid.operators.joins import count_together
 from rentgrid.operators.limits import preview
 from rentgrid.plans.inputs import FORMATTED_SQL, Inputs
-from rentgrid.session import fresh_run_dir, shared_work_dir
+from rentgrid.session import fresh_run_dir
 from rentgrid.sources.sinks import move_own_folder_if_free, remove_own_folder, write_parquet_replacing
 
 AUDIT_STAGES = ["raw_listings", "latest_listings", "resolved_listings", "income_by_name",
@@ -43,10 +43,8 @@ def run_consolidation(spark: SparkSession, base: str, out: str,
     is there yet, or copied over the existing table otherwise.
     """
     i = Inputs(spark, base)
-    # The per-name incident averages feed the guard, the size checks, the audit
-    # and the profile; checkpointing that small result scans the incidents once.
-    shared_work_dir(spark)
-    i.incidents_by_name = i.incidents_by_name.checkpoint(eager=True)
+    # The per-name incident averages are checkpointed by Inputs, so the guard,
+    # the size checks, the audit and the profile read them without rescanning.
     incidents.guarded_total(i.incidents_by_name).collect()
     # The small sides are counted in two batched jobs; the counts serve both
     # the broadcast size checks and the audit.

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rentgrid.operators import incidents as inc
 from rentgrid.operators import income, listings, lookups, profile
 from rentgrid.schemas import FLAT_LISTING_COLUMNS
+from rentgrid.session import shared_work_dir
 from rentgrid.sources.tables import Tables
 
 
@@ -76,7 +77,10 @@ class Inputs:
 
     @cached_property
     def incidents_by_name(self) -> DataFrame:
-        return inc.average_yearly(self.incidents_per_name_year)
+        """Checkpointed: one row per incident-file spelling, read by the guard, the
+        size checks and the profile, so the incidents table is scanned once."""
+        shared_work_dir(self.spark)
+        return inc.average_yearly(self.incidents_per_name_year).checkpoint(eager=True)
 
     @cached_property
     def incidents_by_id(self) -> DataFrame:
