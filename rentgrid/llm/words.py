@@ -54,9 +54,15 @@ def byte_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
 
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(hash of each word, number of words before each row's end) over one byte slice."""
+    """(hash of each word, number of words before each offset) over one byte slice."""
+    starts, hashes = located_words(data, offsets)
+    return hashes, np.searchsorted(starts, offsets)
+
+
+def located_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(first byte, hash) of each word of one byte slice."""
     if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     inside = ~_SPACE[data]
     breaks = np.zeros(len(data) + 1, dtype=bool)
     breaks[offsets] = True
@@ -67,7 +73,14 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUE[_LOWER[data]] * _power_table(_BASE, len(data)), out=sums[1:])
     hashes = (sums[ends] - sums[starts]) * _power_table(_BASE_INVERSE, len(data))[starts]
-    return scramble(hashes + (ends - starts).astype(np.uint64)), np.searchsorted(starts, offsets)
+    return starts, scramble(hashes + (ends - starts).astype(np.uint64))
+
+
+def run_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each run ``starts``:``ends`` of a sequence of hashes, order included."""
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * _power_table(_BASE, len(hashes)), out=sums[1:])
+    return scramble((sums[ends] - sums[starts]) * _power_table(_BASE_INVERSE, len(hashes) + 1)[starts] + (ends - starts).astype(np.uint64))
 
 
 def shingle_sets(column: pa.Array, length: int) -> Iterator[np.ndarray]:
