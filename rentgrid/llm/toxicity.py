@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,27 +107,27 @@ def toxicity_model(sample: list[tuple[bytes, int]]) -> tuple[tuple[bytes, bytes]
     return pair, fit_logistic(np.array([features(t) for t, _ in rest]), np.array([y for _, y in rest]))
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out: int = 0, per_class: int = PER_CLASS) -> DataFrame:
+def toxicity_scores(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out: int = 0, per_class: int = PER_CLASS,
+                    carried: Sequence[str] = ("doc_id",)) -> DataFrame:
     """(doc_id, held_out, score, predicted) for every row of ``docs``.
 
     ``score`` is the estimated probability of ``labels.toxic`` = 1 by the text alone;
     ``predicted`` is 1 from 0.5 on. Learns from up to ``per_class`` labelled texts of
     either kind, none from the held-out fold of the id's CRC-32. A null text counts
-    as an empty one, a null id as an empty id.
+    as an empty one, a null id as an empty id. ``carried`` names the columns of
+    ``docs`` that the result has in place of doc_id.
     """
     sample = labelled_sample(docs, labels, "toxic", folds, held_out, per_class)
     pair, weights = toxicity_model(list(zip(sample["text"], sample["label"], strict=True)))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         features = savings(pair)
         for batch in batches:
-            found = np.array([features(t.as_py()) for t in batch.column(2)]).reshape(-1, len(weights) - 1)
-            scores = logistic(found @ weights[:-1] + weights[-1])
-            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(scores), pa.array((scores >= 0.5).astype(np.int32))],
-                                  ["doc_id", "held_out", "score", "predicted"])
+            found = np.array([features(text) for text in batch]).reshape(-1, len(weights) - 1)
+            yield pd.Series(logistic(found @ weights[:-1] + weights[-1]))
 
-    return docs.select("doc_id", (fold("doc_id", folds) == held_out).alias("held_out"), text_bytes().alias("text")).mapInArrow(
-        score, "doc_id long, held_out boolean, score double, predicted int")
+    return docs.select(*carried, (fold("doc_id", folds) == held_out).alias("held_out"), F.pandas_udf(score, "double")(text_bytes()).alias("score")
+                       ).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
