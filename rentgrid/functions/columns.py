@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A 32-bit signed integer written in ASCII digits with an optional sign.
-INT_TEXT_PATTERN = r"^[+-]?[0-9]+$"
+INT_TEXT_PATTERN = r"\A[+-]?[0-9]+\z"
 
 
 def snapshot_date(snapshot: Column | str = "snapshot") -> Column:

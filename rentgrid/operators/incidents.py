@@ -70,13 +70,13 @@ def average_yearly(totals: DataFrame) -> DataFrame:
 
 
 def guarded_total(averages: DataFrame) -> DataFrame:
-    """One row with the sum of the yearly averages; evaluating it fails when the
-    sum is missing or zero, so nothing downstream of it can be written."""
-    total = F.sum("incidents")
-    return averages.agg(
-        F.when(total.isNull() | (total == 0),
-               F.raise_error(F.lit("incident total is zero or missing; refusing to continue")))
-        .otherwise(total).cast("double").alias("total_incidents"))
+    """One row with the sum of the yearly averages. Reading it in any way, also only
+    counting it, fails when the sum is missing or zero: the check is a filter, which
+    no later step can leave out."""
+    total = F.col("total_incidents")
+    sound = F.when(total.isNull() | (total == 0),
+                   F.raise_error(F.lit("incident total is zero or missing; refusing to continue")).cast("boolean")).otherwise(F.lit(True))
+    return averages.agg(F.sum("incidents").cast("double").alias("total_incidents")).where(sound)
 
 
 def resolve_incidents(averages: DataFrame, income_names: DataFrame) -> DataFrame:

@@ -23,6 +23,15 @@ _NESTED = {
 }
 
 
+# Where a row stands in its files: a repeatable order that needs no other column.
+PLACE = ["__file", "__row"]
+
+
+def placed(raw: DataFrame) -> DataFrame:
+    """``raw``, which must come straight from Parquet files, with each row's place in them."""
+    return raw.select("*", F.col("_metadata.file_path").alias(PLACE[0]), F.col("_metadata.row_index").alias(PLACE[1]))
+
+
 def flatten_listings(raw: DataFrame, keep_snapshot: bool = False) -> DataFrame:
     """Struct leaves become ``parent_child`` columns (NULL struct, NULL leaves);
     ``snapshot`` is replaced by ``snapshot_date``. Nothing is trimmed or folded."""
@@ -36,15 +45,19 @@ def flatten_listings(raw: DataFrame, keep_snapshot: bool = False) -> DataFrame:
     cols.append(snapshot_date("snapshot").alias("snapshot_date"))
     if keep_snapshot:
         cols.append(F.col("snapshot"))
+    cols += [F.col(c) for c in PLACE if c in raw.columns]
     return raw.select(*cols)
 
 
 def _latest_order(flat: DataFrame, key: str):
-    """Newest date first, then a fixed order over every other column so that the
-    choice among rows of the same code and date is repeatable."""
+    """Newest date first, then the rows' places, or a fixed order over every other column
+    where they aren't known, so that the choice among rows of the same code and date is
+    repeatable. With places, a job reads only the columns that it uses."""
     order = [F.col("snapshot_date").desc_nulls_last()]
     if "snapshot" in flat.columns:
         order.append(F.col("snapshot").desc_nulls_last())
+    if set(PLACE) <= set(flat.columns):
+        return order + [F.col(c) for c in PLACE]
     order += [F.col(c).asc_nulls_last() for c in flat.columns
               if c not in (key, "snapshot_date", "snapshot")]
     return order
@@ -64,7 +77,7 @@ def latest_per_code(flat: DataFrame, key: str = "propertyCode", order_by: list |
     w = Window.partitionBy(key).orderBy(*order)
     return (flat.withColumn("__rn", F.row_number().over(w))
             .where(F.col("__rn") == 1)
-            .drop("__rn"))
+            .drop("__rn", *PLACE))
 
 
 def snapshot_quality(raw: DataFrame) -> DataFrame:

@@ -9,48 +9,45 @@ vocabulary; unknown or NULL ids encode as -1.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rentgrid.operators.joins import join_small
+
 NUM_CLASSES = 40
 SPLIT_SEED = 11
 TRAIN_PERCENT = 60
-# Largest vocabulary that is embedded in the saved pipeline as a literal array.
-MAX_VOCABULARY = 100_000
 
 
-def vocabulary(formatted: DataFrame, column: str = "neighborhood_id") -> list[str]:
-    """Distinct non-NULL ids, sorted by their UTF-8 bytes.
+def ranked_ids(formatted: DataFrame, column: str = "neighborhood_id") -> DataFrame:
+    """(id, code): the distinct non-NULL ids with their zero-based positions in byte order."""
+    ids = formatted.where(F.col(column).isNotNull()).select(F.col(column).alias("id")).distinct()
+    return ids.withColumn("code", (F.row_number().over(Window.orderBy("id")) - 1).cast("int"))
 
-    Only the distinct ids reach the Spark driver; their number is bounded by the
-    neighborhood lookups and checked here."""
-    distinct = formatted.where(F.col(column).isNotNull()).select(column).distinct()
-    ids = [r[0] for r in distinct.limit(MAX_VOCABULARY + 1).collect()]
-    if len(ids) > MAX_VOCABULARY:
-        raise ValueError(f"more than {MAX_VOCABULARY} distinct ids; the vocabulary would not fit a pipeline stage")
-    return sorted(ids, key=lambda s: s.encode("utf-8"))
+
+def vocabulary(formatted: DataFrame, column: str = "neighborhood_id") -> list[str]:
+    """The distinct non-NULL ids in byte order, which a saved model has to hold."""
+    return [r["id"] for r in ranked_ids(formatted, column).orderBy("code").collect()]
 
 
-def _sql_text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def neighborhood_encoder(vocab: list[str], input_col: str = "neighborhood_id", output_col: str = "code") -> list[Transformer]:
+    """Pipeline stages adding the zero-based position of the id in ``vocab``, or -1."""
+    index = f"{output_col}_index"
+    return [StringIndexerModel.from_labels(vocab, inputCol=input_col, outputCol=index, handleInvalid="keep"),
+            SQLTransformer(statement=f"SELECT *, CAST(IF(`{index}` < {len(vocab)}, `{index}`, -1) AS INT) AS `{output_col}` FROM __THIS__")]
 
 
-def neighborhood_encoder(vocab: list[str], input_col: str = "neighborhood_id",
-                         output_col: str = "code") -> SQLTransformer:
-    """A pipeline stage adding the zero-based position of the id in ``vocab``, or -1."""
-    array = "array(" + ", ".join(_sql_text(v) for v in vocab) + ")" if vocab else "CAST(array() AS array<string>)"
-    stmt = (f"SELECT *, CAST(coalesce(array_position({array}, `{input_col}`), 0) - 1 AS INT) "
-            f"AS `{output_col}` FROM __THIS__")
-    return SQLTransformer(statement=stmt)
+def encoded(rows: DataFrame, ranked: DataFrame) -> DataFrame:
+    """``rows`` with the ``code`` that :func:`ranked_ids` gives their id, or -1."""
+    return join_small(rows, ranked, "neighborhood_id", "id", "left").withColumn("code", F.coalesce("code", F.lit(-1))).drop("id")
 
 
-def encode_ids(formatted: DataFrame, vocab: list[str]) -> DataFrame:
+def encode_ids(formatted: DataFrame) -> DataFrame:
     """(propertyCode, neighborhood_id, code) for every formatted row."""
-    return (neighborhood_encoder(vocab).transform(formatted.select("propertyCode", "neighborhood_id"))
-            .select("propertyCode", "neighborhood_id", "code"))
+    return encoded(formatted.select("propertyCode", "neighborhood_id"), ranked_ids(formatted))
 
 
 def training_examples(formatted: DataFrame, num_classes: int = NUM_CLASSES) -> DataFrame:
@@ -66,10 +63,11 @@ def _features_stage() -> SQLTransformer:
                                     "CAST(price AS DOUBLE) AS price_feature FROM __THIS__")
 
 
-def example_features(examples: DataFrame, vocab: list[str]) -> DataFrame:
-    """(propertyCode, neighborhood_id, label, code_feature, price_feature)."""
-    encoded = _features_stage().transform(neighborhood_encoder(vocab).transform(examples))
-    return encoded.select("propertyCode", "neighborhood_id", "label", "code_feature", "price_feature")
+def example_features(examples: DataFrame, formatted: DataFrame) -> DataFrame:
+    """(propertyCode, neighborhood_id, label, code_feature, price_feature), with the codes
+    of all ids in ``formatted``."""
+    return _features_stage().transform(encoded(examples, ranked_ids(formatted))).select(
+        "propertyCode", "neighborhood_id", "label", "code_feature", "price_feature")
 
 
 def split_bucket(*key_cols: str, seed: int = SPLIT_SEED) -> Column:
@@ -87,18 +85,6 @@ def assign_side(examples: DataFrame, train_percent: int = TRAIN_PERCENT, seed: i
     return examples.withColumn("side", side)
 
 
-# Training rows per partition: each optimizer iteration is one pass with one
-# task per partition, so tiny partitions cost more in scheduling than in work.
-ROWS_PER_TRAINING_PARTITION = 1_000_000
-
-
-def right_sized(train: DataFrame, rows: int) -> DataFrame:
-    """``train`` merged (without a shuffle) into about one partition per
-    ``ROWS_PER_TRAINING_PARTITION`` rows, never more partitions than it has."""
-    wanted = max(1, -(-rows // ROWS_PER_TRAINING_PARTITION))
-    return train.coalesce(wanted) if train.rdd.getNumPartitions() > wanted else train
-
-
 def _nominal_label(df: DataFrame, num_classes: int = NUM_CLASSES) -> DataFrame:
     """Declares the label nominal with ``num_classes`` values, so the model has
     that many classes even when some never occur in the training rows."""
@@ -111,7 +97,7 @@ def room_classifier(vocab: list[str], max_iter: int = 100, tol: float = 1e-6) ->
     lr = LogisticRegression(featuresCol="features", labelCol="label", family="multinomial",
                             fitIntercept=False, regParam=0.0, elasticNetParam=0.0,
                             maxIter=max_iter, tol=tol, standardization=True)
-    return Pipeline(stages=[neighborhood_encoder(vocab), _features_stage(),
+    return Pipeline(stages=[*neighborhood_encoder(vocab), _features_stage(),
                             VectorAssembler(inputCols=["code_feature", "price_feature"],
                                             outputCol="features", handleInvalid="error"),
                             lr])

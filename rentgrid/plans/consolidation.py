@@ -22,7 +22,8 @@ from rentgrid.operators.joins import count_together
 from rentgrid.operators.limits import preview
 from rentgrid.plans.inputs import FORMATTED_SQL, Inputs
 from rentgrid.session import fresh_run_dir
-from rentgrid.sources.sinks import move_own_folder_if_free, remove_own_folder, write_parquet_replacing
+from rentgrid.sources import versions
+from rentgrid.sources.sinks import remove_own_folder, write_parquet_replacing
 
 AUDIT_STAGES = ["raw_listings", "latest_listings", "resolved_listings", "income_by_name",
                 "income_by_id", "incidents_by_name", "incidents_by_id", "profiles", "formatted"]
@@ -37,10 +38,10 @@ def run_consolidation(spark: SparkSession, base: str, out: str,
     """Builds the formatted zone from the tables under ``base`` and writes it to ``out``.
 
     Returns the row audit (stage, rows). Order of work: the incident guard
-    (fails before anything is written), then one pass that writes the result
-    to a staging folder while observing the listing-side counts, then, only if
-    the result is not empty, the staged folder is moved to ``out`` when nothing
-    is there yet, or copied over the existing table otherwise.
+    (fails before anything is written), then one pass that writes the result as a
+    new version beside the old one while observing the listing-side counts, then,
+    only if the result is not empty, the switch to the new version, which has its
+    audit stored with it. ``audit_out`` names a further place for the audit.
     """
     i = Inputs(spark, base)
     # The per-name incident averages are checkpointed by Inputs, so the guard,
@@ -60,25 +61,24 @@ def run_consolidation(spark: SparkSession, base: str, out: str,
     def counted(df: DataFrame, name: str) -> DataFrame:
         return df.observe(observed[name], F.count(F.lit(1)).alias("rows"))
 
-    raw = counted(i.raw_listings, "raw_listings")
+    raw = counted(listings.placed(i.raw_listings), "raw_listings")
     flat = listings.flatten_listings(raw, keep_snapshot=True)
     latest = counted(listings.latest_per_code(flat).drop("snapshot"), "latest_listings")
     resolved = counted(lookups.resolve(latest, "neighborhood", i.rent_names), "resolved_listings")
     formatted = counted(profile.enrich_listings(resolved, i.profile), "formatted")
 
-    staged = fresh_run_dir(spark, "formatted-staging")
-    formatted.write.parquet(staged)
+    version = versions.new_version(out)
+    written = versions.version_path(out, version)
+    formatted.write.parquet(written)
     rows = observed["formatted"].get.get("rows", 0)
     if not rows:
-        remove_own_folder(spark, staged)
+        remove_own_folder(spark, written)
         raise EmptyResultError("the formatted zone is empty; the existing table was left in place")
 
-    if not move_own_folder_if_free(spark, staged, out):
-        write_parquet_replacing(spark.read.parquet(staged), out)
-        remove_own_folder(spark, staged)
-
     counts.update({name: observed[name].get.get("rows", 0) for name in observed})
     audit = spark.createDataFrame([(s, int(counts[s])) for s in AUDIT_STAGES], "stage string, rows bigint")
+    audit.coalesce(1).write.parquet(versions.version_path(out, f"{version}-audit"))
+    versions.publish(spark, out, {"table": version, "audit": f"{version}-audit"})
     if audit_out:
         write_parquet_replacing(audit, audit_out)
     return audit
@@ -97,7 +97,7 @@ def consolidate_formatted_zone(spark: SparkSession, base: str) -> DataFrame:
     """Runs the consolidation stage into the work folder and returns the written table."""
     out = fresh_run_dir(spark, "formatted-zone")
     run_consolidation(spark, base, out)
-    return spark.read.parquet(out)
+    return versions.read_current(spark, out)
 
 
 CONSOLIDATE_FORMATTED_ZONE_SQL = f"WITH {FORMATTED_SQL} SELECT * FROM formatted"

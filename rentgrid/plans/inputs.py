@@ -38,7 +38,7 @@ class Inputs:
 
     @cached_property
     def latest_listings(self) -> DataFrame:
-        flat = listings.flatten_listings(self.raw_listings, keep_snapshot=True)
+        flat = listings.flatten_listings(listings.placed(self.raw_listings), keep_snapshot=True)
         return listings.latest_per_code(flat).drop("snapshot")
 
     @cached_property
@@ -117,13 +117,22 @@ _FLAT_COLS = ", ".join(FLAT_LISTING_COLUMNS)
 
 FLAT_LISTINGS_SQL = f"flat AS (SELECT {_flat_select()} FROM listings)"
 
-LATEST_LISTINGS_SQL = f"""
+
+
+def _latest_sql(ties: str) -> str:
+    return f"""
 latest_ranked AS (
   SELECT *, row_number() OVER (PARTITION BY propertyCode
-      ORDER BY snapshot_date DESC NULLS LAST, snapshot DESC NULLS LAST, {_TIE_ORDER}) AS rn
-  FROM (SELECT {_flat_select(', snapshot')} FROM listings)),
+      ORDER BY snapshot_date DESC NULLS LAST, snapshot DESC NULLS LAST, {ties}) AS rn
+  FROM (SELECT {_flat_select(', snapshot')}, row_number() OVER () AS place FROM listings)),
 latest AS (SELECT {_FLAT_COLS}, snapshot_date FROM latest_ranked WHERE rn = 1)"""
 
+
+# Among rows of a code's latest snapshot the first in the files counts; rows that
+# arrive as a stream have no such order, so there all their columns decide.
+LATEST_LISTINGS_SQL = _latest_sql("place")
+STREAMED_LISTINGS_SQL = _latest_sql(_TIE_ORDER)
+
 RESOLVED_LISTINGS_SQL = f"""{LATEST_LISTINGS_SQL},
 resolved AS (
   SELECT l.*, r._id AS neighborhood_id

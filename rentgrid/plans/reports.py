@@ -17,6 +17,7 @@ from rentgrid.operators import kpis, market
 from rentgrid.plans.consolidation import run_consolidation
 from rentgrid.plans.inputs import FORMATTED_SQL, Inputs
 from rentgrid.session import fresh_run_dir, shared_work_dir
+from rentgrid.sources.versions import read_current
 from rentgrid.sources.sinks import write_headerless_csv
 
 # Key and value column names of each report, as the single-KPI jobs name them.
@@ -36,7 +37,7 @@ def run_reports(spark: SparkSession, formatted_path: str, out: str) -> DataFrame
 
     The five reports come from one aggregation pass over the zone, whose small
     result is checkpointed, so the five writes do not rescan the zone."""
-    formatted = spark.read.parquet(formatted_path).select(*KPI_COLUMNS)
+    formatted = read_current(spark, formatted_path).select(*KPI_COLUMNS)
     shared_work_dir(spark)
     reports = kpis.reports_from_sums(kpis.group_sums(formatted).checkpoint(eager=True))
     for name in kpis.REPORTED:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentgrid.plans.inputs import FORMATTED_SQL, LATEST_LISTINGS_SQL, Inputs
+from rentgrid.plans.inputs import FORMATTED_SQL, STREAMED_LISTINGS_SQL, Inputs
 from rentgrid.plans.training import _trained
 from rentgrid.session import fresh_run_dir
 from rentgrid.sources.tables import table_path
@@ -81,7 +81,7 @@ SELECT p."partition", p."offset", p.neighborhood_id, p.price, mk.market_avg_pric
        CASE WHEN mk.market_avg_price = 0 THEN NULL ELSE p.price / mk.market_avg_price END AS price_ratio
 FROM p JOIN mk ON p.neighborhood_id = mk.neighborhood_id WHERE p.price IS NOT NULL"""
 
-STREAM_LATEST_LISTINGS_SQL = f"WITH {LATEST_LISTINGS_SQL} SELECT * FROM latest"
+STREAM_LATEST_LISTINGS_SQL = f"WITH {STREAMED_LISTINGS_SQL} SELECT * FROM latest"
 
 
 def offer_price_outliers(spark: SparkSession, base: str) -> DataFrame:

@@ -15,6 +15,7 @@ from rentgrid.operators import rooms
 from rentgrid.plans.consolidation import run_consolidation
 from rentgrid.plans.inputs import FORMATTED_SQL, Inputs
 from rentgrid.session import fresh_run_dir
+from rentgrid.sources.versions import read_current
 
 
 def _sides(formatted: DataFrame) -> DataFrame:
@@ -23,13 +24,13 @@ def _sides(formatted: DataFrame) -> DataFrame:
 
 def run_training(spark: SparkSession, formatted_path: str, model_path: str) -> DataFrame:
     """Trains, saves and evaluates; returns (train_rows, test_rows, accuracy, weighted_recall)."""
-    formatted = spark.read.parquet(formatted_path).select("propertyCode", "neighborhood_id", "rooms", "price")
+    formatted = read_current(spark, formatted_path).select("propertyCode", "neighborhood_id", "rooms", "price")
     vocab = rooms.vocabulary(formatted)
     sides = _sides(formatted)
     train = sides.where(F.col("side") == "train")
     test = sides.where(F.col("side") == "test")
     train_rows = train.count()
-    model = rooms.fit_room_classifier(rooms.right_sized(train, train_rows), vocab)
+    model = rooms.fit_room_classifier(train, vocab)
     rooms.save_model(model, model_path)
     reloaded = rooms.load_model(model_path)
     metrics = rooms.evaluation(reloaded.transform(test))
@@ -48,7 +49,7 @@ def _trained(spark: SparkSession, base: str) -> tuple[str, str, DataFrame]:
 def encode_neighborhood_ids(spark: SparkSession, base: str) -> DataFrame:
     """Each formatted listing's id as its position in the sorted id vocabulary."""
     formatted = Inputs(spark, base).formatted
-    return rooms.encode_ids(formatted, rooms.vocabulary(formatted))
+    return rooms.encode_ids(formatted)
 
 
 ENCODE_NEIGHBORHOOD_IDS_SQL = f"""
@@ -61,7 +62,7 @@ FROM formatted"""
 def room_training_examples(spark: SparkSession, base: str) -> DataFrame:
     """Labelled examples: rooms as label, neighborhood code and rent as features."""
     formatted = Inputs(spark, base).formatted
-    return rooms.example_features(rooms.training_examples(formatted), rooms.vocabulary(formatted))
+    return rooms.example_features(rooms.training_examples(formatted), formatted)
 
 
 _EXAMPLES_SQL = f"""{FORMATTED_SQL},
@@ -96,7 +97,7 @@ def train_room_classifier(spark: SparkSession, base: str) -> DataFrame:
 def predict_rooms_batch(spark: SparkSession, base: str) -> DataFrame:
     """The saved classifier's room prediction for every formatted listing with a rent."""
     zone, model_path, _ = _trained(spark, base)
-    formatted = spark.read.parquet(zone).select("propertyCode", "neighborhood_id", "rooms", "price")
+    formatted = read_current(spark, zone).select("propertyCode", "neighborhood_id", "rooms", "price")
     scored = rooms.predict_rooms(rooms.load_model(model_path), formatted)
     return scored.select("propertyCode", "neighborhood_id", "rooms", "predicted_rooms")
 
@@ -104,6 +105,6 @@ def predict_rooms_batch(spark: SparkSession, base: str) -> DataFrame:
 def room_classifier_confusion(spark: SparkSession, base: str) -> DataFrame:
     """(label, prediction, n) of the saved classifier on the held-out side."""
     zone, model_path, _ = _trained(spark, base)
-    formatted = spark.read.parquet(zone).select("propertyCode", "neighborhood_id", "rooms", "price")
+    formatted = read_current(spark, zone).select("propertyCode", "neighborhood_id", "rooms", "price")
     test = _sides(formatted).where(F.col("side") == "test")
     return rooms.confusion(rooms.load_model(model_path).transform(test))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -14,24 +13,6 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     fs.delete(hpath, True)
 
 
-def move_own_folder_if_free(spark: SparkSession, own: str, target: str) -> bool:
-    """Renames ``own`` (a folder this run created) to ``target`` when nothing
-    exists at ``target`` yet; returns False, touching nothing, otherwise."""
-    jvm = spark.sparkContext._jvm
-    src, dst = jvm.org.apache.hadoop.fs.Path(own), jvm.org.apache.hadoop.fs.Path(target)
-    fs = dst.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(dst):
-        return False
-    parent = dst.getParent()
-    try:
-        if parent is not None and not fs.exists(parent):
-            fs.mkdirs(parent)
-        return bool(fs.rename(src, dst))
-    except Py4JJavaError:
-        # For example staging and target on different file systems.
-        return False
-
-
 def write_parquet_replacing(df: DataFrame, path: str) -> None:
     """Writes ``df`` as Parquet at ``path``, replacing what was there."""
     df.write.mode("overwrite").parquet(path)

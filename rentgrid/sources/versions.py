@@ -1,0 +1,67 @@
+"""Stored tables that readers always find complete.
+
+A new version is written beside the old one, under ``_versions``. It takes effect when a
+small numbered file appears under ``_current``, which one rename does. Readers
+follow the file with the highest number, so a job that dies at any moment leaves the
+old version or the new one in force, never a part of either.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _files(spark: SparkSession, path: str) -> tuple:
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return hadoop, hadoop(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _latest(spark: SparkSession, table: str) -> tuple[int, str | None]:
+    hadoop, files = _files(spark, table)
+    folder = hadoop(f"{table}/_current")
+    found = [f.getPath() for f in files.listStatus(folder)] if files.exists(folder) else []
+    return max(((int(p.getName()), p.toString()) for p in found if p.getName().isdigit()), default=(0, None))
+
+
+def new_version(table: str) -> str:
+    """The name of a version that doesn't exist yet; its files go to :func:`version_path`."""
+    return uuid.uuid4().hex
+
+
+def version_path(table: str, version: str) -> str:
+    return f"{table}/_versions/{version}"
+
+
+def current_parts(spark: SparkSession, table: str) -> dict[str, str]:
+    """Version of each named part in force; empty if nothing was ever published."""
+    path = _latest(spark, table)[1]
+    if path is None:
+        return {}
+    hadoop, files = _files(spark, path)
+    stream = files.open(hadoop(path))
+    try:
+        return json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
+def publish(spark: SparkSession, table: str, parts: dict[str, str]) -> None:
+    """Puts ``parts``, whose files are complete, in force. Fails if another writer did so
+    at the same moment."""
+    hadoop, files = _files(spark, table)
+    waiting = hadoop(f"{table}/_current/new-{uuid.uuid4().hex}")
+    stream = files.create(waiting, False)
+    stream.write(bytearray(json.dumps(parts, sort_keys=True).encode()))
+    stream.close()
+    target = hadoop(f"{table}/_current/{_latest(spark, table)[0] + 1:012d}")
+    if files.exists(target) or not files.rename(waiting, target):
+        raise RuntimeError(f"another writer has just published a version of {table}")
+
+
+def read_current(spark: SparkSession, table: str, part: str = "table") -> DataFrame:
+    """The part of ``table`` in force, or a plain Parquet table that has no versions."""
+    parts = current_parts(spark, table)
+    return spark.read.parquet(version_path(table, parts[part]) if parts else table)

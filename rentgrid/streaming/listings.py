@@ -8,10 +8,11 @@ the same whatever the arrival order, and an older row that arrives late never
 replaces a newer one.
 
 The stored table is partitioned into ``buckets`` by a hash of the code. A
-batch reads and rewrites only the buckets its codes fall in (dynamic
-partition overwrite), so its cost follows the batch, not the table. The merge
-is idempotent: replaying a batch after a restart, even one that stopped
-half-way through its write, leaves the same table.
+batch reads the buckets its codes fall in and writes a new version of each; all
+of them take effect at once (:mod:`rentgrid.sources.versions`). A batch that
+stopped before that left the table as it was, and replaying one that stopped
+after it changes nothing. Choose as many buckets as the table has files: then a
+batch with few codes rewrites little.
 """
 
 from __future__ import annotations
@@ -22,8 +23,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rentgrid import schemas
 from rentgrid.operators.listings import flatten_listings, latest_per_code
-from rentgrid.session import shared_work_dir
-from rentgrid.streaming.io import is_folder, read_file_stream
+from rentgrid.sources import versions
+from rentgrid.sources.sinks import remove_own_folder
+from rentgrid.streaming.io import read_file_stream
 
 BUCKET = "code_bucket"
 DEFAULT_BUCKETS = 32
@@ -42,22 +44,29 @@ def merge_latest(current: DataFrame | None, batch_rows: DataFrame) -> DataFrame:
 
 
 def upsert_writer(spark: SparkSession, table: str, buckets: int):
+    own: list[str] = []
+
     def merge(batch: DataFrame, epoch: int) -> None:
         rows = batch.withColumn(BUCKET, code_bucket(buckets))
         touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]
         if not touched:
             return
-        current = None
-        if is_folder(spark, table):
-            current = spark.read.parquet(table).where(F.col(BUCKET).isin(touched))
+        parts = versions.current_parts(spark, table)
+        stored = [versions.version_path(table, parts[str(b)]) for b in touched if str(b) in parts]
+        current = spark.read.schema(batch.schema).parquet(*stored).withColumn(BUCKET, code_bucket(buckets)) if stored else None
         merged = merge_latest(current, rows)
-        # Materialize before overwriting the buckets it was read from.
-        shared_work_dir(spark)
-        merged = merged.checkpoint(eager=True)
+        version = versions.new_version(table)
         # Rebalance keeps rows of a bucket together but lets adaptive execution
         # split a large bucket over several tasks (and files) and merge small ones.
-        (merged.hint("rebalance", BUCKET).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(table))
+        merged.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(versions.version_path(table, version))
+        own.append(version)
+        new = parts | {str(b): f"{version}/{BUCKET}={b}" for b in touched}
+        versions.publish(spark, table, new)
+        # Readers may still follow the versions before this one; older ones of this run can go.
+        used = {v.split("/")[0] for v in [*parts.values(), *new.values()]}
+        for old in [v for v in own if v not in used]:
+            remove_own_folder(spark, versions.version_path(table, old))
+            own.remove(old)
     return merge
 
 
@@ -74,4 +83,6 @@ def run_latest_listings(spark: SparkSession, source: str, table: str, checkpoint
 
 def read_latest_listings(spark: SparkSession, table: str) -> DataFrame:
     """The maintained table, one row per code, without the snapshot name and bucket."""
-    return spark.read.parquet(table).drop("snapshot", BUCKET)
+    rows = flatten_listings(spark.createDataFrame([], schemas.LISTINGS), keep_snapshot=True)
+    parts = [versions.version_path(table, v) for v in versions.current_parts(spark, table).values()]
+    return (spark.read.schema(rows.schema).parquet(*parts) if parts else rows).drop("snapshot")

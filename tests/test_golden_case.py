@@ -9,6 +9,7 @@ import os
 import pytest
 from pyspark.sql import Row
 
+from rentgrid.sources.versions import read_current
 from rentgrid import schemas
 from rentgrid.operators import incidents, kpis
 from rentgrid.plans import consolidation
@@ -93,7 +94,7 @@ def test_formatted_zone_and_audit(spark, golden, scratch):
     assert counts == {"raw_listings": 8, "latest_listings": 7, "resolved_listings": 5,
                       "income_by_name": 5, "income_by_id": 4, "incidents_by_name": 4,
                       "incidents_by_id": 3, "profiles": 3, "formatted": 4}
-    zone = spark.read.parquet(out)
+    zone = read_current(spark, out)
     assert zone.columns == schemas.FORMATTED_COLUMNS
     assert _as_dict(zone, "propertyCode", "price") == {"p1": 120000.0, "p2": 600000.0,
                                                        "p3": 900000.0, "p4": 90000.0}
@@ -141,7 +142,7 @@ def test_reporting_stage_writes_five_single_file_csv_reports(spark, golden, scra
 def test_one_pass_reports_scan_the_zone_once(spark, golden, scratch):
     zone = os.path.join(scratch, "zone")
     consolidation.run_consolidation(spark, golden, zone)
-    df = kpis.group_sums(spark.read.parquet(zone))
+    df = kpis.group_sums(read_current(spark, zone))
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert plan.count("Scan parquet") == 1
@@ -151,6 +152,6 @@ def test_one_pass_reports_scan_the_zone_once(spark, golden, scratch):
 def test_second_run_replaces_the_existing_zone(spark, golden, scratch):
     out = os.path.join(scratch, "zone")
     consolidation.run_consolidation(spark, golden, out)
-    first = sorted(r.propertyCode for r in spark.read.parquet(out).collect())
+    first = sorted(r.propertyCode for r in read_current(spark, out).collect())
     consolidation.run_consolidation(spark, golden, out)
-    assert sorted(r.propertyCode for r in spark.read.parquet(out).collect()) == first == ["p1", "p2", "p3", "p4"]
+    assert sorted(r.propertyCode for r in read_current(spark, out).collect()) == first == ["p1", "p2", "p3", "p4"]

@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import Row
 
+from rentgrid.sources.versions import read_current
 from rentgrid import schemas
 from rentgrid.operators import incidents
 from rentgrid.plans import consolidation
@@ -43,7 +44,7 @@ def test_zero_incident_total_fails_and_writes_nothing(spark, scratch):
     _existing_table(spark, out)
     with pytest.raises(Exception, match="incident total"):
         consolidation.run_consolidation(spark, base, out)
-    assert [r.marker for r in spark.read.parquet(out).collect()] == ["old"]
+    assert [r.marker for r in read_current(spark, out).collect()] == ["old"]
 
 
 def test_missing_incident_total_fails(spark, scratch):
@@ -61,7 +62,7 @@ def test_empty_result_keeps_existing_table(spark, scratch):
     _existing_table(spark, out)
     with pytest.raises(consolidation.EmptyResultError):
         consolidation.run_consolidation(spark, base, out)
-    assert [r.marker for r in spark.read.parquet(out).collect()] == ["old"]
+    assert [r.marker for r in read_current(spark, out).collect()] == ["old"]
 
 
 def test_lookup_with_repeated_or_missing_id_is_refused(spark, scratch):

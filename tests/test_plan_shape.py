@@ -3,6 +3,7 @@
 import os
 import re
 
+from rentgrid.sources.versions import read_current
 from rentgrid.operators import kpis
 from rentgrid.plans import consolidation, reports
 from rentgrid.plans.inputs import Inputs
@@ -29,7 +30,7 @@ def test_incident_code_filter_reaches_the_scan(spark, data_root):
 def test_reporting_reads_only_the_columns_it_uses(spark, data_root, scratch):
     zone = os.path.join(scratch, "zone")
     consolidation.run_consolidation(spark, os.path.join(data_root, "sf0.001"), zone)
-    formatted = spark.read.parquet(zone).select(*reports.KPI_COLUMNS)
+    formatted = read_current(spark, zone).select(*reports.KPI_COLUMNS)
     plan = _formatted_plan(kpis.avg_sqm_price(formatted))
     schemas = re.findall(r"ReadSchema: struct<([^\n]*)>", plan)
     assert schemas and all(set(re.findall(r"(\w+):", s)) <= {"price", "size", "neighborhood_id"} for s in schemas)
@@ -74,3 +75,8 @@ def test_results_do_not_depend_on_the_number_of_partitions(spark, data_root):
     for a, b in zip(results[0][1], results[1][1]):
         va, vb = a[2][1], b[2][1]
         assert va == vb or abs(float(va) - float(vb)) <= 1e-9 * max(1.0, abs(float(va)))
+
+
+def test_kpi_reads_only_the_listing_columns_it_uses(spark, data_root):
+    plan = reports.kpi_incidents_by_neighborhood(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "propertyCode" in plan and "url#" not in plan and "address#" not in plan

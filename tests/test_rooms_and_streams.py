@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
@@ -16,8 +17,19 @@ from rentgrid.streaming.io import Topic, read_batches
 def test_encoder_gives_minus_one_for_unknown_and_null(spark):
     df = spark.createDataFrame([Row(propertyCode="a", neighborhood_id="Q2"), Row(propertyCode="b", neighborhood_id="Q9"),
                                 Row(propertyCode="c", neighborhood_id=None)], "propertyCode string, neighborhood_id string")
-    got = {r.propertyCode: r.code for r in rooms.encode_ids(df, ["Q1", "Q2", "it's"]).collect()}
-    assert got == {"a": 1, "b": -1, "c": -1}
+    coded = PipelineModel(rooms.neighborhood_encoder(["Q1", "Q2", "it's"])).transform(df)
+    assert {r.propertyCode: r.code for r in coded.collect()} == {"a": 1, "b": -1, "c": -1}
+    assert {r.propertyCode: r.code for r in rooms.encode_ids(df).collect()} == {"a": 0, "b": 1, "c": -1}
+
+
+def test_codes_of_very_many_ids(spark):
+    n = 120_000
+    df = spark.range(n).select(F.col("id").cast("string").alias("propertyCode"), F.format_string("Q%07d", F.lit(n - 1) - F.col("id")).alias("neighborhood_id"))
+    assert rooms.encode_ids(df).where(F.col("code") + F.col("propertyCode").cast("int") != n - 1).count() == 0
+    vocab = rooms.vocabulary(df)
+    assert len(vocab) == n
+    coded = PipelineModel(rooms.neighborhood_encoder(vocab)).transform(df)
+    assert coded.where(F.col("code") + F.col("propertyCode").cast("int") != n - 1).count() == 0
 
 
 def test_metrics_on_known_predictions(spark):

@@ -1,0 +1,67 @@
+"""Stored tables stay complete when a writer stops before or after the switch."""
+
+import pytest
+from pyspark.sql import Row
+
+from rentgrid.operators import incidents
+from rentgrid.operators.messages import parse_messages, quarantine_messages
+from rentgrid.schemas import RENT_MESSAGES
+from rentgrid.sources import versions
+from rentgrid.streaming import listings as listing_stream
+
+
+def test_old_or_new_version_is_in_force(spark, scratch, monkeypatch):
+    table = f"{scratch}/zone"
+    for value in (1, 2):
+        version = versions.new_version(table)
+        spark.createDataFrame([Row(v=value)]).write.parquet(versions.version_path(table, version))
+        if value == 2:
+            assert [r.v for r in versions.read_current(spark, table).collect()] == [1]
+        versions.publish(spark, table, {"table": version})
+    assert [r.v for r in versions.read_current(spark, table).collect()] == [2]
+
+
+def _rows(spark, *rows):
+    from rentgrid import schemas
+    from rentgrid.operators.listings import flatten_listings
+    full = [{"propertyCode": code, "snapshot": snapshot, "price": price} for code, snapshot, price in rows]
+    return flatten_listings(spark.createDataFrame([Row(**{f.name: r.get(f.name) for f in schemas.LISTINGS}) for r in full], schemas.LISTINGS), keep_snapshot=True)
+
+
+def test_listing_batch_that_stops_before_the_switch_loses_nothing(spark, scratch, monkeypatch):
+    table = f"{scratch}/latest"
+    first = _rows(spark, *[(str(k), "2020_01_01_x", 1.0) for k in range(20)])
+    second = _rows(spark, ("3", "2020_02_01_x", 2.0), ("99", "2020_02_01_x", 2.0))
+
+    def prices():
+        return {r.propertyCode: r.price for r in listing_stream.read_latest_listings(spark, table).collect()}
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    assert prices() == {}
+    publish = versions.publish
+    for batch, before, after in ((first, 0, 20), (second, 20, 21)):
+        monkeypatch.setattr(versions, "publish", stop)
+        with pytest.raises(RuntimeError):
+            listing_stream.upsert_writer(spark, table, 4)(batch, 0)
+        assert len(prices()) == before
+        monkeypatch.setattr(versions, "publish", publish)
+        for _ in range(2):
+            listing_stream.upsert_writer(spark, table, 4)(batch, 0)
+            assert len(prices()) == after
+    assert prices()["3"] == 2.0 and prices()["4"] == 1.0
+
+
+def test_price_followed_by_a_line_break_is_malformed(spark):
+    values = [b"t,Q1,500", b"t,Q1,500\n", b"t,Q1,500\r\n", b"t,Q1,\n500", b"t,Q1,+7"]
+    rows = [Row(**{f.name: None for f in RENT_MESSAGES} | {"value": bytearray(v), "offset": k}) for k, v in enumerate(values)]
+    records = spark.createDataFrame(rows, RENT_MESSAGES)
+    assert sorted(r.offset for r in parse_messages(records).collect()) == [0, 4]
+    assert sorted(r.offset for r in quarantine_messages(records).collect()) == [1, 2, 3]
+
+
+def test_zero_incident_total_fails_even_when_only_counted(spark):
+    averages = spark.createDataFrame([("a", 0.0)], "name string, incidents double")
+    with pytest.raises(Exception, match="zero or missing"):
+        incidents.guarded_total(averages).count()
