@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentgrid.llm import words
-from rentgrid.llm.tables import fold, read, stored, text_bytes
+from rentgrid.llm.tables import fold, most_frequent, read, stored, text_bytes
 
 CLASSES = 256
 DIMENSIONS = 16
@@ -185,7 +185,7 @@ def scored(docs: DataFrame, folds: int = 5, held_out: int = 1) -> DataFrame:
     training = docs.where(~F.col("held_out"))
     counts = stored(training.select("text").mapInArrow(word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(COUNTED).toPandas()
+    top = most_frequent(counts, "n", COUNTED).orderBy("word").toPandas()
     vocabulary = Vocabulary(top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64), training.count(), total, distinct)
     model = trained_model(training.where(F.pmod(F.xxhash64("text"), F.lit(TRAINED)) == 0).select("text"), vocabulary)
     sent = docs.sparkSession.sparkContext.broadcast((vocabulary, model))

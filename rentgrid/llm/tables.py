@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentgrid.session import fresh_run_dir
@@ -37,3 +37,12 @@ def text_bytes(text: str = "text") -> Column:
 def word_count(text: str = "text") -> Column:
     """Number of words of a text column, 0 where it is null."""
     return F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long")
+
+
+def most_frequent(counts: DataFrame, n: str, limit: int) -> DataFrame:
+    """The rows of ``counts`` with the highest ``n``, at most ``limit`` of them: all from the
+    lowest count on that leaves no more. Only the distribution of ``n`` is sorted."""
+    sizes = counts.groupBy(F.col(n).alias("least")).agg(F.count(F.lit(1)).alias("rows"))
+    above = F.sum("rows").over(Window.orderBy(F.desc("least")))
+    least = sizes.withColumn("above", above).where(F.col("above") <= limit).agg(F.min("least")).first()[0]
+    return counts.where(F.col(n) >= least) if least is not None else counts.limit(0)
