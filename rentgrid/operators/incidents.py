@@ -8,7 +8,7 @@ spaces (``CodiIncident``, ``NomBarri`` ...). The spaced count field is spelled
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentgrid.functions.columns import text_equals_any
@@ -91,6 +91,15 @@ def yearly_by_id(totals: DataFrame, income_names: DataFrame) -> DataFrame:
             .agg(F.sum("n").alias("incidents")))
 
 
+def yearly_changes(yearly: DataFrame) -> DataFrame:
+    """Each (neighborhood id, year) with data, its previous year with data and the change
+    since; a year without data is skipped, a total of 0 is data."""
+    before = Window.partitionBy("neighborhood_id").orderBy("year")
+    known = yearly.where(F.col("year").isNotNull() & F.col("incidents").isNotNull())
+    return (known.withColumn("previous_year", F.lag("year").over(before)).withColumn("previous_incidents", F.lag("incidents").over(before))
+            .withColumn("change", F.col("incidents") - F.col("previous_incidents")))
+
+
 def code_summary(incidents: DataFrame) -> DataFrame:
     """Rows, incident total and distinct names per raw code and year.
 

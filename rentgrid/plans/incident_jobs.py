@@ -63,6 +63,19 @@ FROM per_name_year p JOIN income_lookup l ON p.name IS NOT DISTINCT FROM l.neigh
 GROUP BY 1, 2"""
 
 
+def incident_trend_by_neighborhood(spark: SparkSession, base: str) -> DataFrame:
+    """Code-610 totals per neighborhood id and year with the change from its previous year that has data."""
+    return incidents.yearly_changes(yearly_incidents_by_neighborhood(spark, base))
+
+
+INCIDENT_TREND_BY_NEIGHBORHOOD_SQL = f"""
+WITH yearly AS ({YEARLY_INCIDENTS_BY_NEIGHBORHOOD_SQL})
+SELECT neighborhood_id, year, incidents, lag(year) OVER w AS previous_year, lag(incidents) OVER w AS previous_incidents,
+       incidents - lag(incidents) OVER w AS change
+FROM yearly WHERE year IS NOT NULL AND incidents IS NOT NULL
+WINDOW w AS (PARTITION BY neighborhood_id ORDER BY year)"""
+
+
 def incident_code_summary(spark: SparkSession, base: str) -> DataFrame:
     """Rows, totals and distinct names per raw code and year, look-alike codes included."""
     return incidents.code_summary(Inputs(spark, base).tables.incidents)

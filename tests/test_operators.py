@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from rentgrid.operators import joins, listings, lookups, market, messages
+from rentgrid.operators import incidents, joins, listings, lookups, market, messages
 
 
 def _sorted(df):
@@ -135,3 +135,10 @@ def test_session_setting_switches_to_the_salted_join(spark):
     finally:
         spark.conf.unset(joins.MAX_BROADCAST_ROWS_CONF)
         spark.conf.unset(joins.SALTS_CONF)
+
+
+def test_yearly_changes_skip_years_without_data(spark):
+    rows = [("Q1", 2015, 10), ("Q1", 2016, None), ("Q1", 2018, 0), ("Q1", 2019, 4), ("Q1", None, 9), ("Q2", 2018, 3)]
+    yearly = spark.createDataFrame(rows, "neighborhood_id string, year int, incidents bigint")
+    got = sorted(tuple(r) for r in incidents.yearly_changes(yearly).collect())
+    assert got == [("Q1", 2015, 10, None, None, None), ("Q1", 2018, 0, 2015, 10, -10), ("Q1", 2019, 4, 2018, 0, 4), ("Q2", 2018, 3, None, None, None)]
