@@ -104,12 +104,18 @@ class LogBilinear:
     def log_probabilities(self, before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """Natural logarithms of the tokens' normalised probabilities."""
         inputs, outputs, bias, places = self.weights
+        # One product gives all classes' scores less a bound on them, so that none overflows.
+        placed = inputs[None] * places[:, None]
+        classes = np.hstack([outputs, bias, np.ones_like(bias)]).T
+        longest = np.sqrt((outputs ** 2).sum(axis=1).max())
         out = np.empty(len(tokens))
-        for k in range(0, len(tokens), 8192):
-            part = slice(k, k + 8192)
-            scores = (inputs[before[part]] * places).sum(axis=1) @ outputs.T + bias.T
-            scores -= scores.max(axis=1, keepdims=True)
-            out[part] = scores[np.arange(len(scores)), tokens[part]] - np.log(np.exp(scores).sum(axis=1))
+        for k in range(0, len(tokens), 4096):
+            context, token = before[k:k + 4096], tokens[k:k + 4096]
+            guess = sum(placed[j][context[:, j]] for j in range(CONTEXT))
+            bound = np.sqrt((guess ** 2).sum(axis=1, keepdims=True)) * longest + bias.max()
+            scores = np.hstack([guess, np.ones_like(bound), -bound]) @ classes
+            own = scores[np.arange(len(scores)), token]
+            out[k:k + 4096] = own - np.log(np.exp(scores, out=scores).sum(axis=1))
         return out
 
     def train(self, before: np.ndarray, tokens: np.ndarray, state: list[np.ndarray], chance: np.random.Generator) -> None:
@@ -202,9 +208,13 @@ def scored(docs: DataFrame, folds: int = 5, held_out: int = 1) -> DataFrame:
                 word_text, known = np.repeat(np.arange(rows), np.diff(bounds)), n >= 0
                 frequency = np.where(known, np.log10(np.maximum(n, 0) + 0.5), 0)
                 other = classes == vocabulary.other
-                rare, times = np.unique(np.stack([word_text[~known].astype(np.uint64), hashes[~known]]), axis=1, return_counts=True)
-                ends = np.searchsorted(rare[0], np.arange(rows + 1)).astype(np.int32)
-                lists = [pa.ListArray.from_arrays(pa.array(ends), pa.array(x)) for x in (rare[1].view(np.int64), times.astype(np.int32))]
+                owner, rare = word_text[~known], hashes[~known]
+                order = np.lexsort((rare, owner))
+                owner, rare = owner[order], rare[order]
+                begins = np.flatnonzero((np.diff(owner, prepend=-1) != 0) | (np.diff(rare, prepend=np.uint64(0)) != 0))
+                times = np.diff(begins, append=len(rare)).astype(np.int32)
+                ends = np.searchsorted(owner[begins], np.arange(rows + 1)).astype(np.int32)
+                lists = [pa.ListArray.from_arrays(pa.array(ends), pa.array(x)) for x in (rare[begins].view(np.int64), times)]
                 yield pa.record_batch([
                     *(whole.column(k).slice(first, rows) for k in range(2)), np.diff(bounds) + 1, np.bincount(word_text[known], minlength=rows),
                     np.bincount(word_text, frequency, rows), likely + np.bincount(word_text, np.where(other, frequency - np.log10(vocabulary.rest), 0), rows), *lists],
