@@ -86,7 +86,9 @@ class Sketches:
             at, sign, digest = at[single], sign[single], digest[single]
             # A digest may be alone in several of its cells; it is taken out once.
             row = at // size
-            _, first = np.unique(np.stack([row.astype(np.uint64), digest]), axis=1, return_index=True)
+            order = np.lexsort((digest, row))
+            row, digest, sign = row[order], digest[order], sign[order]
+            first = (np.diff(row, prepend=-1) != 0) | (np.diff(digest, prepend=np.uint64(0)) != 0)
             row, digest, sign = row[first], digest[first], sign[first]
             if not len(row):
                 break
