@@ -20,6 +20,7 @@ from rentgrid.llm.mixing import mixed_documents
 from rentgrid.llm.secret_scan import without_secrets
 from rentgrid.llm.tables import read, stored
 from rentgrid.llm.toxicity import toxicity_scores
+from rentgrid.operators.joins import join_small
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,8 +33,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """One document, that with the smallest id, of each group with 80% of their five-word
     shingles in common."""
     groups = joined_groups(docs)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("copy")).distinct()
+    return join_small(docs, copies, "doc_id", "copy", "left_anti")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

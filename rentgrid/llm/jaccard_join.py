@@ -102,11 +102,11 @@ def _described(docs: DataFrame, length: int, percent: int, frequent: tuple[np.nd
 
 def _regions(texts: DataFrame, percent: int) -> DataFrame:
     """(pivot_id, id) for each text of every region that holds texts of like size."""
-    near = texts.select("id", "n_shingles", "rare", F.explode("pivots").alias("pivot"))
+    near = texts.select("id", F.explode("pivots").alias("pivot"))
     shared = near.groupBy("pivot").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("pivot")
     # Partners differ in size by one step at most, so they share one of two steps.
     step = F.floor(F.log(F.col("n_shingles").cast("double")) / (1.0001 * math.log(100 / percent)))
-    near = near.join(shared, "pivot").withColumn("step", F.explode(F.array(step, step + 1)))
+    near = near.join(shared, "pivot").join(texts.select("id", "n_shingles", "rare"), "id").withColumn("step", F.explode(F.array(step, step + 1)))
     typical = (near.groupBy("pivot", "step").agg(F.min(F.struct("rare", "id")).alias("typical"), F.count(F.lit(1)).alias("n"))
                .where("n > 1").select("pivot", "step", F.col("typical.id").alias("pivot_id")))
     return near.join(typical, ["pivot", "step"]).select("pivot_id", "id").distinct()
