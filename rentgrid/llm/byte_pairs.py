@@ -128,12 +128,15 @@ def encoded(docs: DataFrame, rank_file: str, text: str = "text", tokens: str = "
     """
     merges = docs.sparkSession.sparkContext.broadcast(Merges(read_ranks(rank_file)))
 
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode = encoder(merges.value)
         for batch in batches:
-            yield pd.Series([found.astype(np.int32) for found in encode(batch)], dtype=object)
+            # One flat array for the batch; an array of Python numbers takes ten times the memory.
+            found = [np.empty(0, "<u4"), *encode(text.as_py() for text in batch)]
+            ends = pa.array(np.cumsum([len(f) for f in found]), pa.int32())
+            yield pa.ListArray.from_arrays(ends, pa.array(np.concatenate(found).view(np.int32)))
 
-    return docs.withColumn(tokens, F.pandas_udf(ids, "array<int>")(F.coalesce(F.col(text), F.lit(""))))
+    return docs.withColumn(tokens, F.arrow_udf(ids, "array<int>")(F.coalesce(F.col(text), F.lit(""))))
 
 
 def decoded(docs: DataFrame, rank_file: str, tokens: str = "tokens", text: str = "text") -> DataFrame:
