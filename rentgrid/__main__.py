@@ -1,11 +1,14 @@
 """Runs one stage of the housing data flow from the command line.
 
+    python -m rentgrid import --rent-lookup FILE --income-lookup FILE --income FILE \
+        --incidents DIR --listings DIR --out DIR [--format json] [--option KEY=VALUE ...]
     python -m rentgrid consolidate --tables DIR --out ZONE [--audit AUDIT]
     python -m rentgrid report --zone ZONE --out REPORTS
     python -m rentgrid train --zone ZONE --model MODEL
     python -m rentgrid score --model MODEL --source-format kafka --source TOPIC \
         --sink-format kafka --sink OUT_TOPIC --quarantine DIR --checkpoint DIR \
-        [--option kafka.bootstrap.servers=HOST:PORT ...]
+        [--source-option kafka.bootstrap.servers=HOST:PORT ...] \
+        [--sink-option kafka.bootstrap.servers=HOST:PORT ...] [--quarantine-option KEY=VALUE ...]
 
 Each stage reads what the previous one wrote, so each can be rerun alone.
 """
@@ -15,15 +18,28 @@ from __future__ import annotations
 import argparse
 
 from rentgrid.session import build_session
+from rentgrid.streaming.io import Topic
 
 
 def _options(pairs):
     return dict(p.split("=", 1) for p in pairs or [])
 
 
-def main(argv=None) -> None:
+def scoring_topics(args: argparse.Namespace) -> list[Topic]:
+    """Source, sink and quarantine, each with its own connector options."""
+    return [Topic(args.source_format, args.source, _options(args.source_option)),
+            Topic(args.sink_format, args.sink, _options(args.sink_option)),
+            Topic(args.quarantine_format, args.quarantine, _options(args.quarantine_option))]
+
+
+def arguments(argv=None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="rentgrid")
     sub = parser.add_subparsers(dest="stage", required=True)
+    i = sub.add_parser("import")
+    for name in ("--rent-lookup", "--income-lookup", "--income", "--incidents", "--listings", "--out"):
+        i.add_argument(name, required=True)
+    i.add_argument("--format", default="json", help="json, parquet or the name of a document store's connector")
+    i.add_argument("--option", action="append", help="key=value for reading lookups and income, repeatable")
     c = sub.add_parser("consolidate")
     c.add_argument("--tables", required=True)
     c.add_argument("--out", required=True)
@@ -43,11 +59,20 @@ def main(argv=None) -> None:
     s.add_argument("--quarantine", required=True)
     s.add_argument("--quarantine-format", default="parquet")
     s.add_argument("--checkpoint", required=True)
-    s.add_argument("--option", action="append", help="connector option key=value, repeatable")
-    args = parser.parse_args(argv)
+    for side in ("source", "sink", "quarantine"):
+        s.add_argument(f"--{side}-option", action="append", help=f"connector option key=value of the {side}, repeatable")
+    return parser.parse_args(argv)
 
+
+def main(argv=None) -> None:
+    args = arguments(argv)
     spark = build_session(f"rentgrid-{args.stage}")
-    if args.stage == "consolidate":
+    if args.stage == "import":
+        from rentgrid.sources.ingest import import_tables
+        import_tables(spark, args.out, {"rent_lookup": args.rent_lookup, "income_lookup": args.income_lookup,
+                                        "income_opendata": args.income}, args.incidents, args.listings,
+                      args.format, _options(args.option))
+    elif args.stage == "consolidate":
         from rentgrid.plans.consolidation import run_consolidation
         run_consolidation(spark, args.tables, args.out, args.audit).show(truncate=False)
     elif args.stage == "report":
@@ -57,12 +82,9 @@ def main(argv=None) -> None:
         from rentgrid.plans.training import run_training
         run_training(spark, args.zone, args.model).show(truncate=False)
     else:
-        from rentgrid.streaming.io import Topic
         from rentgrid.streaming.offers import run_scoring
-        opts = _options(args.option)
-        query = run_scoring(spark, Topic(args.source_format, args.source, opts), args.model,
-                            Topic(args.sink_format, args.sink, opts),
-                            Topic(args.quarantine_format, args.quarantine), args.checkpoint)
+        source, sink, quarantine = scoring_topics(args)
+        query = run_scoring(spark, source, args.model, sink, quarantine, args.checkpoint)
         query.awaitTermination()
 
 

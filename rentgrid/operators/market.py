@@ -143,9 +143,14 @@ def source_coverage(rent_lookup: DataFrame, income_lookup: DataFrame, income_nam
     def per_id(df: DataFrame, name: str) -> DataFrame:
         return df.groupBy("neighborhood_id").agg(F.count(F.lit(1)).alias(name))
 
+    def per_named_id(df: DataFrame, name: str) -> DataFrame:
+        # Counted before the join, so a frequent name is one row in it.
+        rows = df.groupBy("name").agg(F.count(F.lit(1)).alias("rows"))
+        return resolve(rows, "name", income_names).groupBy("neighborhood_id").agg(F.sum("rows").alias(name))
+
     parts = [per_id(resolved_listings, "listings"),
-             per_id(resolve(income_series.select("name"), "name", income_names), "income_entries"),
-             per_id(resolve(theft.select("name"), "name", income_names), "incident_rows"),
+             per_named_id(income_series, "income_entries"),
+             per_named_id(theft, "incident_rows"),
              per_id(formatted, "formatted")]
     out = ids
     for p in parts:

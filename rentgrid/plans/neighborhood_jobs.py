@@ -51,9 +51,9 @@ def unresolved_neighborhood_names(spark: SparkSession, base: str) -> DataFrame:
     i = Inputs(spark, base)
 
     def lost(source: str, df: DataFrame, col: str, names: DataFrame) -> DataFrame:
-        return (lookups.unresolved(df.select(F.col(col).alias("name")), "name", names)
-                .groupBy("name").agg(F.count(F.lit(1)).alias("rows"))
-                .select(F.lit(source).alias("source"), "name", "rows"))
+        # Counted before the join, so a frequent name is one row in it.
+        rows = df.groupBy(F.col(col).alias("name")).agg(F.count(F.lit(1)).alias("rows"))
+        return lookups.unresolved(rows, "name", names).select(F.lit(source).alias("source"), "name", "rows")
 
     docs = i.tables.income_opendata
     return (lost("listings", i.latest_listings, "neighborhood", i.rent_names)

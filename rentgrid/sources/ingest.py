@@ -8,13 +8,15 @@ runs before anything is written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rentgrid import schemas
+from rentgrid.functions.columns import int32_from_text
 from rentgrid.operators.incidents import unify_count_spellings
 from rentgrid.sources.sinks import write_parquet_replacing
+from rentgrid.sources.tables import scan_collection, table_path
 
 
 class DocumentIdError(ValueError):
@@ -95,23 +97,64 @@ SPACED_FIELD_NAMES = {
 }
 
 
+def _whole_number(column: Column, name: str) -> Column:
+    """The 32-bit number that a JSON number or quoted number states; an empty text is
+    NULL, and any other text fails the job rather than lower a total unnoticed."""
+    text = F.trim(column)
+    number = int32_from_text(text)
+    return F.when(number.isNotNull() | column.isNull() | (text == ""), number).otherwise(
+        F.raise_error(F.concat(F.lit(f"{name} is not a whole number: "), column)).cast("int"))
+
+
 def read_incident_json(spark: SparkSession, path: str,
                        spaced_names: dict[str, str] | None = None) -> DataFrame:
     """Reads yearly incident files, each one JSON array of records in either
     layout, into the incident table layout. Multi-line JSON cannot be split,
-    so the read parallelizes by file. ``source_file`` is the file name."""
+    so the read parallelizes by file. ``source_file`` is the file name. Numbers may be quoted."""
     spaced_names = spaced_names or SPACED_FIELD_NAMES
     target_types = {f.name: f.dataType for f in schemas.INCIDENTS.fields}
-    raw_fields = [f for f in schemas.INCIDENTS.fields if f.name != "source_file" and f.name not in spaced_names.values()]
-    raw_fields += [T.StructField(raw, target_types[name], True) for raw, name in spaced_names.items()]
+    raw_names = [f.name for f in schemas.INCIDENTS.fields if f.name != "source_file" and f.name not in spaced_names.values()]
+    raw_fields = [T.StructField(name, T.StringType()) for name in [*raw_names, *spaced_names]]
+
+    def value(raw: str, name: str) -> Column:
+        column = F.col(f"`{raw}`")
+        return _whole_number(column, raw) if target_types[name] == T.IntegerType() else column
+
     df = spark.read.schema(T.StructType(raw_fields)).option("multiLine", "true").json(path)
     cols = []
     for f in schemas.INCIDENTS.fields:
         if f.name == "source_file":
             cols.append(F.col("_metadata.file_name").alias("source_file"))
         elif f.name in spaced_names.values():
-            sources = [F.col(f"`{raw}`") for raw, name in spaced_names.items() if name == f.name]
-            cols.append(F.coalesce(*sources).alias(f.name) if len(sources) > 1 else sources[0].alias(f.name))
+            cols.append(F.coalesce(*[value(raw, name) for raw, name in spaced_names.items() if name == f.name]).alias(f.name))
         else:
-            cols.append(F.col(f.name))
+            cols.append(value(f.name, f.name).alias(f.name))
     return df.select(*cols)
+
+
+def read_listing_folders(spark: SparkSession, path: str) -> DataFrame:
+    """All listing files under ``path``. Rows without a snapshot name get that of their
+    dated folder or file, such as ``2020_03_01_portal``; one without any date fails the job,
+    because the latest row of a listing could not be told."""
+    df = spark.read.schema(schemas.LISTINGS).option("recursiveFileLookup", "true").parquet(path)
+    file = F.col("_metadata.file_path")
+    dated = F.regexp_extract(file, r"^.*/([0-9]{4}_[0-9]{2}_[0-9]{2}[^/.]*)", 1)
+    name = F.when(F.col("snapshot").isNotNull(), F.col("snapshot")).when(dated != "", dated).otherwise(
+        F.raise_error(F.concat(F.lit("no snapshot date in the path of "), file)).cast("string"))
+    return df.withColumn("snapshot", name)
+
+
+def import_tables(spark: SparkSession, out: str, collections: dict[str, str], incidents: str, listings: str,
+                  fmt: str = "json", options: dict | None = None) -> None:
+    """Writes raw files as the tables that the consolidation reads from the folder ``out``.
+
+    ``collections`` says where rent_lookup, income_lookup and income_opendata are: files
+    of the format ``fmt``, or collections of a document store whose connector has that
+    name. An import needs a folder without these tables, so it never damages an earlier one.
+    """
+    frames = {name: scan_collection(spark, collections[name], schema, fmt, options) for name, schema in JSON_COLLECTIONS.items()}
+    for name in ("rent_lookup", "income_lookup"):
+        check_document_ids(frames[name], name)
+    frames |= {"incidents": read_incident_json(spark, incidents), "listings": read_listing_folders(spark, listings)}
+    for name, df in frames.items():
+        df.write.mode("error").parquet(table_path(out, name))

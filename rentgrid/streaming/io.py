@@ -21,6 +21,11 @@ from rentgrid import schemas
 RECORD_COLUMNS = [f.name for f in schemas.RENT_MESSAGES.fields]
 
 
+# A new broker stream starts at the oldest message and takes its backlog in parts of
+# at most so many messages; options of the source override both.
+BROKER_READ_OPTIONS = {"startingOffsets": "earliest", "maxOffsetsPerTrigger": "1000000"}
+
+
 @dataclass
 class Topic:
     """Where a stream comes from or goes to.
@@ -76,7 +81,7 @@ def read_message_stream(spark: SparkSession, source: Topic,
     """The topic as a stream of records in the declared record layout."""
     if source.fmt == "kafka":
         df = (spark.readStream.format("kafka").option("subscribe", source.location)
-              .options(**source.options).load())
+              .options(**(BROKER_READ_OPTIONS | source.options)).load())
         return df.select(*[F.col(c).cast(schemas.RENT_MESSAGES[c].dataType) for c in RECORD_COLUMNS])
     return read_file_stream(spark, source.location, schemas.RENT_MESSAGES, source.fmt,
                             max_files_per_trigger, source.options)
