@@ -141,7 +141,7 @@ def new_and_withdrawn(flat: DataFrame) -> DataFrame:
     ordered in one small window.
     """
     code_days = flat.select("propertyCode", "snapshot_date").distinct()
-    dates = code_days.select("snapshot_date").distinct()
+    dates = flat.select("snapshot_date").distinct()
     next_date = (dates.withColumn("next_date", F.lead("snapshot_date").over(
         Window.orderBy("snapshot_date"))))
     spans = code_days.groupBy("propertyCode").agg(
@@ -181,29 +181,30 @@ def district_rent_trend(flat: DataFrame) -> DataFrame:
 def district_rent_index(flat: DataFrame, base: float = 100.0) -> DataFrame:
     """A chained matched-listing rent index per district.
 
-    A listing counts between two adjacent dates of the table's snapshot
-    sequence when it has a positive price on both (its smallest price that
-    day); it is credited to its district on the later date (the smallest
-    district value that day). Per district and date the step is the mean log
-    price ratio of those listings; the index is ``base`` times the exponential
-    of the running sum of steps, so changes in which listings are on offer do
-    not move it. Rows are (district, snapshot_date) with matched listings.
+    A listing counts on a date when it has a positive price then and on the
+    previous date on which its district has any (its smallest price each day); it
+    is credited to its district on the later date (the smallest district value
+    that day). Per district and date the step is the mean log price ratio of those
+    listings; the index is ``base`` times the exponential of the running sum of
+    steps, so changes in which listings are on offer do not move it. Rows are
+    (district, snapshot_date) with matched listings. ``previous_date`` is the date that
+    the row is compared with; where the row before it has an older one, no listing
+    matched in between, and changes across that gap are not in the index.
     """
-    days = flat.groupBy("propertyCode", "snapshot_date").agg(
+    priced = flat.where((F.col("price") > 0) & F.col("snapshot_date").isNotNull())
+    previous = priced.select("district", "snapshot_date").distinct().select(
+        F.struct("district", "snapshot_date").alias("__day"),
+        F.lag("snapshot_date").over(Window.partitionBy("district").orderBy("snapshot_date")).alias("previous_date"))
+    days = priced.groupBy("propertyCode", "snapshot_date").agg(
         F.min("price").alias("price"), F.min("district").alias("district"))
-    dates = days.select("snapshot_date").distinct()
-    previous = dates.select(F.col("snapshot_date").alias("__d"),
-                            F.lag("snapshot_date").over(Window.orderBy("snapshot_date")).alias("__prev"))
     w = Window.partitionBy("propertyCode").orderBy("snapshot_date")
-    steps = (days.where(F.col("price") > 0)
-             .select("propertyCode", "snapshot_date", "district", "price",
-                     F.lag("snapshot_date").over(w).alias("__pd"), F.lag("price").over(w).alias("__pp")))
-    matched = (join_small(steps, previous, "snapshot_date", "__d", "inner", null_safe=False)
-               .where(F.col("__pd") == F.col("__prev")))
-    per_day = matched.groupBy("district", "snapshot_date").agg(
+    steps = days.select(F.struct("district", "snapshot_date").alias("__at"), "district", "snapshot_date", "price",
+                        F.lag("snapshot_date").over(w).alias("__pd"), F.lag("price").over(w).alias("__pp"))
+    matched = join_small(steps, previous, "__at", "__day", "inner").where(F.col("__pd") == F.col("previous_date"))
+    per_day = matched.groupBy("district", "snapshot_date", "previous_date").agg(
         F.count(F.lit(1)).alias("matched_listings"),
         F.avg(F.log(F.col("price") / F.col("__pp"))).alias("__step"))
     running = Window.partitionBy("district").orderBy("snapshot_date").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    return per_day.select("district", "snapshot_date", "matched_listings",
+    return per_day.select("district", "snapshot_date", "previous_date", "matched_listings",
                           (F.lit(base) * F.exp(F.sum("__step").over(running))).alias("rent_index"))

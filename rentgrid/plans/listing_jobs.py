@@ -142,14 +142,16 @@ def district_rent_index(spark: SparkSession, base: str) -> DataFrame:
 
 DISTRICT_RENT_INDEX_SQL = f"""
 WITH {FLAT_LISTINGS_SQL},
-days AS (SELECT propertyCode, snapshot_date, min(price) AS price, min(district) AS district FROM flat GROUP BY 1, 2),
-prev AS (SELECT snapshot_date AS d, lag(snapshot_date) OVER (ORDER BY snapshot_date) AS p
-         FROM (SELECT DISTINCT snapshot_date FROM days)),
+priced AS (SELECT * FROM flat WHERE price > 0 AND snapshot_date IS NOT NULL),
+prev AS (SELECT district, snapshot_date, lag(snapshot_date) OVER (PARTITION BY district ORDER BY snapshot_date) AS previous_date
+         FROM (SELECT DISTINCT district, snapshot_date FROM priced)),
+days AS (SELECT propertyCode, snapshot_date, min(price) AS price, min(district) AS district FROM priced GROUP BY 1, 2),
 steps AS (SELECT *, lag(snapshot_date) OVER w AS pd, lag(price) OVER w AS pp
-          FROM days WHERE price > 0 WINDOW w AS (PARTITION BY propertyCode ORDER BY snapshot_date)),
-per_day AS (SELECT s.district, s.snapshot_date, count(*) AS matched_listings, avg(ln(s.price / s.pp)) AS step
-            FROM steps s JOIN prev ON s.snapshot_date = prev.d WHERE s.pd = prev.p GROUP BY 1, 2)
-SELECT district, snapshot_date, matched_listings,
+          FROM days WINDOW w AS (PARTITION BY propertyCode ORDER BY snapshot_date)),
+per_day AS (SELECT s.district, s.snapshot_date, previous_date, count(*) AS matched_listings, avg(ln(s.price / s.pp)) AS step
+            FROM steps s JOIN prev p ON s.snapshot_date = p.snapshot_date AND s.district IS NOT DISTINCT FROM p.district
+            WHERE s.pd = previous_date GROUP BY 1, 2, 3)
+SELECT district, snapshot_date, previous_date, matched_listings,
        100.0 * exp(sum(step) OVER (PARTITION BY district ORDER BY snapshot_date
                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) AS rent_index
 FROM per_day"""
