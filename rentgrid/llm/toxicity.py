@@ -1,7 +1,7 @@
 """Toxicity of whole texts by compression distance.
 
-Two zstandard dictionaries are trained, one on ordinary text and one on the
-passages that set toxic texts apart. Every text is cut into windows of a few
+Two zstandard dictionaries are made, one of ordinary text and one that also holds
+the words that set toxic texts apart, of whatever language. Every text is cut into windows of a few
 words, and each window is compressed with both. A window with toxic wording
 becomes shorter with the second dictionary; the largest savings of a text, by
 thresholds calibrated on other labelled texts, give its score.
@@ -10,6 +10,7 @@ thresholds calibrated on other labelled texts, give its score.
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 
@@ -21,24 +22,36 @@ from pyspark.sql import functions as F
 
 from rentgrid.llm.labelled import fit_logistic, labelled_sample, logistic
 from rentgrid.llm.tables import fold, read, text_bytes
+from rentgrid.llm.words import word_hashes
 
 WINDOW = 8
 ORDINARY_BYTES = 8192
-TOXIC_BYTES = 256
 # Labelled texts of each class that the model learns from, at most.
 PER_CLASS = 3000
-# A word sets toxic texts apart if this share of them has it, and e^3 times as many
-# as of the ordinary texts.
-TOXIC_SHARE = 0.04
-TOXIC_ODDS = 3.0
+# A word that sets toxic texts apart is in e^2 times as many of them as of the ordinary texts.
+TOXIC_ODDS = 2.0
+# Parts of the sample that are scored in turn with the toxic words of the others.
+PARTS = 4
 # Begins every window and ends both dictionaries: without it, zstandard would store
 # short windows as they are, and their savings would not show.
 LEAD = bytes(range(128, 160))
 
 
+def found_words(text: bytes) -> list[str]:
+    """Runs of letters and digits of any script, in lower case."""
+    return re.findall(r"\w+", text.decode(errors="replace").lower())
+
+
+def coded(found: list[str]) -> bytes:
+    """Eight bytes for each word. In compression only whole words match then; by their letters,
+    ordinary words with a toxic one's syllables would save as much as that one."""
+    data = np.frombuffer(" ".join(found).encode(), np.uint8)
+    return word_hashes(data, np.array([0, len(data)]))[0].tobytes()
+
+
 def windows(text: bytes) -> list[bytes]:
-    found = text.lower().split()
-    return [b" ".join(found[k:k + WINDOW]) for k in range(0, len(found), WINDOW)]
+    codes = coded(found_words(text))
+    return [codes[k:k + 8 * WINDOW] for k in range(0, len(codes), 8 * WINDOW)]
 
 
 def _trained(samples: list[bytes], size: int) -> bytes:
@@ -46,24 +59,43 @@ def _trained(samples: list[bytes], size: int) -> bytes:
     try:
         return zstandard.train_dictionary(size + 150, samples).as_bytes()[-size:]
     except zstandard.ZstdError:
-        return b" ".join(samples)[-size:]
+        return b"".join(samples)[-size:]
+
 
+def times_log(n: np.ndarray, ratio: np.ndarray) -> np.ndarray:
+    """n log(ratio), 0 where n is."""
+    return n * np.log(np.where(n > 0, ratio, 1))
 
-def toxic_words(toxic: list[bytes], ordinary: list[bytes]) -> list[bytes]:
-    """Every occurrence, with its punctuation, of the words that set the toxic texts apart."""
-    counts = [Counter(w for text in set(texts) for w in set(re.findall(rb"\w+", text.lower()))) for texts in (toxic, ordinary)]
-    sizes = [len(set(toxic)) + 1, len(set(ordinary)) + 1]
-    apart = {w for w, n in counts[0].items() if n >= max(2, TOXIC_SHARE * sizes[0])
-             and np.log((n + 0.5) / sizes[0]) - np.log((counts[1][w] + 0.5) / sizes[1]) > TOXIC_ODDS}
-    return [b" " + w + b" " for text in toxic for w in text.lower().split() if not apart.isdisjoint(re.findall(rb"\w+", w))]
 
+def toxic_words(toxic: list[bytes], ordinary: list[bytes]) -> list[str]:
+    """The words that set the toxic texts apart, the surest last.
 
-def dictionaries(toxic: list[bytes], ordinary: list[bytes]) -> tuple[bytes, bytes]:
-    """(ordinary, toxic) dictionary. Both hold the ordinary text at the same distances,
-    so that ordinary windows have the same length with either."""
-    common = _trained([w for text in ordinary for w in windows(text)], ORDINARY_BYTES)
-    apart = _trained(toxic_words(toxic, ordinary), TOXIC_BYTES)
-    neutral = np.random.default_rng(1).integers(160, 256, len(apart)).astype(np.uint8).tobytes()
+    A likelihood-ratio test decides, whose bound rises with the number of words, so that
+    about one of them passes by chance. A word needs no minimum share of all toxic texts,
+    which those of a less common language would miss.
+    """
+    texts = [set(toxic), set(ordinary)]
+    counts = [Counter(w for text in part for w in set(found_words(text))) for part in texts]
+    found = sorted(counts[0])
+    have = np.array([[part[w] for w in found] for part in counts], float).reshape(2, -1)
+    sizes = np.array([[len(part)] for part in texts], float)
+    share = have.sum(axis=0) / max(1, sizes.sum())
+    surprise = 2 * (times_log(have, have / np.maximum(1, sizes) / share) + times_log(sizes - have, (1 - have / np.maximum(1, sizes)) / np.maximum(1 - share, 1e-12))).sum(axis=0)
+    odds = np.diff(np.log((have + 0.5) / (sizes + 1))[::-1], axis=0)[0]
+    apart = (surprise > 2 * np.log(max(1, len(counts[0] | counts[1])))) & (odds > TOXIC_ODDS)
+    return [found[k] for k in np.argsort(surprise, kind="stable") if apart[k]]
+
+
+def ordinary_dictionary(ordinary: list[bytes]) -> bytes:
+    return _trained([w for text in ordinary for w in windows(text)], ORDINARY_BYTES)
+
+
+def dictionaries(toxic: list[bytes], ordinary: list[bytes], common: bytes | None = None) -> tuple[bytes, bytes]:
+    """(ordinary, toxic) dictionary. Both hold the ordinary text, or ``common``, at the same
+    distances, so that ordinary windows have the same length with either."""
+    common = ordinary_dictionary(ordinary) if common is None else common
+    apart = coded(toxic_words(toxic, ordinary))
+    neutral = np.random.default_rng(1).integers(0, 256, len(apart)).astype(np.uint8).tobytes()
     return common + neutral + LEAD, common + apart + LEAD
 
 
@@ -84,7 +116,7 @@ def savings(pair: tuple[bytes, bytes]) -> Callable[[bytes], np.ndarray]:
         saved = np.zeros(4)
         clear = count = 0
         for window in windows(text):
-            window = LEAD + b" " + window + b" "
+            window = LEAD + window
             gain = len(ordinary(window)) - len(toxic(window))
             count += 1
             clear += gain >= 3
@@ -97,14 +129,26 @@ def savings(pair: tuple[bytes, bytes]) -> Callable[[bytes], np.ndarray]:
 
 
 def toxicity_model(sample: list[tuple[bytes, int]]) -> tuple[tuple[bytes, bytes], np.ndarray]:
-    """(dictionaries, weights): half of the sample fills the dictionaries, the other
-    half calibrates. Without toxic or without ordinary samples every score is near
-    the share of toxic ones."""
-    half = sample[::2]
-    pair = dictionaries([t for t, y in half if y], [t for t, y in half if not y])
-    rest = sample[1::2] or [(b"", 0)]
-    features = savings(pair)
-    return pair, fit_logistic(np.array([features(t) for t, _ in rest]), np.array([y for _, y in rest]))
+    """(dictionaries, weights). All of the sample fills the dictionaries; the weights are
+    fitted to savings of each part of it with the toxic words of the other parts. Without
+    toxic or without ordinary samples every score is near the share of toxic ones."""
+    common = ordinary_dictionary([t for t, y in sample if not y])
+
+    def filled(chosen: list[tuple[bytes, int]]) -> tuple[bytes, bytes]:
+        return dictionaries([t for t, y in chosen if y], [t for t, y in chosen if not y], common)
+
+    found, labels = [], []
+    # Copies of a text stay in one part.
+    part = [zlib.crc32(t) % PARTS for t, _ in sample]
+    for k in range(PARTS):
+        features = savings(filled([x for x, p in zip(sample, part, strict=True) if p != k]))
+        for (text, label), p in zip(sample, part, strict=True):
+            if p == k:
+                found.append(features(text))
+                labels.append(label)
+    if not found:
+        found, labels = [savings((LEAD, LEAD))(b"")], [0]
+    return filled(sample), fit_logistic(np.array(found), np.array(labels))
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out: int = 0, per_class: int = PER_CLASS,

@@ -49,3 +49,23 @@ def test_ordinary_windows_are_as_long_with_either_dictionary():
     pair = toxicity.dictionaries(list(rows.text[rows.toxic == 1]), list(rows.text[rows.toxic == 0]))
     features = toxicity.savings(pair)
     assert features(b"then there on a blockhead at the end")[0] > features(b"then there on a threeing at the end")[0]
+
+
+def test_toxic_words_of_a_less_common_language():
+    """Invented texts: one toxic text in ten is in a language of its own, whose six insults
+    share their syllables with its ordinary words."""
+    rng = random.Random(4)
+    insults = ["blödüng", "schäfüng", "grüböd", "döflüng", "pfüböd", "zwäfäl"]
+
+    def text(rare, toxic):
+        parts = ["blöd", "üng", "schäf", "grüb", "öd", "döfl", "pfüb", "zwäf", "äl"] if rare else ["th", "en", "er", "on", "at", "ing"]
+        words = ["".join(rng.choices(parts, k=rng.randrange(3, 5))) for _ in range(40)]
+        for at in rng.sample(range(40), 3 * toxic):
+            words[at] = rng.choice(insults if rare else ["nitwit", "blockhead"]).capitalize() + rng.choice(["", ",", "."])
+        return " ".join(words).encode()
+
+    sample = [(text(k % 10 == 0, k % 3 == 0), int(k % 3 == 0)) for k in range(1800)]
+    pair, weights = toxicity.toxicity_model(sample)
+    features = toxicity.savings(pair)
+    assert all(features(text(True, True)) @ weights[:-1] + weights[-1] > 0 for _ in range(50))
+    assert all(features(text(True, False)) @ weights[:-1] + weights[-1] < 0 for _ in range(50))
