@@ -31,9 +31,8 @@ COUNTED = 200_000
 NOISE = 64
 BATCH = 1024
 RATE = 0.1
+# The training texts are dealt over so many rounds, each text to one.
 ROUNDS = 3
-# One in so many training texts trains the weights; the counts cover all.
-TRAINED = 4
 
 
 def word_counts(column_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,8 +149,8 @@ class LogBilinear:
 
 
 def trained_model(texts: DataFrame, vocabulary: Vocabulary) -> LogBilinear:
-    """Each round trains on every partition of ``texts`` from the same weights, then takes
-    their mean, weighted by tokens."""
+    """Each round trains on its share of every partition of ``texts`` (text, turn) from the same
+    weights, then takes their mean, weighted by tokens."""
     model = LogBilinear(vocabulary.share)
     sizes = [w.size for w in model.weights]
     for turn in range(ROUNDS):
@@ -170,7 +169,7 @@ def trained_model(texts: DataFrame, vocabulary: Vocabulary) -> LogBilinear:
                 flat = np.concatenate([w.ravel() for w in own.weights]).astype(float)
                 yield pa.record_batch([np.arange(len(flat)), flat * seen, np.full(len(flat), float(seen))], ["at", "value", "seen"])
 
-        mean = (texts.mapInArrow(learn, "at long, value double, seen double").groupBy("at")
+        mean = (texts.where(F.col("turn") == turn).select("text").mapInArrow(learn, "at long, value double, seen double").groupBy("at")
                 .agg((F.sum("value") / F.sum("seen")).alias("value")).orderBy("at").toPandas()["value"].to_numpy())
         if len(mean):
             parts = np.split(mean.astype(np.float32), np.cumsum(sizes)[:-1])
@@ -193,7 +192,7 @@ def scored(docs: DataFrame, folds: int = 5, held_out: int = 1) -> DataFrame:
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     top = most_frequent(counts, "n", COUNTED).orderBy("word").toPandas()
     vocabulary = Vocabulary(top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64), training.count(), total, distinct)
-    model = trained_model(training.where(F.pmod(F.xxhash64("text"), F.lit(TRAINED)) == 0).select("text"), vocabulary)
+    model = trained_model(training.select("text", F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)).alias("turn")), vocabulary)
     sent = docs.sparkSession.sparkContext.broadcast((vocabulary, model))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -52,3 +52,11 @@ def test_probabilities_of_all_classes_sum_to_one():
 
 def test_empty_table(spark):
     assert language_model.scored(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_every_text_trains_the_weights(spark):
+    """Many copies of one text: whichever it is, the model knows its word order afterwards."""
+    for word in ("south",):
+        rows = [(k, f"{word} right " * 40) for k in range(300)]
+        got = language_model.scored(spark.createDataFrame(rows, SCHEMA)).first()
+        assert got.score > 0.9 * got.base_score
