@@ -1,35 +1,42 @@
 """Probability of whole texts by a log-bilinear neural language model.
 
 The model predicts each token from the three before it: their vectors, weighted by
-position, are summed to one vector, whose products with the output vectors of all classes,
-normalised, are log-probabilities. The classes are the most frequent words, the end of a
-text and all other words together; among the latter a word has its smoothed share of the
-training tokens. The weights are trained with numpy by noise-contrastive
-estimation, in parallel on all partitions, and averaged after each round.
-
-Word counts cover all training texts. The most frequent words' counts are sent to all
-tasks; those of the others, which grow with the corpus, are joined on Spark.
+position, are summed to one vector. Its products with the vectors of all classes of words,
+normalised, give the probability of the token's class, and those with the vectors of the
+words in that class the probability of the word. The classes have about equal shares of
+the tokens, so a token costs about the square root of the vocabulary. The weights are
+trained with numpy by noise-contrastive estimation, in parallel on all partitions, and
+averaged after each round.
+
+Word counts cover all training texts. The most frequent words, whose counts are sent to all
+tasks, have vectors of their own. The others, which grow with the corpus, share one, and
+have their smoothed shares of its probability; their counts are joined on Spark.
 """
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentgrid.llm import words
 from rentgrid.llm.tables import fold, most_frequent, read, stored, text_bytes
 
-CLASSES = 256
 DIMENSIONS = 16
 CONTEXT = 3
-# Words whose counts every task knows, at most.
+# Words with vectors, whose counts every task knows, at most.
 COUNTED = 200_000
 NOISE = 64
+# Words of a token's own class that it is told apart from.
+WORD_NOISE = 4
 BATCH = 1024
+# Weights that partitions hand on together.
+BLOCK = 1 << 17
 RATE = 0.1
 # The training texts are dealt over so many rounds, each text to one.
 ROUNDS = 3
@@ -57,107 +64,148 @@ def word_counts(column_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 
 class Vocabulary:
-    """Exact counts of frequent words, and the class of each word."""
+    """Exact counts of frequent words, and the number of each word in the model."""
 
     def __init__(self, word: np.ndarray, n: np.ndarray, texts: int, total: int, distinct: int) -> None:
         order = np.argsort(word)
         self.word, self.n = word[order], n[order]
-        frequent = np.argsort(-n, kind="stable")[:CLASSES]
-        self.classes = np.full(len(word), len(frequent) + 1)
-        self.classes[np.searchsorted(self.word, word[frequent])] = np.arange(len(frequent)) + 1
-        self.end, self.other, self.texts = 0, len(frequent) + 1, texts
+        self.number = np.empty(len(word), np.int64)
+        self.number[np.argsort(-self.n, kind="stable")] = np.arange(len(word)) + 1
+        self.end, self.other, self.texts = 0, len(word) + 1, texts
         self.tokens, self.distinct = total + texts, distinct + (texts > 0)
-        own = np.concatenate([[texts], n[frequent]])
+        own = np.concatenate([[texts], np.sort(n)[::-1]])
         # Other words' smoothed counts together, with one unseen word's.
-        self.rest = self.tokens - own.sum() + 0.5 * (distinct - len(frequent) + 1)
+        self.rest = self.tokens - own.sum() + 0.5 * (distinct - len(word) + 1)
         self.share = np.append(own + 0.5, self.rest) / (own.sum() + 0.5 * len(own) + self.rest)
 
     def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(class, count) of each word, count -1 where it isn't known here."""
+        """(number, count) of each word, count -1 where it isn't known here."""
         if not len(self.word):
             return np.full(len(hashes), self.other), np.full(len(hashes), -1)
         at = np.minimum(np.searchsorted(self.word, hashes), len(self.word) - 1)
         known = self.word[at] == hashes
-        return np.where(known, self.classes[at], self.other), np.where(known, self.n[at], -1)
+        return np.where(known, self.number[at], self.other), np.where(known, self.n[at], -1)
 
 
-def positions(classes: np.ndarray, bounds: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(classes before, class, text) of every token; a text ends with ``end``, and begins after it."""
+def positions(numbers: np.ndarray, bounds: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(numbers before, number, text) of every token; a text ends with ``end``, and begins after it."""
     sizes = np.diff(bounds) + 1
-    tokens = np.insert(classes[bounds[0]:bounds[-1]], bounds[1:] - bounds[0], end)
+    tokens = np.insert(numbers[bounds[0]:bounds[-1]], bounds[1:] - bounds[0], end)
     text = np.repeat(np.arange(len(sizes)), sizes)
     place = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     before = np.stack([np.where(place >= k, np.roll(tokens, k), end) for k in range(1, CONTEXT + 1)], axis=1)
     return before, tokens, text
 
 
+def class_starts(share: np.ndarray) -> np.ndarray:
+    """First word of each class: runs of words with about equal shares together, as many as
+    the square root of their number; a word with a larger share is a class of its own."""
+    width = 1 / np.ceil(np.sqrt(len(share)))
+    run = ((np.cumsum(share) - share) / width).astype(int)
+    large = share >= width
+    return np.flatnonzero((np.diff(run, prepend=-1) != 0) | large | np.append(False, large[:-1]))
+
+
+def log_share(guess: np.ndarray, outputs: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Logarithm of the normalised probability of one output, ``own``, for each guess."""
+    out = np.empty(len(guess))
+    step = max(1, (1 << 20) // len(outputs))
+    for k in range(0, len(guess), step):
+        scores = guess[k:k + step] @ outputs.T
+        scores -= scores.max(axis=1, keepdims=True)
+        chosen = scores[np.arange(len(scores)), own[k:k + step]]
+        out[k:k + step] = chosen - np.log(np.exp(scores, out=scores).sum(axis=1))
+    return out
+
+
 class LogBilinear:
-    """Input vectors, output vectors, biases and position weights of the model."""
+    """Input vectors, output vectors of words and of classes, each with its bias last, and
+    position weights of the model."""
 
     def __init__(self, share: np.ndarray) -> None:
-        self.share = share
+        self.starts = class_starts(share)
+        self.sizes = np.diff(self.starts, append=len(share))
+        self.owner = np.repeat(np.arange(len(self.starts)), self.sizes)
+        self.share = np.add.reduceat(share, self.starts)
         start = np.random.default_rng(5)
-        self.weights = [start.normal(0, 0.1, (len(share), DIMENSIONS)).astype(np.float32), np.zeros((len(share), DIMENSIONS), np.float32),
-                        np.log(share).astype(np.float32)[:, None], np.full((CONTEXT, DIMENSIONS), 1 / CONTEXT, np.float32)]
+        self.weights = [start.normal(0, 0.1, (len(share), DIMENSIONS)).astype(np.float32),
+                        *(np.column_stack([np.zeros((len(x), DIMENSIONS)), np.log(x)]).astype(np.float32) for x in (share / self.share[self.owner], self.share)),
+                        np.full((CONTEXT, DIMENSIONS), 1 / CONTEXT, np.float32)]
 
     def log_probabilities(self, before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """Natural logarithms of the tokens' normalised probabilities."""
-        inputs, outputs, bias, places = self.weights
-        # One product gives all classes' scores less a bound on them, so that none overflows.
-        placed = inputs[None] * places[:, None]
-        classes = np.hstack([outputs, bias, np.ones_like(bias)]).T
-        longest = np.sqrt((outputs ** 2).sum(axis=1).max())
+        inputs, words_out, classes_out, places = self.weights
         out = np.empty(len(tokens))
-        for k in range(0, len(tokens), 4096):
-            context, token = before[k:k + 4096], tokens[k:k + 4096]
-            guess = sum(placed[j][context[:, j]] for j in range(CONTEXT))
-            bound = np.sqrt((guess ** 2).sum(axis=1, keepdims=True)) * longest + bias.max()
-            scores = np.hstack([guess, np.ones_like(bound), -bound]) @ classes
-            own = scores[np.arange(len(scores)), token]
-            out[k:k + 4096] = own - np.log(np.exp(scores, out=scores).sum(axis=1))
+        for k in range(0, len(tokens), 1 << 18):
+            order = np.argsort(tokens[k:k + (1 << 18)], kind="stable") + k
+            token = tokens[order]
+            guess = np.ones((len(token), DIMENSIONS + 1), np.float32)
+            guess[:, :-1] = sum(inputs[before[order, j]] * places[j] for j in range(CONTEXT))
+            found = log_share(guess, classes_out, self.owner[token])
+            bounds = np.searchsorted(token, np.append(self.starts, len(self.owner)))
+            for c in np.flatnonzero((np.diff(bounds) > 0) & (self.sizes > 1)):
+                rows, first = slice(bounds[c], bounds[c + 1]), self.starts[c]
+                found[rows] += log_share(guess[rows], words_out[first:first + self.sizes[c]], token[rows] - first)
+            out[order] = found
         return out
 
     def train(self, before: np.ndarray, tokens: np.ndarray, state: list[np.ndarray], chance: np.random.Generator) -> None:
-        """One pass over the tokens: each is told apart from words drawn by their shares."""
-        def summed(index: np.ndarray, values: np.ndarray) -> np.ndarray:
-            order = np.argsort(index, kind="stable")
-            found, starts = np.unique(index[order], return_index=True)
-            out = np.zeros((len(self.share), values.shape[1]), np.float32)
-            out[found] = np.add.reduceat(values[order], starts)
-            return out
-
-        def excess(scores: np.ndarray, drawn: np.ndarray) -> np.ndarray:
-            return 1 / (1 + np.exp(-np.clip(scores - np.log(NOISE * self.share[drawn]), -30, 30)))
-
-        inputs, outputs, bias, places = self.weights
+        """One pass over the tokens: the class of each is told apart from classes drawn by their
+        shares, and the word from words drawn from its class."""
+        def step(k: int, index: np.ndarray, slopes: np.ndarray) -> None:
+            order = np.argsort(index)
+            ranked = index[order]
+            starts = np.flatnonzero(np.diff(ranked, prepend=-1))
+            found, slope = ranked[starts], np.add.reduceat(slopes[order], starts)
+            seen = state[k][found] + (slope ** 2).mean(axis=1, keepdims=True)
+            state[k][found] = seen
+            self.weights[k][found] -= RATE * slope / np.sqrt(seen)
+
+        def excess(scores: np.ndarray, noise: np.ndarray) -> np.ndarray:
+            return 1 / (1 + np.exp(np.clip(np.log(noise).astype(np.float32) - scores, -30, 30)))
+
+        inputs, words_out, classes_out, places = self.weights
+        summed = np.cumsum(self.share)
         order = chance.permutation(len(tokens))
         for k in range(0, len(order), BATCH):
             context, token = before[order[k:k + BATCH]], tokens[order[k:k + BATCH]]
             vectors = inputs[context]
-            guess = (vectors * places).sum(axis=1)
-            noise = chance.choice(len(self.share), NOISE, p=self.share)
-            wrong = excess(guess @ outputs[noise].T + bias[noise, 0], noise).astype(np.float32)
-            right = (excess((guess * outputs[token]).sum(axis=1) + bias[token, 0], token) - 1).astype(np.float32)[:, None]
-            back = wrong @ outputs[noise] + right * outputs[token]
-            slopes = [summed(context.ravel(), (back[:, None] * places).reshape(-1, DIMENSIONS)),
-                      summed(np.concatenate([noise, token]), np.concatenate([wrong.T @ guess, right * guess])),
-                      summed(np.concatenate([noise, token]), np.concatenate([wrong.sum(axis=0)[:, None], right])),
-                      (back[:, None] * vectors).sum(axis=0)]
-            for weight, slope, seen in zip(self.weights, slopes, state, strict=True):
-                seen += slope ** 2
-                weight -= RATE * slope / np.sqrt(seen)
+            guess = np.ones((len(token), DIMENSIONS + 1), np.float32)
+            guess[:, :-1] = (vectors * places).sum(axis=1)
+            own = self.owner[token]
+            noise = np.minimum(np.searchsorted(summed, chance.random(NOISE)), len(summed) - 1)
+            wrong = excess(guess @ classes_out[noise].T, NOISE * self.share[noise])
+            right = (excess((guess * classes_out[own]).sum(axis=1), NOISE * self.share[own]) - 1)[:, None]
+            back = wrong @ classes_out[noise] + right * classes_out[own]
+            # Words of a class have similar shares, so each is drawn as often. A class of one word needs no choice.
+            some = np.flatnonzero(self.sizes[own] > 1)
+            size = self.sizes[own[some]][:, None]
+            drawn = np.column_stack([token[some], self.starts[own[some]][:, None] + (chance.random((len(some), WORD_NOISE)) * size).astype(int)])
+            outputs = words_out[drawn]
+            errors = excess(np.einsum("nkd,nd->nk", outputs, guess[some]), WORD_NOISE / size)
+            errors[:, 0] -= 1
+            back[some] += np.einsum("nk,nkd->nd", errors, outputs)
+            back = back[:, None, :-1]
+            step(2, np.concatenate([noise, own]), np.concatenate([wrong.T @ guess, right * guess]))
+            if len(some):
+                step(1, drawn.ravel(), (errors[:, :, None] * guess[some][:, None]).reshape(-1, DIMENSIONS + 1))
+            step(0, context.ravel(), (back * places).reshape(-1, DIMENSIONS))
+            step(3, np.arange(CONTEXT), (back * vectors).sum(axis=0))
 
 
 def trained_model(texts: DataFrame, vocabulary: Vocabulary) -> LogBilinear:
     """Each round trains on its share of every partition of ``texts`` (text, turn) from the same
-    weights, then takes their mean, weighted by tokens."""
+    weights, then takes their mean, weighted by tokens. There are as many partitions as
+    cores, since each hands on all weights."""
     model = LogBilinear(vocabulary.share)
-    sizes = [w.size for w in model.weights]
+    context = texts.sparkSession.sparkContext
     for turn in range(ROUNDS):
-        def learn(batches: Iterator[pa.RecordBatch], turn: int = turn, model: LogBilinear = model) -> Iterator[pa.RecordBatch]:
-            own, seen = LogBilinear(vocabulary.share), 0
-            own.weights = [w.copy() for w in model.weights]
-            state = [np.full_like(w, 0.01) for w in own.weights]
+        sent = context.broadcast((vocabulary, model))
+
+        def learn(batches: Iterator[pa.RecordBatch], turn: int = turn, sent: Broadcast = sent) -> Iterator[pa.RecordBatch]:
+            vocabulary, before_it = sent.value
+            own, seen = copy.deepcopy(before_it), 0
+            state = [np.full_like(w[:, :1], 0.01) for w in own.weights]
             chance = np.random.default_rng(turn)
             for batch in batches:
                 for _, data, offsets in words.byte_slices(batch.column(0)):
@@ -166,15 +214,23 @@ def trained_model(texts: DataFrame, vocabulary: Vocabulary) -> LogBilinear:
                     own.train(before, tokens, state, chance)
                     seen += len(tokens)
             if seen:
-                flat = np.concatenate([w.ravel() for w in own.weights]).astype(float)
-                yield pa.record_batch([np.arange(len(flat)), flat * seen, np.full(len(flat), float(seen))], ["at", "value", "seen"])
-
-        mean = (texts.where(F.col("turn") == turn).select("text").mapInArrow(learn, "at long, value double, seen double").groupBy("at")
-                .agg((F.sum("value") / F.sum("seen")).alias("value")).orderBy("at").toPandas()["value"].to_numpy())
-        if len(mean):
-            parts = np.split(mean.astype(np.float32), np.cumsum(sizes)[:-1])
-            model = LogBilinear(vocabulary.share)
-            model.weights = [p.reshape(w.shape) for p, w in zip(parts, model.weights, strict=True)]
+                # Changes are small, so half precision is enough for them and halves the shuffle.
+                flat = np.concatenate([(w - old).ravel() for w, old in zip(own.weights, before_it.weights, strict=True)]).astype(np.float16)
+                for at in range(0, len(flat), BLOCK):
+                    yield pa.record_batch([[at], [flat[at:at + BLOCK].tobytes()], [seen]], ["at", "value", "seen"])
+
+        def mean(parts: pa.Table) -> pa.Table:
+            seen = parts["seen"].to_numpy().astype(float)
+            total = sum(np.frombuffer(v.as_buffer(), np.float16).astype(float) * n for v, n in zip(parts["value"], seen / seen.sum(), strict=True))
+            return pa.table({"at": parts["at"][:1], "value": [total.astype(np.float32).tobytes()]})
+
+        found = (texts.where(F.col("turn") == turn).select("text").coalesce(context.defaultParallelism)
+                 .mapInArrow(learn, "at long, value binary, seen long").groupBy("at").applyInArrow(mean, "at long, value binary").collect())
+        if found:
+            flat = np.frombuffer(b"".join(bytes(row.value) for row in sorted(found)), np.float32)
+            parts = np.split(flat, np.cumsum([w.size for w in model.weights])[:-1])
+            old, model = model.weights, LogBilinear(vocabulary.share)
+            model.weights = [w + p.reshape(w.shape) for p, w in zip(parts, old, strict=True)]
     return model
 
 
@@ -200,13 +256,13 @@ def scored(docs: DataFrame, folds: int = 5, held_out: int = 1) -> DataFrame:
         for whole in batches:
             for first, data, offsets in words.byte_slices(whole.column(2)):
                 hashes, bounds = words.word_hashes(data, offsets)
-                classes, n = vocabulary.look_up(hashes)
-                before, tokens, text = positions(classes, bounds, vocabulary.end)
+                numbers, n = vocabulary.look_up(hashes)
+                before, tokens, text = positions(numbers, bounds, vocabulary.end)
                 rows = len(offsets) - 1
                 likely = np.bincount(text, model.log_probabilities(before, tokens), rows) / np.log(10)
                 word_text, known = np.repeat(np.arange(rows), np.diff(bounds)), n >= 0
                 frequency = np.where(known, np.log10(np.maximum(n, 0) + 0.5), 0)
-                other = classes == vocabulary.other
+                other = numbers == vocabulary.other
                 owner, rare = word_text[~known], hashes[~known]
                 order = np.lexsort((rare, owner))
                 owner, rare = owner[order], rare[order]

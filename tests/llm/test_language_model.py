@@ -60,3 +60,17 @@ def test_every_text_trains_the_weights(spark):
         rows = [(k, f"{word} right " * 40) for k in range(300)]
         got = language_model.scored(spark.createDataFrame(rows, SCHEMA)).first()
         assert got.score > 0.9 * got.base_score
+
+
+def test_rare_words_have_vectors_of_their_own():
+    """Two made-up languages of 2,000 equally rare words each: a word tells which follow."""
+    chance = np.random.default_rng(2)
+    count = np.full(4000, 50)
+    vocabulary = language_model.Vocabulary(np.arange(4000, dtype=np.uint64), count, 2000, int(count.sum()), 4000)
+    found = chance.integers(0, 2000, (2000, 100)) * 2 + np.arange(2000)[:, None] % 2
+    before, tokens, _ = language_model.positions(vocabulary.look_up(found.ravel().astype(np.uint64))[0], np.arange(2001) * 100, vocabulary.end)
+    model = language_model.LogBilinear(vocabulary.share)
+    state = [np.full_like(w[:, :1], 0.01) for w in model.weights]
+    for _ in range(3):
+        model.train(before, tokens, state, chance)
+    assert model.log_probabilities(before, tokens).mean() > np.log(vocabulary.share[tokens]).mean() + 0.4
