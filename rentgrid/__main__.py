@@ -9,6 +9,7 @@
         --sink-format kafka --sink OUT_TOPIC --quarantine DIR --checkpoint DIR \
         [--source-option kafka.bootstrap.servers=HOST:PORT ...] \
         [--sink-option kafka.bootstrap.servers=HOST:PORT ...] [--quarantine-option KEY=VALUE ...]
+    python -m rentgrid hours --model MODEL --source TOPIC --sink OUT_TOPIC --checkpoint DIR [options as for score]
 
 Each stage reads what the previous one wrote, so each can be rerun alone.
 """
@@ -26,10 +27,10 @@ def _options(pairs):
 
 
 def scoring_topics(args: argparse.Namespace) -> list[Topic]:
-    """Source, sink and quarantine, each with its own connector options."""
-    return [Topic(args.source_format, args.source, _options(args.source_option)),
-            Topic(args.sink_format, args.sink, _options(args.sink_option)),
-            Topic(args.quarantine_format, args.quarantine, _options(args.quarantine_option))]
+    """Source, sink and, for scoring, quarantine, each with its own connector options."""
+    given = vars(args)
+    return [Topic(given[f"{side}_format"], given[side], _options(given[f"{side}_option"]))
+            for side in ("source", "sink", "quarantine") if side in given]
 
 
 def arguments(argv=None) -> argparse.Namespace:
@@ -50,17 +51,14 @@ def arguments(argv=None) -> argparse.Namespace:
     t = sub.add_parser("train")
     t.add_argument("--zone", required=True)
     t.add_argument("--model", required=True)
-    s = sub.add_parser("score")
-    s.add_argument("--model", required=True)
-    s.add_argument("--source", required=True)
-    s.add_argument("--source-format", default="kafka")
-    s.add_argument("--sink", required=True)
-    s.add_argument("--sink-format", default="kafka")
-    s.add_argument("--quarantine", required=True)
-    s.add_argument("--quarantine-format", default="parquet")
-    s.add_argument("--checkpoint", required=True)
-    for side in ("source", "sink", "quarantine"):
-        s.add_argument(f"--{side}-option", action="append", help=f"connector option key=value of the {side}, repeatable")
+    for stage, sides in (("score", ("source", "sink", "quarantine")), ("hours", ("source", "sink"))):
+        s = sub.add_parser(stage)
+        s.add_argument("--model", required=True)
+        s.add_argument("--checkpoint", required=True)
+        for side in sides:
+            s.add_argument(f"--{side}", required=True)
+            s.add_argument(f"--{side}-format", default="parquet" if side == "quarantine" else "kafka")
+            s.add_argument(f"--{side}-option", action="append", help=f"connector option key=value of the {side}, repeatable")
     return parser.parse_args(argv)
 
 
@@ -81,6 +79,10 @@ def main(argv=None) -> None:
     elif args.stage == "train":
         from rentgrid.plans.training import run_training
         run_training(spark, args.zone, args.model).show(truncate=False)
+    elif args.stage == "hours":
+        from rentgrid.streaming.hours import run_hourly_predictions
+        source, sink = scoring_topics(args)
+        run_hourly_predictions(spark, source, args.model, sink, args.checkpoint).awaitTermination()
     else:
         from rentgrid.streaming.offers import run_scoring
         source, sink, quarantine = scoring_topics(args)

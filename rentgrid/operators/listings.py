@@ -208,3 +208,31 @@ def district_rent_index(flat: DataFrame, base: float = 100.0) -> DataFrame:
         Window.unboundedPreceding, Window.currentRow)
     return per_day.select("district", "snapshot_date", "previous_date", "matched_listings",
                           (F.lit(base) * F.exp(F.sum("__step").over(running))).alias("rent_index"))
+
+
+def survival_by_district(flat: DataFrame) -> DataFrame:
+    """Per (district, days) at which listings ended: codes at risk, codes that ended and
+    the share still listed after so many days.
+
+    A code is on offer from its first date to the first date of the table after its last one;
+    gaps in between are ignored. Codes on the table's last date haven't ended. They count as at risk for
+    as long as they were seen, and no end is made up for them (the product-limit
+    estimate). A code counts in every district that it names on its first date. Rows
+    without a date play no part.
+    """
+    dated = flat.where(F.col("snapshot_date").isNotNull())
+    dates = dated.select("snapshot_date").distinct()
+    ends = dates.select(F.col("snapshot_date").alias("__last"),
+                        F.lead("snapshot_date").over(Window.orderBy("snapshot_date")).alias("end"))
+    code = Window.partitionBy("propertyCode")
+    spans = (dated.groupBy("propertyCode", "district").agg(F.min("snapshot_date").alias("here"), F.max("snapshot_date").alias("last"))
+             .withColumn("start", F.min("here").over(code)).withColumn("last", F.max("last").over(code))
+             .where(F.col("here") == F.col("start")))
+    seen = join_small(spans, ends, "last", "__last", "inner", null_safe=False)
+    lives = (seen.groupBy("district", F.datediff(F.coalesce("end", "last"), "start").alias("days"))
+             .agg(F.count(F.lit(1)).alias("codes"), F.count("end").alias("ended")))
+    longer = Window.partitionBy("district").orderBy(F.desc("days"))
+    shorter = Window.partitionBy("district").orderBy("days")
+    return (lives.withColumn("at_risk", F.sum("codes").over(longer))
+            .withColumn("still_listed", F.product(1 - F.col("ended") / F.col("at_risk")).over(shorter))
+            .where(F.col("ended") > 0).select("district", "days", "at_risk", "ended", "still_listed"))

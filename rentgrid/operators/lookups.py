@@ -60,3 +60,22 @@ def ambiguous_names(rent_lookup: DataFrame, income_lookup: DataFrame) -> DataFra
             .agg(F.sort_array(F.collect_set("neighborhood_id")).alias("ids"),
                  F.sort_array(F.collect_set("name")).alias("spellings"))
             .where(F.size("ids") >= 2))
+
+
+def recovered(names: DataFrame, lookup: DataFrame) -> DataFrame:
+    """The ids behind spellings that no ``lookup`` name equals, found by their folded form.
+
+    ``names`` has one row per spelling (name, rows), so that a frequent one is joined once.
+    Names that a lookup holds exactly, and NULL, are left out. ``candidates`` are the ids of
+    all lookup names that differ only in case, outer spaces or accent encoding, and
+    ``neighborhood_id`` is the only one, if it is. ``status`` says which case it is.
+    """
+    missed = unresolved(names.where(F.col("name").isNotNull()), "name", lookup)
+    alike = (lookup.where(F.col("name").isNotNull()).groupBy(folded_name(F.col("name")).alias("__alike"))
+             .agg(F.sort_array(F.collect_set("neighborhood_id")).alias("candidates")))
+    found = join_small(missed.withColumn("__folded", folded_name(F.col("name"))), alike, "__folded", "__alike", "left")
+    candidates = F.coalesce("candidates", F.array().cast("array<string>"))
+    status = F.when(F.size("candidates") == 1, "recovered").when(F.size("candidates") > 1, "ambiguous").otherwise("unknown")
+    return (found.withColumn("candidates", candidates)
+            .select("name", "rows", "candidates", F.when(F.size("candidates") == 1, F.get("candidates", 0)).alias("neighborhood_id"),
+                    status.alias("status")))

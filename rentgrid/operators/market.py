@@ -159,3 +159,24 @@ def source_coverage(rent_lookup: DataFrame, income_lookup: DataFrame, income_nam
     return out.select("neighborhood_id", "in_rent", "in_income",
                       *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
 
+
+
+def yearly_rents(flat: DataFrame, rent_names: DataFrame) -> DataFrame:
+    """Per neighborhood id and year of the snapshots: distinct listings and mean rent.
+
+    A listing counts once for each date with its smallest rent of that date, so repeated rows change
+    nothing. Rows are reduced to those before names are resolved."""
+    day = ["neighborhood", "propertyCode", "snapshot_date"]
+    days = resolve(flat.groupBy(*day).agg(F.min("price").alias("price")), "neighborhood", rent_names)
+    once = days.groupBy("neighborhood_id", "propertyCode", "snapshot_date").agg(F.min("price").alias("price"))
+    return once.groupBy("neighborhood_id", F.year("snapshot_date").alias("year")).agg(
+        F.countDistinct("propertyCode").alias("listings"), F.avg("price").alias("avg_price"))
+
+
+def year_panel(rents: DataFrame, incomes: DataFrame, incidents: DataFrame) -> DataFrame:
+    """Three tables with one row per (neighborhood_id, year) side by side. A year that only some
+    of them know is kept, with NULL for the others; rows without a year are left out."""
+    panel = rents.where("year IS NOT NULL")
+    for other in (incomes, incidents):
+        panel = panel.join(other.where("year IS NOT NULL"), ["neighborhood_id", "year"], "full")
+    return panel.select("neighborhood_id", "year", "listings", "avg_price", "population", "rfd", "incidents")

@@ -92,11 +92,17 @@ def _nominal_label(df: DataFrame, num_classes: int = NUM_CLASSES) -> DataFrame:
     return df.withColumn("label", F.col("label").alias("label", metadata=meta))
 
 
+def counted_examples(examples: DataFrame) -> DataFrame:
+    """(label, neighborhood_id, price, n): how often each combination occurs. The model
+    knows nothing else of an example, so fitting these rows by weight is the same fit."""
+    return examples.groupBy("label", "neighborhood_id", "price").agg(F.count(F.lit(1)).cast("double").alias("n"))
+
+
 def room_classifier(vocab: list[str], max_iter: int = 100, tol: float = 1e-6) -> Pipeline:
-    """Encoder, feature vector and the logistic regression, as one pipeline."""
+    """Encoder, feature vector and the logistic regression weighted by ``n``, as one pipeline."""
     lr = LogisticRegression(featuresCol="features", labelCol="label", family="multinomial",
                             fitIntercept=False, regParam=0.0, elasticNetParam=0.0,
-                            maxIter=max_iter, tol=tol, standardization=True)
+                            maxIter=max_iter, tol=tol, standardization=True, weightCol="n")
     return Pipeline(stages=[*neighborhood_encoder(vocab), _features_stage(),
                             VectorAssembler(inputCols=["code_feature", "price_feature"],
                                             outputCol="features", handleInvalid="error"),
@@ -104,8 +110,9 @@ def room_classifier(vocab: list[str], max_iter: int = 100, tol: float = 1e-6) ->
 
 
 def fit_room_classifier(train: DataFrame, vocab: list[str], num_classes: int = NUM_CLASSES) -> PipelineModel:
-    """Fits the classifier on labelled rows (``label``, ``neighborhood_id``, ``price``)."""
-    return room_classifier(vocab).fit(_nominal_label(train, num_classes))
+    """Fits the classifier on labelled rows (``label``, ``neighborhood_id``, ``price``). Each
+    iteration reads one row per combination of the three, however many examples there are."""
+    return room_classifier(vocab).fit(_nominal_label(counted_examples(train), num_classes))
 
 
 def predict_rooms(model: PipelineModel, df: DataFrame) -> DataFrame:

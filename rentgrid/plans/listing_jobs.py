@@ -155,3 +155,23 @@ SELECT district, snapshot_date, previous_date, matched_listings,
        100.0 * exp(sum(step) OVER (PARTITION BY district ORDER BY snapshot_date
                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) AS rent_index
 FROM per_day"""
+
+
+def listing_survival_by_district(spark: SparkSession, base: str) -> DataFrame:
+    """How long listings stay on the market, per district, counting those still on offer correctly."""
+    return listings.survival_by_district(Inputs(spark, base).flat_listings)
+
+
+LISTING_SURVIVAL_BY_DISTRICT_SQL = f"""
+WITH {FLAT_LISTINGS_SQL},
+dated AS (SELECT DISTINCT propertyCode, district, snapshot_date AS d FROM flat WHERE snapshot_date IS NOT NULL),
+dates AS (SELECT d, lead(d) OVER (ORDER BY d) AS following FROM (SELECT DISTINCT d FROM dated)),
+spans AS (SELECT propertyCode, min(d) AS first_d, max(d) AS last_d FROM dated GROUP BY 1),
+lives AS (SELECT x.district, CAST(coalesce(n.following, s.last_d) - s.first_d AS INTEGER) AS days, n.following IS NOT NULL AS gone
+          FROM spans s JOIN dates n ON s.last_d = n.d JOIN dated x ON x.propertyCode = s.propertyCode AND x.d = s.first_d),
+steps AS (SELECT a.district, a.days, count(*) FILTER (WHERE gone) AS ended,
+                 (SELECT count(*) FROM lives b WHERE b.district IS NOT DISTINCT FROM a.district AND b.days >= a.days) AS at_risk
+          FROM lives a GROUP BY 1, 2)
+SELECT district, days, at_risk, ended,
+       (SELECT product(1 - b.ended / b.at_risk) FROM steps b WHERE b.district IS NOT DISTINCT FROM a.district AND b.days <= a.days) AS still_listed
+FROM steps a WHERE ended > 0"""

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentgrid.operators import lookups, market
-from rentgrid.plans.inputs import FORMATTED_SQL, LATEST_LISTINGS_SQL, RESOLVED_LISTINGS_SQL, THEFT_SQL, Inputs
+from rentgrid.plans.incident_jobs import YEARLY_INCIDENTS_BY_NEIGHBORHOOD_SQL, yearly_incidents_by_neighborhood
+from rentgrid.plans.income_jobs import INCOME_BY_NEIGHBORHOOD_YEAR_SQL, income_by_neighborhood_year
+from rentgrid.plans.inputs import (FLAT_LISTINGS_SQL, FORMATTED_SQL, LATEST_LISTINGS_SQL, RESOLVED_LISTINGS_SQL, THEFT_SQL,
+                                   Inputs)
 
 
 def neighborhood_crosswalk(spark: SparkSession, base: str) -> DataFrame:
@@ -73,6 +76,56 @@ SELECT 'incidents', name, count(*) FROM theft t
 WHERE NOT EXISTS (SELECT 1 FROM income_lookup r WHERE r.neighborhood IS NOT DISTINCT FROM t.name) GROUP BY 2"""
 
 
+def recover_unmatched_names(spark: SparkSession, base: str) -> DataFrame:
+    """The ids of spellings that miss a lookup only by case, outer spaces or accent encoding."""
+    i = Inputs(spark, base)
+
+    def found(source: str, df: DataFrame, col: str, names: DataFrame) -> DataFrame:
+        rows = df.groupBy(F.col(col).alias("name")).agg(F.count(F.lit(1)).alias("rows"))
+        return lookups.recovered(rows, names).select(F.lit(source).alias("source"), "*")
+
+    return (found("listings", i.raw_listings, "neighborhood", i.rent_names)
+            .unionByName(found("income", i.tables.income_opendata, "neigh_name", i.income_names))
+            .unionByName(found("incidents", i.theft, "name", i.income_names)))
+
+
+RECOVER_UNMATCHED_NAMES_SQL = f"""
+WITH {THEFT_SQL},
+names AS (SELECT 'listings' AS source, neighborhood AS name, count(*) AS rows FROM listings GROUP BY 2
+          UNION ALL SELECT 'income', neigh_name, count(*) FROM income_opendata GROUP BY 2
+          UNION ALL SELECT 'incidents', name, count(*) FROM theft GROUP BY 2),
+known AS (SELECT unnest(['listings']) AS source, ne AS name, _id FROM rent_lookup
+          UNION ALL SELECT unnest(['income', 'incidents']), neighborhood, _id FROM income_lookup),
+folded_names AS (SELECT *, lower(trim(nfc_normalize(name), ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) AS folded
+                 FROM names n WHERE name IS NOT NULL
+                 AND NOT EXISTS (SELECT 1 FROM known k WHERE k.source = n.source AND k.name = n.name)),
+alike AS (SELECT source, lower(trim(nfc_normalize(name), ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) AS folded,
+                 list_sort(list(DISTINCT _id)) AS ids FROM known WHERE name IS NOT NULL GROUP BY 1, 2)
+SELECT n.source, n.name, n.rows, coalesce(a.ids, []) AS candidates, CASE WHEN len(a.ids) = 1 THEN a.ids[1] END AS neighborhood_id,
+       CASE WHEN len(a.ids) = 1 THEN 'recovered' WHEN len(a.ids) > 1 THEN 'ambiguous' ELSE 'unknown' END AS status
+FROM folded_names n LEFT JOIN alike a ON n.source = a.source AND n.folded = a.folded"""
+
+
+def neighborhood_year_panel(spark: SparkSession, base: str) -> DataFrame:
+    """Rents, income, population and incidents side by side per neighborhood id and year."""
+    i = Inputs(spark, base)
+    return market.year_panel(market.yearly_rents(i.flat_listings, i.rent_names), income_by_neighborhood_year(spark, base),
+                             yearly_incidents_by_neighborhood(spark, base))
+
+
+NEIGHBORHOOD_YEAR_PANEL_SQL = f"""
+WITH {FLAT_LISTINGS_SQL},
+days AS (SELECT k._id AS neighborhood_id, propertyCode, snapshot_date, min(price) AS price
+         FROM flat JOIN rent_lookup k ON flat.neighborhood IS NOT DISTINCT FROM k.ne GROUP BY 1, 2, 3),
+rents AS (SELECT neighborhood_id, CAST(year(snapshot_date) AS INTEGER) AS year, count(DISTINCT propertyCode) AS listings,
+                 avg(price) AS avg_price FROM days GROUP BY 1, 2),
+incomes AS ({INCOME_BY_NEIGHBORHOOD_YEAR_SQL}),
+thefts AS ({YEARLY_INCIDENTS_BY_NEIGHBORHOOD_SQL})
+SELECT neighborhood_id, year, listings, avg_price, population, rfd, incidents
+FROM rents FULL JOIN incomes USING (neighborhood_id, year) FULL JOIN thefts USING (neighborhood_id, year)
+WHERE year IS NOT NULL"""
+
+
 def neighborhood_source_coverage(spark: SparkSession, base: str) -> DataFrame:
     """For every known id: which lookups hold it and how many rows of each source reach it."""
     i = Inputs(spark, base)

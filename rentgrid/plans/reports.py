@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentgrid.operators import kpis, market
+from rentgrid.operators import kpis, market, usual_rent
 from rentgrid.plans.consolidation import run_consolidation
 from rentgrid.plans.inputs import FORMATTED_SQL, Inputs
 from rentgrid.session import fresh_run_dir, shared_work_dir
@@ -214,3 +214,10 @@ SELECT d.district, CAST(sum(n) AS BIGINT) AS listings, count(neighborhood_id) AS
          / nullif(sum(population) FILTER (WHERE population IS NOT NULL AND rfd IS NOT NULL), 0) AS rfd
 FROM d JOIN p ON d.district IS NOT DISTINCT FROM p.district GROUP BY d.district"""
 
+
+
+def estimate_usual_rent(spark: SparkSession, base: str) -> DataFrame:
+    """Each listing's rent against the usual one of homes like it in its neighborhood."""
+    shared_work_dir(spark)
+    listings = usual_rent.comparable_listings(Inputs(spark, base).formatted).checkpoint(eager=True)
+    return usual_rent.usual_rents(listings)

@@ -15,8 +15,8 @@ from rentgrid.plans.inputs import FORMATTED_SQL, STREAMED_LISTINGS_SQL, Inputs
 from rentgrid.plans.training import _trained
 from rentgrid.session import fresh_run_dir
 from rentgrid.sources.tables import table_path
+from rentgrid.streaming import hours, offers
 from rentgrid.streaming import listings as listing_stream
-from rentgrid.streaming import offers
 from rentgrid.streaming.io import Topic, read_batches
 
 DRAIN = {"availableNow": True}
@@ -37,6 +37,15 @@ def score_rent_stream(spark: SparkSession, base: str) -> DataFrame:
     return read_batches(spark, sink, offers.SCORED_SCHEMA).select(*offers.SCORED_COLUMNS)
 
 
+def stream_predictions_by_hour(spark: SparkSession, base: str) -> DataFrame:
+    """Trains the classifier, then keeps hourly figures of the scored offer topic per neighborhood id."""
+    _, model_path, _ = _trained(spark, base)
+    run = fresh_run_dir(spark, "hourly-predictions")
+    sink = Topic("parquet", f"{run}/hours")
+    hours.run_hourly_predictions(spark, _topic(base), model_path, sink, f"{run}/checkpoint", DRAIN).awaitTermination()
+    return hours.read_hourly_predictions(spark, sink)
+
+
 def stream_offer_stats_by_neighborhood(spark: SparkSession, base: str) -> DataFrame:
     """Running offer statistics per neighborhood id once the whole topic is read."""
     run = fresh_run_dir(spark, "offer-stats")

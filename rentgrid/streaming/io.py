@@ -106,15 +106,16 @@ def start_sink(df: DataFrame, sink: Topic, checkpoint: str, trigger: dict,
     return writer.start()
 
 
-def write_batch(df: DataFrame, sink: Topic, batch_id: int, value_col: str | None = None) -> None:
+def write_batch(df: DataFrame, sink: Topic, batch_id: int, value_col: str | None = None, key_col: str | None = None) -> None:
     """Writes one micro-batch's rows to ``sink`` from inside ``foreachBatch``.
 
     A file sink gets the folder ``<location>/batch=<id>``, overwritten when the
     batch is replayed after a restart, so every batch is stored exactly once.
-    A broker sink publishes ``value_col`` with no key and ``acks=all``
-    (at least once)."""
+    A broker sink publishes ``value_col`` with ``acks=all`` (at least once), with
+    the key in ``key_col`` if one is named."""
     if sink.fmt == "kafka":
-        (df.select(F.col(value_col or "value").cast("string").alias("value"))
+        key = [F.col(key_col).cast("string").alias("key")] if key_col else []
+        (df.select(*key, F.col(value_col or "value").cast("string").alias("value"))
          .write.format("kafka").option("topic", sink.location).option("kafka.acks", "all")
          .options(**sink.options).save())
     else:

@@ -9,6 +9,7 @@ import datetime
 import pytest
 
 from rentgrid import schemas
+from rentgrid.operators import listings, lookups
 from rentgrid.plans import incident_jobs, income_jobs, listing_jobs, neighborhood_jobs, reports
 
 RAVAL = {"propertyCode": "1", "neighborhood": "Raval", "district": "Center", "size": 50.0, "rooms": 2, "bathrooms": 1}
@@ -71,3 +72,34 @@ def test_hand_made_market(spark, market, job, expected):
         return value.isoformat() if isinstance(value, datetime.date) else round(value, 6) if isinstance(value, float) else value
 
     assert sorted((tuple(map(plain, row)) for row in job(spark, market).collect()), key=str) == sorted(expected, key=str)
+
+
+def test_survival_counts_listings_still_on_offer(spark):
+    # Made up: "gone" ends in February, "back" skips a snapshot, "moved" names two districts at first, "new" has just come.
+    rows = [("gone", "North", 1), ("back", "North", 1), ("back", "North", 3), ("back", "South", 3), ("moved", "North", 2), ("moved", None, 2),
+            ("moved", "South", 3), ("new", "North", 4), ("stays", "North", 1), ("stays", "North", 4)]
+    flat = spark.createDataFrame([(c, d, datetime.date(2020, m, 1)) for c, d, m in [*rows, *rows[:4]]] + [("undated", "North", None)],
+                                 "propertyCode string, district string, snapshot_date date")
+    got = {(r.district, r.days): (r.at_risk, r.ended, r.still_listed) for r in listings.survival_by_district(flat).collect()}
+    assert got == {("North", 31): (4, 1, 0.75), ("North", 60): (3, 1, pytest.approx(0.5)), ("North", 91): (2, 1, pytest.approx(0.25)),
+                   (None, 60): (1, 1, 0.0)}
+
+
+def test_names_are_recovered_by_their_folded_form(spark):
+    lookup = spark.createDataFrame([("Sants", "Q1"), ("el Clot", "Q2"), ("EL CLOT", "Q3"), ("Montjuïc", "Q4"), (None, "Q5")],
+                                   "name string, neighborhood_id string")
+    names = spark.createDataFrame([("Sants", 9), (" sants\t", 1), ("El Clot", 2), ("Montjuïc", 3), ("Montjuic", 4), (None, 5)],
+                                  "name string, rows long")
+    got = {r.name: (r.rows, r.candidates, r.neighborhood_id, r.status) for r in lookups.recovered(names, lookup).collect()}
+    assert got == {" sants\t": (1, ["Q1"], "Q1", "recovered"), "El Clot": (2, ["Q2", "Q3"], None, "ambiguous"),
+                   "Montjuïc": (3, ["Q4"], "Q4", "recovered"), "Montjuic": (4, [], None, "unknown")}
+
+
+def test_panel_keeps_years_that_one_source_knows(spark, market):
+    got = {(r.neighborhood_id, r.year): tuple(r)[2:] for r in neighborhood_jobs.neighborhood_year_panel(spark, market).collect()}
+    assert got["Q1", 2016] == (None, None, 1000.0, 70.0, None)
+    assert got["Q1", 2018] == (None, None, 3000.0, 90.0, 8)
+    assert got["Q1", 2020] == (1, 950.0, None, None, 2)
+    assert got["Q3", 2020] == (1, 600.0, None, None, None)
+    assert got["Q2", 2019] == (None, None, None, None, 6)
+    assert set(got) == {("Q1", 2016), ("Q1", 2018), ("Q1", 2020), ("Q2", 2016), ("Q2", 2019), ("Q2", 2020), ("Q3", 2020), ("Q4", 2020)}

@@ -70,6 +70,20 @@ def test_classifier_beats_majority_and_reloads(spark, separable, scratch):
     assert acc > majority + 0.2
 
 
+def test_counted_examples_give_the_fit_of_all_examples(spark):
+    # Made-up examples in which every combination occurs several times and no class is certain.
+    combinations = [(f"Q{i % 3}", 600.0 + 200 * (i % 5), float((i * i + i % 4) % 3)) for i in range(40)]
+    examples = spark.createDataFrame([c for k, c in enumerate(combinations) for _ in range(1 + k % 5)], "neighborhood_id string, price double, label double")
+    counted = rooms.counted_examples(examples)
+    assert counted.count() == len(set(combinations)) and counted.agg(F.sum("n")).first()[0] == examples.count()
+    vocab = rooms.vocabulary(examples)
+    plain = rooms.room_classifier(vocab).fit(rooms._nominal_label(examples.withColumn("n", F.lit(1.0)), 3))
+    weighted = rooms.fit_room_classifier(examples, vocab, 3)
+    a, b = ([r.probability for r in model.transform(examples.distinct().orderBy(*examples.columns)).collect()] for model in (plain, weighted))
+    assert max(abs(x - y).max() for x, y in zip((p.toArray() for p in a), (p.toArray() for p in b))) < 1e-3
+    assert [p.toArray().argmax() for p in a] == [p.toArray().argmax() for p in b]
+
+
 def _write_messages(spark, folder, name, values, start):
     rows = [Row(key=None, value=bytearray(v.encode()), topic="offers", partition=0, offset=start + i,
                 timestamp=None, timestampType=0) for i, v in enumerate(values)]
