@@ -22,8 +22,7 @@ from rentgrid.operators.joins import count_together
 from rentgrid.operators.limits import preview
 from rentgrid.plans.inputs import FORMATTED_SQL, Inputs
 from rentgrid.session import fresh_run_dir
-from rentgrid.sources import versions
-from rentgrid.sources.sinks import remove_own_folder, write_parquet_replacing
+from rentgrid.sources.sinks import replace_together, switch_table, write_parquet_replacing
 
 AUDIT_STAGES = ["raw_listings", "latest_listings", "resolved_listings", "income_by_name",
                 "income_by_id", "incidents_by_name", "incidents_by_id", "profiles", "formatted"]
@@ -33,15 +32,17 @@ class EmptyResultError(RuntimeError):
     """The consolidation produced no rows; nothing was written."""
 
 
-def run_consolidation(spark: SparkSession, base: str, out: str,
-                      audit_out: str | None = None) -> DataFrame:
-    """Builds the formatted zone from the tables under ``base`` and writes it to ``out``.
+def run_consolidation(spark: SparkSession, base: str, out: str, audit_out: str | None = None,
+                      table: str | None = None) -> DataFrame:
+    """Builds the formatted zone from the tables under ``base`` and writes it as Parquet to ``out``.
 
-    Returns the row audit (stage, rows). Order of work: the incident guard
-    (fails before anything is written), then one pass that writes the result as a
-    new version beside the old one while observing the listing-side counts, then,
-    only if the result is not empty, the switch to the new version, which has its
-    audit stored with it. ``audit_out`` names a further place for the audit.
+    Returns the row audit (stage, rows), which is also written to ``audit_out``, or else
+    beside the zone. Order of work: the incident guard (fails before anything is written),
+    then one pass that writes the result while observing the listing-side counts,
+    then, only if the result is not empty, the replacement of the old zone.
+
+    With ``table``, the name of a catalog table, every run writes a folder of its own under
+    ``out`` and then lets the table read that one, so readers never see a change in progress.
     """
     i = Inputs(spark, base)
     # The per-name incident averages are checkpointed by Inputs, so the guard,
@@ -67,20 +68,17 @@ def run_consolidation(spark: SparkSession, base: str, out: str,
     resolved = counted(lookups.resolve(latest, "neighborhood", i.rent_names), "resolved_listings")
     formatted = counted(profile.enrich_listings(resolved, i.profile), "formatted")
 
-    version = versions.new_version(out)
-    written = versions.version_path(out, version)
-    formatted.write.parquet(written)
-    rows = observed["formatted"].get.get("rows", 0)
-    if not rows:
-        remove_own_folder(spark, written)
-        raise EmptyResultError("the formatted zone is empty; the existing table was left in place")
+    def accept() -> None:
+        if not observed["formatted"].get.get("rows", 0):
+            raise EmptyResultError("the formatted zone is empty; the existing table was left in place")
 
+    written = f"{out.rstrip('/')}/{run_id}" if table else out
+    replace_together(spark, {written: formatted}, accept)
+    if table:
+        switch_table(spark, table, written)
     counts.update({name: observed[name].get.get("rows", 0) for name in observed})
     audit = spark.createDataFrame([(s, int(counts[s])) for s in AUDIT_STAGES], "stage string, rows bigint")
-    audit.coalesce(1).write.parquet(versions.version_path(out, f"{version}-audit"))
-    versions.publish(spark, out, {"table": version, "audit": f"{version}-audit"})
-    if audit_out:
-        write_parquet_replacing(audit, audit_out)
+    write_parquet_replacing(audit.coalesce(1), audit_out or f"{out.rstrip('/')}-audit")
     return audit
 
 
@@ -97,7 +95,7 @@ def consolidate_formatted_zone(spark: SparkSession, base: str) -> DataFrame:
     """Runs the consolidation stage into the work folder and returns the written table."""
     out = fresh_run_dir(spark, "formatted-zone")
     run_consolidation(spark, base, out)
-    return versions.read_current(spark, out)
+    return spark.read.parquet(out)
 
 
 CONSOLIDATE_FORMATTED_ZONE_SQL = f"WITH {FORMATTED_SQL} SELECT * FROM formatted"

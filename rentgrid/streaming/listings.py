@@ -7,11 +7,10 @@ then a fixed order over the other columns), so the result after all rows is
 the same whatever the arrival order, and an older row that arrives late never
 replaces a newer one.
 
-The stored table is partitioned into ``buckets`` by a hash of the code. A
-batch reads the buckets its codes fall in and writes a new version of each; all
-of them take effect at once (:mod:`rentgrid.sources.versions`). A batch that
-stopped before that left the table as it was, and replaying one that stopped
-after it changes nothing. Choose as many buckets as the table has files: then a
+The stored table is a plain Parquet folder partitioned by a hash of the code into
+``buckets``. A batch merges the buckets that its codes fall in, first into a complete copy and then
+from there into the table. If it stops while the table is written, the repeated batch starts from
+that copy, so nothing is lost. Choose as many buckets as the table has files: then a
 batch with few codes rewrites little.
 """
 
@@ -19,12 +18,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from rentgrid import schemas
 from rentgrid.operators.listings import flatten_listings, latest_per_code
-from rentgrid.sources import versions
-from rentgrid.sources.sinks import remove_own_folder
+from rentgrid.session import fresh_run_dir
+from rentgrid.sources.sinks import path_exists, remove_own_folder
 from rentgrid.streaming.io import read_file_stream
 
 BUCKET = "code_bucket"
@@ -43,29 +43,35 @@ def merge_latest(current: DataFrame | None, batch_rows: DataFrame) -> DataFrame:
     return latest_per_code(current.unionByName(batch_latest))
 
 
-def upsert_writer(spark: SparkSession, table: str, buckets: int):
+def replace_buckets(merged: DataFrame, table: str) -> None:
+    """Writes the buckets that ``merged`` holds over those of ``table``; the others stay."""
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(table)
+
+
+def upsert_writer(spark: SparkSession, table: str, buckets: int, work: str | None = None):
+    """A batch function that merges rows into ``table``. ``work`` is the folder of the complete
+    copies, where a restarted stream finds that of the batch that it repeats."""
+    work = work or fresh_run_dir(spark, "merged-listings")
     own: list[str] = []
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        rows = batch.withColumn(BUCKET, code_bucket(buckets))
-        touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]
-        if not touched:
-            return
-        parts = versions.current_parts(spark, table)
-        stored = [versions.version_path(table, parts[str(b)]) for b in touched if str(b) in parts]
-        current = spark.read.schema(batch.schema).parquet(*stored).withColumn(BUCKET, code_bucket(buckets)) if stored else None
-        merged = merge_latest(current, rows)
-        version = versions.new_version(table)
-        # Rebalance keeps rows of a bucket together but lets adaptive execution
-        # split a large bucket over several tasks (and files) and merge small ones.
-        merged.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(versions.version_path(table, version))
-        own.append(version)
-        new = parts | {str(b): f"{version}/{BUCKET}={b}" for b in touched}
-        versions.publish(spark, table, new)
-        # Readers may still follow the versions before this one; older ones of this run can go.
-        used = {v.split("/")[0] for v in [*parts.values(), *new.values()]}
-        for old in [v for v in own if v not in used]:
-            remove_own_folder(spark, versions.version_path(table, old))
+        copy = f"{work}/{epoch}"
+        stored = T.StructType([*batch.schema, T.StructField(BUCKET, T.IntegerType())])
+        if not path_exists(spark, f"{copy}/_SUCCESS"):
+            rows = batch.withColumn(BUCKET, code_bucket(buckets))
+            touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]
+            if not touched:
+                return
+            current = None
+            if path_exists(spark, table):
+                current = spark.read.schema(stored).parquet(table).where(F.col(BUCKET).isin(touched))
+            # Rebalance keeps rows of a bucket together but lets adaptive execution
+            # split a large bucket over several tasks (and files) and merge small ones.
+            merge_latest(current, rows).hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(copy)
+            own.append(copy)
+        replace_buckets(spark.read.schema(stored).parquet(copy), table)
+        for old in [c for c in own if c != copy]:
+            remove_own_folder(spark, old)
             own.remove(old)
     return merge
 
@@ -76,13 +82,13 @@ def run_latest_listings(spark: SparkSession, source: str, table: str, checkpoint
     """Streams listing snapshot files from ``source`` and upserts them into ``table``."""
     rows = flatten_listings(read_file_stream(spark, source, schemas.LISTINGS,
                                              max_files_per_trigger=max_files_per_trigger), keep_snapshot=True)
-    return (rows.writeStream.foreachBatch(upsert_writer(spark, table, buckets))
+    return (rows.writeStream.foreachBatch(upsert_writer(spark, table, buckets, f"{checkpoint}/merged"))
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "1 second"})).start())
 
 
 def read_latest_listings(spark: SparkSession, table: str) -> DataFrame:
     """The maintained table, one row per code, without the snapshot name and bucket."""
-    rows = flatten_listings(spark.createDataFrame([], schemas.LISTINGS), keep_snapshot=True)
-    parts = [versions.version_path(table, v) for v in versions.current_parts(spark, table).values()]
-    return (spark.read.schema(rows.schema).parquet(*parts) if parts else rows).drop("snapshot")
+    if not path_exists(spark, table):
+        return flatten_listings(spark.createDataFrame([], schemas.LISTINGS))
+    return spark.read.parquet(table).drop("snapshot", BUCKET)

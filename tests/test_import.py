@@ -10,7 +10,7 @@ from rentgrid.__main__ import arguments, scoring_topics
 from rentgrid.operators import joins
 from rentgrid.plans.consolidation import run_consolidation
 from rentgrid.schemas import LISTINGS
-from rentgrid.sources import ingest, versions
+from rentgrid.sources import ingest
 
 
 def raw_files(spark, folder, count="4", first="2020_03_01_portal"):
@@ -42,7 +42,7 @@ def test_raw_files_to_formatted_zone(spark, scratch):
     tables, zone = os.path.join(scratch, "tables"), os.path.join(scratch, "zone")
     ingest.import_tables(spark, tables, *raw_files(spark, scratch), options={"multiLine": "true"})
     run_consolidation(spark, tables, zone)
-    row, = versions.read_current(spark, zone).collect()
+    row, = spark.read.parquet(zone).collect()
     assert (row.propertyCode, row.price, row.neighborhood_id) == ("7", 900.0, "Q1")
     assert (row.population, row.rfd, row.incidents) == (150.0, 80.0, 8.0)
 
