@@ -2,7 +2,8 @@
 
     python -m rentgrid import --rent-lookup FILE --income-lookup FILE --income FILE \
         --incidents DIR --listings DIR --out DIR [--format json] [--option KEY=VALUE ...]
-    python -m rentgrid consolidate --tables DIR --out ZONE [--audit AUDIT]
+    python -m rentgrid build [files and options as for import] --tables DIR --out ZONE
+    python -m rentgrid consolidate --tables DIR --out ZONE [--audit AUDIT] [--table NAME]
     python -m rentgrid report --zone ZONE --out REPORTS
     python -m rentgrid train --zone ZONE --model MODEL
     python -m rentgrid score --model MODEL --source-format kafka --source TOPIC \
@@ -36,15 +37,17 @@ def scoring_topics(args: argparse.Namespace) -> list[Topic]:
 def arguments(argv=None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="rentgrid")
     sub = parser.add_subparsers(dest="stage", required=True)
-    i = sub.add_parser("import")
-    for name in ("--rent-lookup", "--income-lookup", "--income", "--incidents", "--listings", "--out"):
-        i.add_argument(name, required=True)
-    i.add_argument("--format", default="json", help="json, parquet or the name of a document store's connector")
-    i.add_argument("--option", action="append", help="key=value for reading lookups and income, repeatable")
+    for stage, places in (("import", ("--out",)), ("build", ("--tables", "--out"))):
+        i = sub.add_parser(stage)
+        for name in ("--rent-lookup", "--income-lookup", "--income", "--incidents", "--listings", *places):
+            i.add_argument(name, required=True)
+        i.add_argument("--format", default="json", help="json, parquet or the name of a document store's connector")
+        i.add_argument("--option", action="append", help="key=value for reading lookups and income, repeatable")
     c = sub.add_parser("consolidate")
     c.add_argument("--tables", required=True)
     c.add_argument("--out", required=True)
     c.add_argument("--audit")
+    c.add_argument("--table", help="catalog table that is to read the new zone")
     r = sub.add_parser("report")
     r.add_argument("--zone", required=True)
     r.add_argument("--out", required=True)
@@ -65,14 +68,18 @@ def arguments(argv=None) -> argparse.Namespace:
 def main(argv=None) -> None:
     args = arguments(argv)
     spark = build_session(f"rentgrid-{args.stage}")
-    if args.stage == "import":
+    if args.stage in ("import", "build"):
+        from rentgrid.plans.consolidation import zone_from_raw_files
         from rentgrid.sources.ingest import import_tables
-        import_tables(spark, args.out, {"rent_lookup": args.rent_lookup, "income_lookup": args.income_lookup,
-                                        "income_opendata": args.income}, args.incidents, args.listings,
-                      args.format, _options(args.option))
+        collections = {"rent_lookup": args.rent_lookup, "income_lookup": args.income_lookup, "income_opendata": args.income}
+        files = (collections, args.incidents, args.listings)
+        if args.stage == "import":
+            import_tables(spark, args.out, *files, args.format, _options(args.option))
+        else:
+            zone_from_raw_files(spark, *files, args.tables, args.out, args.format, _options(args.option)).show(truncate=False)
     elif args.stage == "consolidate":
         from rentgrid.plans.consolidation import run_consolidation
-        run_consolidation(spark, args.tables, args.out, args.audit).show(truncate=False)
+        run_consolidation(spark, args.tables, args.out, args.audit, args.table).show(truncate=False)
     elif args.stage == "report":
         from rentgrid.plans.reports import run_reports
         run_reports(spark, args.zone, args.out).show(50, truncate=False)

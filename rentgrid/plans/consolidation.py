@@ -22,6 +22,7 @@ from rentgrid.operators.joins import count_together
 from rentgrid.operators.limits import preview
 from rentgrid.plans.inputs import FORMATTED_SQL, Inputs
 from rentgrid.session import fresh_run_dir
+from rentgrid.sources.ingest import import_tables
 from rentgrid.sources.sinks import replace_together, switch_table, write_parquet_replacing
 
 AUDIT_STAGES = ["raw_listings", "latest_listings", "resolved_listings", "income_by_name",
@@ -82,6 +83,16 @@ def run_consolidation(spark: SparkSession, base: str, out: str, audit_out: str |
     return audit
 
 
+def zone_from_raw_files(spark: SparkSession, collections: dict[str, str], incidents: str, listings: str, tables: str, out: str,
+                        fmt: str = "json", options: dict | None = None) -> DataFrame:
+    """Imports raw files into the folder ``tables`` and consolidates them into the zone ``out``.
+
+    The arguments are those of :func:`rentgrid.sources.ingest.import_tables`. Returns the row audit.
+    Files that can't be read in full change neither the tables nor the zone."""
+    import_tables(spark, tables, collections, incidents, listings, fmt, options)
+    return run_consolidation(spark, tables, out)
+
+
 def _count_rows(stages: dict[str, DataFrame]) -> DataFrame:
     """(stage, rows) for each named DataFrame, as one plan."""
     out = None

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rentgrid import schemas
-from rentgrid.functions.columns import int32_from_text
+from rentgrid.functions.columns import snapshot_date
 from rentgrid.operators.incidents import unify_count_spellings
-from rentgrid.sources.sinks import write_parquet_replacing
+from rentgrid.sources.sinks import replace_together, write_parquet_replacing
 from rentgrid.sources.tables import scan_collection, table_path
 
 
@@ -97,13 +97,54 @@ SPACED_FIELD_NAMES = {
 }
 
 
-def _whole_number(column: Column, name: str) -> Column:
-    """The 32-bit number that a JSON number or quoted number states; an empty text is
-    NULL, and any other text fails the job rather than lower a total unnoticed."""
+# A decimal number in ASCII digits, with an optional sign, fraction and exponent.
+NUMBER = r"\A[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?\z"
+
+
+def number_from_text(column: Column, name: str, to: T.DataType) -> Column:
+    """The number that a JSON number or quoted number states, as ``to`` (32-bit whole numbers or
+    doubles). NULL stays NULL; any other text fails the job rather than change a figure unnoticed."""
     text = F.trim(column)
-    number = int32_from_text(text)
-    return F.when(number.isNotNull() | column.isNull() | (text == ""), number).otherwise(
-        F.raise_error(F.concat(F.lit(f"{name} is not a whole number: "), column)).cast("int"))
+    number = F.when(text.rlike(NUMBER), text.try_cast("double"))
+    if to == T.IntegerType():
+        number = F.when((number == F.floor(number)) & (F.abs(number) < 2 ** 31), number.cast("long")).try_cast("int")
+    return F.when(number.isNotNull() | column.isNull(), number).otherwise(
+        F.raise_error(F.concat(F.lit(f"{name} is not a number of type {to.simpleString()}: "), column)).cast(to))
+
+
+def _as_text(data_type: T.DataType) -> T.DataType:
+    """``data_type`` with every number in it as text, so that quoted numbers can be read too."""
+    if isinstance(data_type, T.StructType):
+        return T.StructType([T.StructField(f.name, _as_text(f.dataType)) for f in data_type])
+    if isinstance(data_type, T.ArrayType):
+        return T.ArrayType(_as_text(data_type.elementType))
+    return T.StringType() if isinstance(data_type, T.NumericType) else data_type
+
+
+def _with_numbers(column: Column, name: str, data_type: T.DataType) -> Column:
+    """``column``, which has the type :func:`_as_text` gives, as ``data_type``."""
+    if isinstance(data_type, T.StructType):
+        fields = [_with_numbers(column[f.name], f"{name}.{f.name}", f.dataType).alias(f.name) for f in data_type]
+        return F.when(column.isNotNull(), F.struct(*fields))
+    if isinstance(data_type, T.ArrayType):
+        return F.transform(column, lambda entry: _with_numbers(entry, name, data_type.elementType))
+    return number_from_text(column, name, data_type) if isinstance(data_type, T.NumericType) else column
+
+
+# Other spellings of JSON field names: the income files end the name's field with a space.
+FIELD_SPELLINGS = {"neigh_name": ["neigh_name", "neigh_name "]}
+
+
+def read_collection(spark: SparkSession, location: str, schema: T.StructType, fmt: str = "json",
+                    options: dict | None = None) -> DataFrame:
+    """A raw document collection in its declared schema. In JSON files a number may be quoted, and a
+    document or number that can't be read fails the job; other formats have types of their own."""
+    if fmt != "json":
+        return scan_collection(spark, location, schema, fmt, options)
+    fields = [T.StructField(name, _as_text(f.dataType)) for f in schema for name in FIELD_SPELLINGS.get(f.name, [f.name])]
+    raw = scan_collection(spark, location, T.StructType(fields), fmt, {"mode": "FAILFAST"} | (options or {}))
+    return raw.select(*[_with_numbers(F.coalesce(*[F.col(f"`{name}`") for name in FIELD_SPELLINGS.get(f.name, [f.name])]),
+                                      f.name, f.dataType).alias(f.name) for f in schema])
 
 
 def read_incident_json(spark: SparkSession, path: str,
@@ -118,9 +159,9 @@ def read_incident_json(spark: SparkSession, path: str,
 
     def value(raw: str, name: str) -> Column:
         column = F.col(f"`{raw}`")
-        return _whole_number(column, raw) if target_types[name] == T.IntegerType() else column
+        return number_from_text(column, raw, T.IntegerType()) if target_types[name] == T.IntegerType() else column
 
-    df = spark.read.schema(T.StructType(raw_fields)).option("multiLine", "true").json(path)
+    df = spark.read.schema(T.StructType(raw_fields)).option("multiLine", "true").option("mode", "FAILFAST").json(path)
     cols = []
     for f in schemas.INCIDENTS.fields:
         if f.name == "source_file":
@@ -134,13 +175,14 @@ def read_incident_json(spark: SparkSession, path: str,
 
 def read_listing_folders(spark: SparkSession, path: str) -> DataFrame:
     """All listing files under ``path``. Rows without a snapshot name get that of their
-    dated folder or file, such as ``2020_03_01_portal``; one without any date fails the job,
+    folder, such as ``2020_03_01_portal``, or else of their file. One without a date fails the job,
     because the latest row of a listing could not be told."""
     df = spark.read.schema(schemas.LISTINGS).option("recursiveFileLookup", "true").parquet(path)
     file = F.col("_metadata.file_path")
-    dated = F.regexp_extract(file, r"^.*/([0-9]{4}_[0-9]{2}_[0-9]{2}[^/.]*)", 1)
-    name = F.when(F.col("snapshot").isNotNull(), F.col("snapshot")).when(dated != "", dated).otherwise(
-        F.raise_error(F.concat(F.lit("no snapshot date in the path of "), file)).cast("string"))
+    places = [F.regexp_extract(file, pattern, 1) for pattern in (r"/([^/]+)/[^/]+$", r"/([^/.]+)[^/]*$")]
+    named = F.coalesce("snapshot", *[F.when(snapshot_date(place).isNotNull(), place) for place in places])
+    name = F.when(snapshot_date(named).isNotNull(), named).otherwise(
+        F.raise_error(F.concat(F.lit("no snapshot date for "), file)).cast("string"))
     return df.withColumn("snapshot", name)
 
 
@@ -150,11 +192,10 @@ def import_tables(spark: SparkSession, out: str, collections: dict[str, str], in
 
     ``collections`` says where rent_lookup, income_lookup and income_opendata are: files
     of the format ``fmt``, or collections of a document store whose connector has that
-    name. An import needs a folder without these tables, so it never damages an earlier one.
+    name. Tables of an earlier import are replaced, but only once everything has been read.
     """
-    frames = {name: scan_collection(spark, collections[name], schema, fmt, options) for name, schema in JSON_COLLECTIONS.items()}
+    frames = {name: read_collection(spark, collections[name], schema, fmt, options) for name, schema in JSON_COLLECTIONS.items()}
     for name in ("rent_lookup", "income_lookup"):
         check_document_ids(frames[name], name)
     frames |= {"incidents": read_incident_json(spark, incidents), "listings": read_listing_folders(spark, listings)}
-    for name, df in frames.items():
-        df.write.mode("error").parquet(table_path(out, name))
+    replace_together(spark, {table_path(out, name): df for name, df in frames.items()})

@@ -4,12 +4,13 @@ import json
 import os
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from rentgrid.__main__ import arguments, scoring_topics
 from rentgrid.operators import joins
 from rentgrid.plans.consolidation import run_consolidation
-from rentgrid.schemas import LISTINGS
+from rentgrid.schemas import INCOME_OPENDATA, LISTINGS
 from rentgrid.sources import ingest
 
 
@@ -47,6 +48,39 @@ def test_raw_files_to_formatted_zone(spark, scratch):
     assert (row.population, row.rfd, row.incidents) == (150.0, 80.0, 8.0)
 
 
+def test_second_import_replaces_the_first_and_a_failed_one_changes_nothing(spark, scratch):
+    tables = os.path.join(scratch, "tables")
+
+    def rows(name):
+        return sorted(map(str, spark.read.parquet(os.path.join(tables, f"{name}.parquet")).collect()))
+
+    files = raw_files(spark, scratch)
+    names = ["rent_lookup", "income_lookup", "income_opendata", "incidents", "listings"]
+    ingest.import_tables(spark, tables, *files, options={"multiLine": "true"})
+    first = [rows(name) for name in names]
+    ingest.import_tables(spark, tables, *files, options={"multiLine": "true"})
+    assert [rows(name) for name in names] == first and len(first[4]) == 2
+    bad = raw_files(spark, os.path.join(scratch, "bad"), count="")
+    with pytest.raises(PySparkException):
+        ingest.import_tables(spark, tables, *bad, options={"multiLine": "true"})
+    assert [rows(name) for name in names] == first
+
+
+def test_quoted_numbers_count_and_unreadable_ones_fail(spark, scratch):
+    def read(line):
+        path = os.path.join(scratch, str(len(os.listdir(scratch))))
+        with open(path, "w") as out:
+            out.write(line)
+        return ingest.read_collection(spark, path, INCOME_OPENDATA).collect()
+
+    row, = read('{"_id": "d", "neigh_name ": " el Clot ", "district_id": "7", "info": [{"year": "2016", "pop": 5.0, "RFD": "70.5"}, null]}')
+    assert (row.neigh_name, row.district_id, row.info) == (" el Clot ", 7, [(2016, 5, 70.5), None])
+    assert read('{"_id": "d", "info": null}')[0].info is None
+    for bad in ('"district_id": "seven"', '"district_id": 7.5', '"info": [{"pop": ""}]', '"info": [{"RFD": "1,5"}]', '"district_id": 3000000000', '"info": ['):
+        with pytest.raises((PySparkException, Py4JJavaError)):
+            read('{"_id": "d", ' + bad + "}")
+
+
 @pytest.mark.parametrize("bad", [{"count": "4 or 5"}, {"first": "newest"}])
 def test_import_fails_on_bad_counts_and_undated_listings(spark, scratch, bad):
     files = raw_files(spark, scratch, **bad)
