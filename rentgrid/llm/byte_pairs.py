@@ -30,6 +30,8 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 REMEMBERED = 300_000
 # Texts are encoded together until they have this many pieces.
 TOGETHER = 100_000
+# Documents that leave a task together.
+HANDED_ON = 256
 NONE = np.iinfo(np.int64).max
 
 
@@ -121,22 +123,30 @@ def decoder(ranks: dict[bytes, int]) -> Callable[[np.ndarray], bytes]:
 
 
 def encoded(docs: DataFrame, rank_file: str, text: str = "text", tokens: str = "tokens") -> DataFrame:
-    """``docs`` with the token ids of ``text`` in an added (or replaced) column ``tokens``.
+    """``docs`` with the token ids of ``text`` in an added (or replaced) column ``tokens``, and with the text
+    that these decode to in ``text``.
 
-    A null or empty text has no tokens. Text that looks like a special token is
-    ordinary text. The rank file is read here and sent to the tasks.
+    A null or empty text has no tokens and stays as it is. Text that looks like a special token is
+    ordinary text. The rank file is read here and sent to the tasks, which hand on a few documents at a time.
     """
-    merges = docs.sparkSession.sparkContext.broadcast(Merges(read_ranks(rank_file)))
+    ranks = read_ranks(rank_file)
+    sent = docs.sparkSession.sparkContext.broadcast((ranks, Merges(ranks)))
+    docs = docs.withColumn(tokens, F.lit(None).cast("array<int>"))
+    text_at, tokens_at = docs.columns.index(text), docs.columns.index(tokens)
 
-    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = encoder(merges.value)
+    def ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, decode = encoder(sent.value[1]), decoder(sent.value[0])
         for batch in batches:
-            # One flat array for the batch; an array of Python numbers takes ten times the memory.
-            found = [np.empty(0, "<u4"), *encode(text.as_py() for text in batch)]
-            ends = pa.array(np.cumsum([len(f) for f in found]), pa.int32())
-            yield pa.ListArray.from_arrays(ends, pa.array(np.concatenate(found).view(np.int32)))
-
-    return docs.withColumn(tokens, F.arrow_udf(ids, "array<int>")(F.coalesce(F.col(text), F.lit(""))))
+            for start in range(0, batch.num_rows, HANDED_ON):
+                columns = batch.slice(start, HANDED_ON).columns
+                texts = columns[text_at].to_pylist()
+                found = list(encode(t or "" for t in texts))
+                ends = pa.array(np.cumsum([0, *map(len, found)]), pa.int32())
+                columns[tokens_at] = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(found).view(np.int32)))
+                columns[text_at] = pa.array([None if t is None else decode(f).decode() for t, f in zip(texts, found, strict=True)], columns[text_at].type)
+                yield pa.RecordBatch.from_arrays(columns, batch.schema.names)
+
+    return docs.mapInArrow(ids, docs.schema)
 
 
 def decoded(docs: DataFrame, rank_file: str, tokens: str = "tokens", text: str = "text") -> DataFrame:

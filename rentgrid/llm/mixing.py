@@ -14,7 +14,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rentgrid.llm.tables import WORD, read, stored, word_count
+from rentgrid.llm.tables import read, stored, word_count
 
 WEIGHTS = (5, 2, 1)
 MOST_EPOCHS = 3
@@ -73,20 +73,17 @@ def mixed(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.
 
 
 def mixed_documents(docs: DataFrame, **mix: object) -> DataFrame:
-    """The rows of ``docs`` as the mix takes them: left out, once or repeated.
+    """The rows of ``docs`` as the mix takes them: left out, once or repeated, but always whole.
 
-    A document that is taken in part has the words taken, joined by single spaces,
-    as its last copy, and ``n_chars`` to match. Rows that share id and size are
-    taken alike.
+    The one document at which a source's budget ends is taken if that leaves the source nearer to
+    its target. Documents without words use no budget and stay once. Rows that share id
+    and size are taken alike. ``docs`` may have any further columns.
     """
-    taken = mixed(docs, **mix).where("taken > 0").select(F.col("doc_id").alias("id"), F.col("size").alias("words"), "taken").dropDuplicates(["id", "words"])
-    rows = docs.join(taken, docs["doc_id"].eqNullSafe(taken["id"]) & (word_count() == F.col("words")))
-    left = F.least("words", F.col("taken") - F.col("copy") * F.col("words")).cast("int")
-    part = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.lit(1), F.col("left")), " ")
-    rows = rows.withColumn("copy", F.explode(F.sequence(F.lit(0), F.ceil(F.col("taken") / F.col("words")).cast("int") - 1))).withColumn("left", left)
-    whole = F.col("left") == F.col("words")
-    rows = rows.withColumn("text", F.when(whole, F.col("text")).otherwise(part))
-    return rows.withColumn("n_chars", F.when(whole, F.col("n_chars")).otherwise(F.length("text"))).select(docs.columns)
+    copies = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(1).cast("int")
+    taken = mixed(docs, **mix).select(F.col("doc_id").alias("id"), F.col("size").alias("words"), copies.alias("copies")).dropDuplicates(["id", "words"])
+    rows = docs.select(F.col("doc_id").alias("own_id"), word_count().alias("own_words"), F.struct("*").alias("row"))
+    chosen = rows.join(taken.where("copies > 0"), F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_words") == F.col("words")))
+    return chosen.select(F.explode(F.array_repeat("row", F.col("copies"))).alias("row")).select("row.*")
 
 
 def document_mix(spark: SparkSession, base: str) -> DataFrame:

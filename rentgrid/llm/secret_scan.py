@@ -25,10 +25,11 @@ from rentgrid.llm.tables import read
 ASSIGNED = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 KINDS = ("assign", "access", "hex", "format")
 PATTERNS = (("assign", ASSIGNED, 2, 6), ("access", re.compile("AKIA[A-Z0-9]+"), 0, 20), ("hex", re.compile("[0-9a-f]{24,}"), 0, 24))
-# Strings that may be secrets by their format: long ones with a digit.
-CANDIDATE = re.compile("(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}")
-# Learned from at most so many different strings of each kind.
+# Strings that may be secrets by their format.
+CANDIDATE = re.compile("[A-Za-z0-9+/_=-]{12,}")
+# Learned from at most so many different strings of each kind. Longer strings are learned in parts.
 STRINGS = 400
+PART = 200
 # Significance of the test that keeps two states apart.
 ALPHA = 0.05
 # A string is a secret if it is at least e^MARGIN times likelier as a credential.
@@ -46,14 +47,23 @@ def named_secrets(text: str) -> list[Span]:
 
 def candidates(text: str, known: list[Span]) -> Iterator[re.Match]:
     """Long strings of the text that overlap no known secret."""
+    ahead, reach = iter(sorted(known)), 0
+    start, end, _ = next(ahead, (len(text), 0, ""))
     for match in CANDIDATE.finditer(text):
-        if not any(start < match.end() and match.start() < end for start, end, _ in known):
+        while start < match.end():
+            reach = max(reach, end)
+            start, end, _ = next(ahead, (len(text), 0, ""))
+        if reach <= match.start():
             yield match
 
 
+_SYMBOLS = {ord(c): "0" if c.isdigit() else "f" if c in "abcdef" else "z" if c.islower() else "Z" if c.isupper() else "-"
+            for c in map(chr, range(33, 127))}
+
+
 def symbols(string: str) -> str:
     """The string's format: digits, letters a to f, other letters and signs, by case."""
-    return "".join("0" if c.isdigit() else "f" if c in "abcdef" else "z" if c.islower() else "Z" if c.isupper() else "-" for c in string)
+    return string.translate(_SYMBOLS)
 
 
 class Automaton:
@@ -74,6 +84,9 @@ class Automaton:
                 state = self.next[state][symbol]
             self.counts[state][END] = self.counts[state].get(END, 0) + 1
         self._merge_states()
+        # For each state, what each symbol that it knows costs and leads to, and what any other one costs.
+        self.steps = [({s: (math.log((n + 0.05) / (sum(c.values()) + 0.3)), self.next[k].get(s, 0)) for s, n in c.items()},
+                       math.log(0.05 / (sum(c.values()) + 0.3))) for k, c in enumerate(self.counts)]
 
     def _merge_states(self) -> None:
         kept = [0]
@@ -118,9 +131,9 @@ class Automaton:
         doesn't have continues in its first state at the cost of an unseen symbol."""
         state, total = 0, 0.0
         for symbol in symbols(string) + END:
-            counts = self.counts[state]
-            total += math.log((counts.get(symbol, 0) + 0.05) / (sum(counts.values()) + 0.3))
-            state = self.next[state].get(symbol, 0)
+            known, unknown = self.steps[state]
+            cost, state = known.get(symbol, (unknown, 0))
+            total += cost
         return total
 
 
@@ -139,8 +152,8 @@ def learned_formats(docs: DataFrame, text: str = "text") -> Model:
                 known = named_secrets(content)
                 for start, end, kind in known:
                     string = ASSIGNED.match(content, start)[2] if kind == "assign" else content[start:end]
-                    found.add((kind, string[:200]))
-                found.update(("", m[0][:200]) for m in candidates(content, known))
+                    found.update((kind, string[k:k + PART]) for k in range(0, len(string), PART))
+                found.update(("", m[0][k:k + PART]) for m in candidates(content, known) for k in range(0, len(m[0]), PART))
             rows = [(kind, string, hashlib.md5(string.encode()).hexdigest()) for kind, string in found]
             yield pa.record_batch([pa.array(x, pa.string()) for x in (zip(*rows, strict=True) if rows else ((), (), ()))], ["kind", "string", "digest"])
 

@@ -28,6 +28,9 @@ WINDOW = 8
 ORDINARY_BYTES = 8192
 # Labelled texts of each class that the model learns from, at most.
 PER_CLASS = 3000
+# How surprising a word's share of the toxic texts has to be, against the logarithm of the number
+# of words. The few ordinary words that pass by chance matter little, since the savings are calibrated.
+SURPRISE = 1.5
 # A word that sets toxic texts apart is in e^2 times as many of them as of the ordinary texts.
 TOXIC_ODDS = 2.0
 # Parts of the sample that are scored in turn with the toxic words of the others.
@@ -71,7 +74,7 @@ def toxic_words(toxic: list[bytes], ordinary: list[bytes]) -> list[str]:
     """The words that set the toxic texts apart, the surest last.
 
     A likelihood-ratio test decides, whose bound rises with the number of words, so that
-    about one of them passes by chance. A word needs no minimum share of all toxic texts,
+    few of them pass by chance. A word needs no minimum share of all toxic texts,
     which those of a less common language would miss.
     """
     texts = [set(toxic), set(ordinary)]
@@ -82,7 +85,7 @@ def toxic_words(toxic: list[bytes], ordinary: list[bytes]) -> list[str]:
     share = have.sum(axis=0) / max(1, sizes.sum())
     surprise = 2 * (times_log(have, have / np.maximum(1, sizes) / share) + times_log(sizes - have, (1 - have / np.maximum(1, sizes)) / np.maximum(1 - share, 1e-12))).sum(axis=0)
     odds = np.diff(np.log((have + 0.5) / (sizes + 1))[::-1], axis=0)[0]
-    apart = (surprise > 2 * np.log(max(1, len(counts[0] | counts[1])))) & (odds > TOXIC_ODDS)
+    apart = (surprise > SURPRISE * np.log(max(1, len(counts[0] | counts[1])))) & (odds > TOXIC_ODDS)
     return [found[k] for k in np.argsort(surprise, kind="stable") if apart[k]]
 
 
@@ -174,6 +177,12 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out
                        ).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs``, whatever other columns they have, whose text isn't likelier toxic than not."""
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    return toxicity_scores(rows, labels, carried=["row"]).where("predicted = 0").select("row.*")
+
+
 def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
     """Toxicity of every document, learned from the labelled ones."""
     return toxicity_scores(read(spark, base, "documents"), read(spark, base, "labels"))

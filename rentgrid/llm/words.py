@@ -1,7 +1,7 @@
 """Words and word shingles of whole texts as 64-bit hashes.
 
-The functions work with numpy on the UTF-8 bytes of an Arrow column, a few
-megabytes of text at a time, so memory does not follow the batch size. Words
+The functions work with numpy on the UTF-8 bytes of an Arrow column, half a
+megabyte of text at a time, so memory does not follow the batch size. Words
 are runs of bytes other than ASCII white space, with A-Z lower-cased.
 """
 
@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 512 << 10
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32

@@ -52,16 +52,22 @@ def test_each_source_gets_its_target(spark, monkeypatch):
     assert all(abs(taken[s] - targets[s]) <= 0.5 for s in sizes)
 
 
-def test_mixed_rows_hold_the_words_taken(spark):
-    docs = spark.createDataFrame(made_up_documents(), SCHEMA)
-    want = {r.doc_id: r.taken for r in mixing.mixed(docs).collect() if r.taken}
-    got = defaultdict(int)
+def test_mixed_rows_are_whole_and_near_their_targets(spark):
+    rows = made_up_documents()
+    docs = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "1 AS words", "2 AS id", "3 AS taken", "4 AS copies")
+    whole = {r.doc_id: r for r in mixing.mixed(docs).collect()}
     out = mixing.mixed_documents(docs)
     assert out.columns == docs.columns
+    copies, words = defaultdict(int), defaultdict(int)
     for row in out.collect():
-        got[row.doc_id] += len(row.text.split())
-        assert row.n_chars == len(row.text)
-    assert got == want
+        assert tuple(row) == (*rows[row.doc_id], 1, 2, 3, 4)
+        copies[row.doc_id] += 1
+        words[row.source] += whole[row.doc_id].size
+    for doc_id, row in whole.items():
+        assert copies[doc_id] == 1 if row.size == 0 else abs(copies[doc_id] * row.size - row.taken) <= row.size / 2
+    targets = {rows[k][3]: r.target for k, r in whole.items()}
+    largest = max(r.size for r in whole.values())
+    assert all(abs(words[s] - target) <= largest / 2 + 1 for s, target in targets.items())
 
 
 def test_empty_and_odd_tables(spark):

@@ -1,6 +1,7 @@
 import hashlib
 import random
 import re
+import time
 
 from rentgrid.llm import secret_scan
 
@@ -55,3 +56,30 @@ def test_masked_texts(spark):
     assert {r.doc_id: r.text for r in rows}[902] == "secret=token:abcdef password=ab [secret]'"
     empty = docs.limit(0)
     assert secret_scan.scanned(empty).count() == secret_scan.without_secrets(empty).count() == 0
+
+
+def test_short_keys_and_keys_without_digits_are_found_by_their_format(spark):
+    # Invented credentials: mixed-case keys of 12 and 20 characters, some without a digit.
+    rng = random.Random(8)
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+    def key(n, alphabet):
+        return "".join(rng.choice(alphabet) for _ in range(n))
+
+    words = ["".join(rng.choice(["th", "en", "er", "on"]) for _ in range(rng.randrange(1, 10))) for _ in range(3000)]
+    named = [f"password={key(rng.choice([12, 20]), letters + '0123456789' * (k % 2))}" for k in range(300)]
+    docs = spark.createDataFrame([(k, " ".join([*rng.sample(words, 30), secret])) for k, secret in enumerate(named)], "doc_id long, text string")
+    model = secret_scan.learned_formats(docs)
+    for alphabet in (letters, letters + "0123456789"):
+        for length in (12, 20):
+            found = [secret_scan.all_secrets(f"the {key(length, alphabet)} on", model) for _ in range(50)]
+            assert sum(len(spans) == 1 for spans in found) >= 45
+    assert not any(secret_scan.all_secrets(word, model) for word in words)
+
+
+def test_very_long_strings_and_many_secrets_take_little_time():
+    model = ([secret_scan.Automaton(["a1" * 10])], secret_scan.Automaton(["word" * 5]))
+    begin = time.process_time()
+    secret_scan.all_secrets("x" * 1_000_000, model)
+    secret_scan.all_secrets(f"{'0123abcd' * 4} ordinarywords " * 8000, model)
+    assert time.process_time() - begin < 3
