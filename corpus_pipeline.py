@@ -19,14 +19,13 @@ from rentgrid.llm.jaccard_join import joined_groups
 from rentgrid.llm.mixing import mixed_documents
 from rentgrid.llm.secret_scan import without_secrets
 from rentgrid.llm.tables import read, stored
-from rentgrid.llm.toxicity import toxicity_scores
+from rentgrid.llm.toxicity import without_toxic
 from rentgrid.operators.joins import join_small
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without those that are more likely toxic than not."""
-    scores = toxicity_scores(docs, read(spark, sf_dir, "labels"), carried=docs.columns)
-    return scores.where("predicted = 0").select(docs.columns)
+    return without_toxic(docs, read(spark, sf_dir, "labels"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,7 +47,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with the token ids of their texts."""
+    """Documents with the token ids of their texts, and the texts that these decode to."""
     return encoded(docs, os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
 
 
