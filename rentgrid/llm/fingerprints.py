@@ -126,6 +126,37 @@ def differences(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.
     return tuple(np.concatenate(x) for x in zip(*found, strict=True)) if found else (names, digest, sign)
 
 
+def fingerprints(found: tuple[np.ndarray, np.ndarray], rows: int) -> list[str]:
+    """Each row's fingerprint from the (row, digest) of its paragraphs."""
+    sketches = Sketches(rows, CELLS)
+    sketches.add(*found)
+    return sketches.texts()
+
+
+def comparison(texts: pa.Array, others: list[pa.Array]) -> list[pa.Array]:
+    """The fingerprints of ``texts``, then for each of ``others``, whose texts stand beside them, its
+    fingerprints and the likeness of both."""
+    rows = len(texts)
+    own = paragraphs(texts)
+    out = [pa.array(fingerprints(own, rows), pa.string())]
+    for column in others:
+        other = paragraphs(column)
+        total = np.bincount(own[0], minlength=rows) + np.bincount(other[0], minlength=rows)
+        apart = np.bincount(differences(own, other, rows)[0], minlength=rows)
+        out += [pa.array(fingerprints(other, rows), pa.string()), pa.array(1 - apart / np.maximum(1, total), pa.float64())]
+    return out
+
+
+def stored_differences(one: str, other: str) -> tuple[list[int], list[int]] | None:
+    """The digests of the paragraphs that only the first and only the second text has, from their stored
+    fingerprints alone; nothing if these differ in more than fingerprints of this size can tell."""
+    a, b = (np.frombuffer(base64.b64decode(text), "<u8").reshape(-1, 3).T for text in (one, other))
+    sketch = Sketches(1, a.shape[1] // 3)
+    sketch.count, sketch.total, sketch.check = (a - b).astype(np.int64)[0], (a - b)[1], (a - b)[2]
+    _, digest, sign = sketch.peel()
+    return None if sketch.unsolved().any() else (digest[sign > 0].tolist(), digest[sign < 0].tolist())
+
+
 def compared(docs: DataFrame, doc_id: str, text: str, others: list[str]) -> DataFrame:
     """(``doc_id``, fingerprint, then fingerprint_X and likeness_X for each column X of
     ``others``) for every row of ``docs``.
@@ -136,24 +167,11 @@ def compared(docs: DataFrame, doc_id: str, text: str, others: list[str]) -> Data
     """
     columns = ["fingerprint", *(f"{kind}_{x}" for x in others for kind in ("fingerprint", "likeness"))]
 
-    def fingerprints(found: tuple[np.ndarray, np.ndarray], rows: int) -> list[str]:
-        sketches = Sketches(rows, CELLS)
-        sketches.add(*found)
-        return sketches.texts()
-
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for start in range(0, len(whole), 256):
                 batch = whole.slice(start, 256)
-                rows = len(batch)
-                own = paragraphs(batch.column(1))
-                out = [pa.array(fingerprints(own, rows), pa.string())]
-                for k in range(len(others)):
-                    other = paragraphs(batch.column(2 + k))
-                    total = np.bincount(own[0], minlength=rows) + np.bincount(other[0], minlength=rows)
-                    apart = np.bincount(differences(own, other, rows)[0], minlength=rows)
-                    out += [pa.array(fingerprints(other, rows), pa.string()), pa.array(1 - apart / np.maximum(1, total), pa.float64())]
-                yield pa.record_batch([batch.column(0), *out], [doc_id, *columns])
+                yield pa.record_batch([batch.column(0), *comparison(batch.column(1), batch.columns[2:])], [doc_id, *columns])
 
     kinds = ", ".join(f"`{c}` {'double' if c.startswith('likeness') else 'string'}" for c in columns)
     kept = docs.schema[doc_id].dataType.simpleString()

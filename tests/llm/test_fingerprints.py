@@ -39,3 +39,16 @@ def test_likeness_follows_the_edit(spark):
     assert got[100].likeness_edited == 1 and got[100].likeness_next == 0
     assert got[None].fingerprint == got[0].fingerprint == got[None].fingerprint_edited and got[None].likeness_edited == 1
     assert fingerprints.compared(docs.limit(0), "doc_id", "text", ["next"]).count() == 0
+
+
+def test_stored_fingerprints_tell_the_differing_paragraphs():
+    rng = random.Random(3)
+    text = "\n".join(f"line {rng.random()}" for _ in range(300))
+    edited = text.replace("line", "changed", 2) + "\nadded"
+    own, other = found([text]), found([edited])
+    one, two = fingerprints.fingerprints(own, 1)[0], fingerprints.fingerprints(other, 1)[0]
+    a, b = ({*d.tolist()} for _, d in (own, other))
+    removed, added = fingerprints.stored_differences(one, two)
+    assert {*removed} == a - b and {*added} == b - a and len(removed) == 2 and len(added) == 3
+    assert fingerprints.stored_differences(one, one) == ([], [])
+    assert fingerprints.stored_differences(one, fingerprints.fingerprints(found([text[::-1]]), 1)[0]) is None
