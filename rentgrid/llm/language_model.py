@@ -15,7 +15,6 @@ have their smoothed shares of its probability; their counts are joined on Spark.
 
 from __future__ import annotations
 
-import copy
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,7 +33,7 @@ COUNTED = 200_000
 NOISE = 64
 # Words of a token's own class that it is told apart from.
 WORD_NOISE = 4
-BATCH = 1024
+BATCH = 2048
 # Weights that partitions hand on together.
 BLOCK = 1 << 17
 RATE = 0.1
@@ -112,7 +111,9 @@ def log_share(guess: np.ndarray, outputs: np.ndarray, own: np.ndarray) -> np.nda
     step = max(1, (1 << 20) // len(outputs))
     for k in range(0, len(guess), step):
         scores = guess[k:k + step] @ outputs.T
-        scores -= scores.max(axis=1, keepdims=True)
+        if max(scores.max(), -scores.min()) > 60:
+            # Exponentials beyond this could overflow, or vanish from a row's sum.
+            scores -= scores.max(axis=1, keepdims=True)
         chosen = scores[np.arange(len(scores)), own[k:k + step]]
         out[k:k + step] = chosen - np.log(np.exp(scores, out=scores).sum(axis=1))
     return out
@@ -154,12 +155,12 @@ class LogBilinear:
         shares, and the word from words drawn from its class."""
         def step(k: int, index: np.ndarray, slopes: np.ndarray) -> None:
             order = np.argsort(index)
-            ranked = index[order]
+            ranked = index.take(order)
             starts = np.flatnonzero(np.diff(ranked, prepend=-1))
-            found, slope = ranked[starts], np.add.reduceat(slopes[order], starts)
-            seen = state[k][found] + (slope ** 2).mean(axis=1, keepdims=True)
+            found, slope = ranked.take(starts), np.add.reduceat(slopes.take(order, axis=0), starts)
+            seen = state[k].take(found, axis=0) + np.einsum("nd,nd->n", slope, slope)[:, None] / slope.shape[1]
             state[k][found] = seen
-            self.weights[k][found] -= RATE * slope / np.sqrt(seen)
+            self.weights[k][found] = self.weights[k].take(found, axis=0) - slope * (RATE / np.sqrt(seen))
 
         def excess(scores: np.ndarray, noise: np.ndarray) -> np.ndarray:
             return 1 / (1 + np.exp(np.clip(np.log(noise).astype(np.float32) - scores, -30, 30)))
@@ -168,43 +169,46 @@ class LogBilinear:
         summed = np.cumsum(self.share)
         order = chance.permutation(len(tokens))
         for k in range(0, len(order), BATCH):
-            context, token = before[order[k:k + BATCH]], tokens[order[k:k + BATCH]]
-            vectors = inputs[context]
+            context, token = before.take(order[k:k + BATCH], axis=0), tokens.take(order[k:k + BATCH])
+            vectors = inputs.take(context, axis=0)
             guess = np.ones((len(token), DIMENSIONS + 1), np.float32)
             guess[:, :-1] = (vectors * places).sum(axis=1)
-            own = self.owner[token]
+            own = self.owner.take(token)
+            class_out = classes_out.take(own, axis=0)
             noise = np.minimum(np.searchsorted(summed, chance.random(NOISE)), len(summed) - 1)
             wrong = excess(guess @ classes_out[noise].T, NOISE * self.share[noise])
-            right = (excess((guess * classes_out[own]).sum(axis=1), NOISE * self.share[own]) - 1)[:, None]
-            back = wrong @ classes_out[noise] + right * classes_out[own]
+            right = (excess(np.einsum("nd,nd->n", guess, class_out), NOISE * self.share[own]) - 1)[:, None]
+            back = wrong @ classes_out[noise] + right * class_out
             # Words of a class have similar shares, so each is drawn as often. A class of one word needs no choice.
             some = np.flatnonzero(self.sizes[own] > 1)
             size = self.sizes[own[some]][:, None]
             drawn = np.column_stack([token[some], self.starts[own[some]][:, None] + (chance.random((len(some), WORD_NOISE)) * size).astype(int)])
-            outputs = words_out[drawn]
-            errors = excess(np.einsum("nkd,nd->nk", outputs, guess[some]), WORD_NOISE / size)
+            outputs, guessed = words_out.take(drawn, axis=0), guess.take(some, axis=0)
+            errors = excess(np.einsum("nkd,nd->nk", outputs, guessed), WORD_NOISE / size)
             errors[:, 0] -= 1
             back[some] += np.einsum("nk,nkd->nd", errors, outputs)
             back = back[:, None, :-1]
             step(2, np.concatenate([noise, own]), np.concatenate([wrong.T @ guess, right * guess]))
             if len(some):
-                step(1, drawn.ravel(), (errors[:, :, None] * guess[some][:, None]).reshape(-1, DIMENSIONS + 1))
+                step(1, drawn.ravel(), (errors[:, :, None] * guessed[:, None]).reshape(-1, DIMENSIONS + 1))
             step(0, context.ravel(), (back * places).reshape(-1, DIMENSIONS))
             step(3, np.arange(CONTEXT), (back * vectors).sum(axis=0))
 
 
-def trained_model(texts: DataFrame, vocabulary: Vocabulary) -> LogBilinear:
+def trained_model(texts: DataFrame, vocabulary: Vocabulary, shared: Broadcast) -> LogBilinear:
     """Each round trains on its share of every partition of ``texts`` (text, turn) from the same
     weights, then takes their mean, weighted by tokens. There are as many partitions as
-    cores, since each hands on all weights."""
+    cores, since each hands on all weights. ``shared`` is the vocabulary as the tasks have it already;
+    the weights go to them in half precision and are withdrawn after each round."""
     model = LogBilinear(vocabulary.share)
     context = texts.sparkSession.sparkContext
     for turn in range(ROUNDS):
-        sent = context.broadcast((vocabulary, model))
+        sent = context.broadcast([w.astype(np.float16) for w in model.weights])
 
         def learn(batches: Iterator[pa.RecordBatch], turn: int = turn, sent: Broadcast = sent) -> Iterator[pa.RecordBatch]:
-            vocabulary, before_it = sent.value
-            own, seen = copy.deepcopy(before_it), 0
+            vocabulary, seen = shared.value, 0
+            own, old = LogBilinear(vocabulary.share), sent.value
+            own.weights = [w.astype(np.float32) for w in old]
             state = [np.full_like(w[:, :1], 0.01) for w in own.weights]
             chance = np.random.default_rng(turn)
             for batch in batches:
@@ -215,7 +219,7 @@ def trained_model(texts: DataFrame, vocabulary: Vocabulary) -> LogBilinear:
                     seen += len(tokens)
             if seen:
                 # Changes are small, so half precision is enough for them and halves the shuffle.
-                flat = np.concatenate([(w - old).ravel() for w, old in zip(own.weights, before_it.weights, strict=True)]).astype(np.float16)
+                flat = np.concatenate([(w - o).ravel() for w, o in zip(own.weights, old, strict=True)]).astype(np.float16)
                 for at in range(0, len(flat), BLOCK):
                     yield pa.record_batch([[at], [flat[at:at + BLOCK].tobytes()], [seen]], ["at", "value", "seen"])
 
@@ -226,6 +230,7 @@ def trained_model(texts: DataFrame, vocabulary: Vocabulary) -> LogBilinear:
 
         found = (texts.where(F.col("turn") == turn).select("text").coalesce(context.defaultParallelism)
                  .mapInArrow(learn, "at long, value binary, seen long").groupBy("at").applyInArrow(mean, "at long, value binary").collect())
+        sent.destroy()
         if found:
             flat = np.frombuffer(b"".join(bytes(row.value) for row in sorted(found)), np.float32)
             parts = np.split(flat, np.cumsum([w.size for w in model.weights])[:-1])
@@ -248,11 +253,12 @@ def scored(docs: DataFrame, folds: int = 5, held_out: int = 1) -> DataFrame:
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     top = most_frequent(counts, "n", COUNTED).orderBy("word").toPandas()
     vocabulary = Vocabulary(top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64), training.count(), total, distinct)
-    model = trained_model(training.select("text", F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)).alias("turn")), vocabulary)
-    sent = docs.sparkSession.sparkContext.broadcast((vocabulary, model))
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    model = trained_model(training.select("text", F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)).alias("turn")), vocabulary, shared)
+    sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, model = sent.value
+        vocabulary, model = shared.value, sent.value
         for whole in batches:
             for first, data, offsets in words.byte_slices(whole.column(2)):
                 hashes, bounds = words.word_hashes(data, offsets)
