@@ -158,9 +158,12 @@ def learned_formats(docs: DataFrame, text: str = "text") -> Model:
             yield pa.record_batch([pa.array(x, pa.string()) for x in (zip(*rows, strict=True) if rows else ((), (), ()))], ["kind", "string", "digest"])
 
     found = docs.select(F.coalesce(text, F.lit("")).alias("text")).mapInArrow(collect, "kind string, string string, digest string")
-    place = F.row_number().over(Window.partitionBy("kind").orderBy("digest"))
+    found = found.distinct().withColumn("part", F.substring("digest", -1, 1))
+    # The smallest digests of each part first, so that no task sorts all strings of a kind.
+    for keys in (["kind", "part"], ["kind"]):
+        found = found.withColumn("place", F.row_number().over(Window.partitionBy(*keys).orderBy("digest"))).where(F.col("place") <= STRINGS)
     strings: dict[str, list[str]] = {}
-    for row in found.distinct().withColumn("place", place).where(F.col("place") <= STRINGS).orderBy("kind", "place").collect():
+    for row in found.orderBy("kind", "place").collect():
         strings.setdefault(row.kind, []).append(row.string)
     ordinary = strings.pop("", None)
     return ([Automaton(strings[kind]) for kind in sorted(strings)], Automaton(ordinary)) if strings and ordinary else None
@@ -214,8 +217,12 @@ def without_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
             end = max(end, stop)
         return "".join(parts) + text[end:]
 
-    hide = F.pandas_udf(lambda texts: texts.map(masked, na_action="ignore"), "string")
-    hidden = docs.withColumn("text", hide("text"))
+    def hide(texts: pa.Array) -> pa.Array:
+        # A few texts at a time, since a batch of them takes much more memory as Python strings.
+        parts = (texts.slice(k, 256).to_pylist() for k in range(0, len(texts), 256))
+        return pa.chunked_array([pa.array([t and masked(t) for t in part], pa.string()) for part in parts], pa.string()).combine_chunks()
+
+    hidden = docs.withColumn("text", F.arrow_udf(hide, "string")("text"))
     return hidden.withColumn("n_chars", F.when(F.col("n_chars").isNotNull(), F.length("text"))).select(docs.columns)
 
 
