@@ -74,24 +74,6 @@ def avg_room_size(formatted: DataFrame, by: str = "propertyType", on_zero: str =
         F.avg(F.when(usable, _divide(on_zero)(F.col("size"), _rooms_and_baths()))).alias("avg_room_size"))
 
 
-def reported_kpis(formatted: DataFrame) -> dict[str, DataFrame]:
-    """The five reported KPIs, keyed kpi1..kpi5, each as (group value, figure)."""
-    return {
-        "kpi1": incidents_per_listing_reported(formatted),
-        "kpi2": avg_rooms_and_bathrooms(formatted),
-        "kpi3": avg_sqm_price(formatted),
-        "kpi4": incidents_by_neighborhood(formatted),
-        "kpi5": avg_room_size(formatted),
-    }
-
-
-def as_key_value(kpi: str, report: DataFrame) -> DataFrame:
-    """A report as (kpi, group_key, value) rows."""
-    key, value = report.columns
-    return report.select(F.lit(kpi).alias("kpi"), F.col(key).cast("string").alias("group_key"),
-                         F.col(value).cast("double").alias("value"))
-
-
 def group_sums(formatted: DataFrame) -> DataFrame:
     """The formatted zone reduced to one row per (district, propertyType,
     neighborhood_id) with the sums and counts every reported KPI needs.
