@@ -11,6 +11,7 @@
         [--source-option kafka.bootstrap.servers=HOST:PORT ...] \
         [--sink-option kafka.bootstrap.servers=HOST:PORT ...] [--quarantine-option KEY=VALUE ...]
     python -m rentgrid hours --model MODEL --source TOPIC --sink OUT_TOPIC --checkpoint DIR [options as for score]
+    python -m rentgrid unique --source TOPIC --sink OUT_TOPIC --checkpoint DIR [options as for score]
 
 Each stage reads what the previous one wrote, so each can be rerun alone.
 """
@@ -54,9 +55,11 @@ def arguments(argv=None) -> argparse.Namespace:
     t = sub.add_parser("train")
     t.add_argument("--zone", required=True)
     t.add_argument("--model", required=True)
-    for stage, sides in (("score", ("source", "sink", "quarantine")), ("hours", ("source", "sink"))):
+    for stage, sides in (("score", ("source", "sink", "quarantine")), ("hours", ("source", "sink")),
+                         ("unique", ("source", "sink"))):
         s = sub.add_parser(stage)
-        s.add_argument("--model", required=True)
+        if stage != "unique":
+            s.add_argument("--model", required=True)
         s.add_argument("--checkpoint", required=True)
         for side in sides:
             s.add_argument(f"--{side}", required=True)
@@ -90,6 +93,9 @@ def main(argv=None) -> None:
         from rentgrid.streaming.hours import run_hourly_predictions
         source, sink = scoring_topics(args)
         run_hourly_predictions(spark, source, args.model, sink, args.checkpoint).awaitTermination()
+    elif args.stage == "unique":
+        from rentgrid.streaming.repeats import run_unique_offers
+        run_unique_offers(spark, *scoring_topics(args), args.checkpoint).awaitTermination()
     else:
         from rentgrid.streaming.offers import run_scoring
         source, sink, quarantine = scoring_topics(args)

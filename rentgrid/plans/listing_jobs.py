@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentgrid.functions.columns import snapshot_date
-from rentgrid.operators import listings
+from rentgrid.operators import history, listings
 from rentgrid.operators.lookups import resolve
 from rentgrid.plans.inputs import FLAT_LISTINGS_SQL, LATEST_LISTINGS_SQL, Inputs, _flat_select
+from rentgrid.session import fresh_run_dir
+from rentgrid.sources.history import read_history, write_history
 
 
 def flatten_listings(spark: SparkSession, base: str) -> DataFrame:
@@ -175,3 +177,21 @@ steps AS (SELECT a.district, a.days, count(*) FILTER (WHERE gone) AS ended,
 SELECT district, days, at_risk, ended,
        (SELECT product(1 - b.ended / b.at_risk) FROM steps b WHERE b.district IS NOT DISTINCT FROM a.district AND b.days <= a.days) AS still_listed
 FROM steps a WHERE ended > 0"""
+
+
+def build_listing_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every state that each listing was offered in, with the dates it held, as stored in a history table."""
+    path = fresh_run_dir(spark, "history")
+    write_history(Inputs(spark, base).raw_listings, path)
+    return read_history(spark, path).select(*history.HISTORY_COLUMNS)
+
+
+_STATE = ", ".join(history.STATE)
+BUILD_LISTING_HISTORY_SQL = f"""
+WITH days AS (SELECT DISTINCT {_STATE}, CAST(try_strptime(left(snapshot, 10), '%Y_%m_%d') AS DATE) AS date FROM listings),
+dates AS (SELECT date, row_number() OVER (ORDER BY date) AS place, lead(date) OVER (ORDER BY date) AS next
+          FROM (SELECT DISTINCT date FROM days WHERE date IS NOT NULL)),
+runs AS (SELECT days.*, place, next, place - row_number() OVER (PARTITION BY {_STATE} ORDER BY place) AS run
+         FROM days JOIN dates ON days.date = dates.date)
+SELECT {_STATE}, min(date) AS valid_from, arg_max(struct_pack(n := next), place).n AS valid_to
+FROM runs GROUP BY {_STATE}, run"""

@@ -15,7 +15,7 @@ from rentgrid.plans.inputs import FORMATTED_SQL, STREAMED_LISTINGS_SQL, Inputs
 from rentgrid.plans.training import _trained
 from rentgrid.session import fresh_run_dir
 from rentgrid.sources.tables import table_path
-from rentgrid.streaming import hours, offers
+from rentgrid.streaming import hours, offers, repeats
 from rentgrid.streaming import listings as listing_stream
 from rentgrid.streaming.io import Topic, read_batches
 
@@ -46,6 +46,14 @@ def stream_predictions_by_hour(spark: SparkSession, base: str) -> DataFrame:
     return hours.read_hourly_predictions(spark, sink)
 
 
+def stream_unique_offers(spark: SparkSession, base: str) -> DataFrame:
+    """Each offer of the recorded topic once, however frequently and late the broker delivered it."""
+    run = fresh_run_dir(spark, "unique-offers")
+    sink = Topic("parquet", f"{run}/offers")
+    repeats.run_unique_offers(spark, _topic(base), sink, f"{run}/checkpoint", DRAIN).awaitTermination()
+    return read_batches(spark, sink, repeats.OFFER_SCHEMA).select(*repeats.OFFER_SCHEMA.fieldNames())
+
+
 def stream_offer_stats_by_neighborhood(spark: SparkSession, base: str) -> DataFrame:
     """Running offer statistics per neighborhood id once the whole topic is read."""
     run = fresh_run_dir(spark, "offer-stats")

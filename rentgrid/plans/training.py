@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentgrid.operators import rooms
+from rentgrid.operators import drift, rooms
+from rentgrid.operators.messages import parse_messages
 from rentgrid.plans.consolidation import run_consolidation
 from rentgrid.plans.inputs import FORMATTED_SQL, Inputs
 from rentgrid.session import fresh_run_dir
@@ -107,3 +108,38 @@ def room_classifier_confusion(spark: SparkSession, base: str) -> DataFrame:
     formatted = spark.read.parquet(zone).select("propertyCode", "neighborhood_id", "rooms", "price")
     test = _sides(formatted).where(F.col("side") == "test")
     return rooms.confusion(rooms.load_model(model_path).transform(test))
+
+
+def room_model_input_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Per day, how far the offers' prices and neighborhoods are from the training examples."""
+    inputs = Inputs(spark, base)
+    return drift.input_drift(parse_messages(inputs.tables.rent_messages), inputs.formatted)
+
+
+ROOM_MODEL_INPUT_DRIFT_SQL = f"""
+WITH {_EXAMPLES_SQL},
+m AS (SELECT epoch_us("timestamp") AS t, string_split(decode(value), ',') AS f FROM rent_messages WHERE value IS NOT NULL),
+offers AS (
+  SELECT DATE '1970-01-01' + CAST(floor(t / 86400000000) AS INTEGER) AS day, f[2] AS id, TRY_CAST(f[3] AS INTEGER) AS price
+  FROM m WHERE len(f) >= 3 AND regexp_full_match(f[3], '[+-]?[0-9]+') AND TRY_CAST(f[3] AS INTEGER) IS NOT NULL),
+days AS (SELECT day, count(*) AS offers,
+                count(*) FILTER (WHERE id NOT IN (SELECT neighborhood_id FROM formatted)) / count(*) AS unknown_share
+         FROM offers GROUP BY day),
+total AS (SELECT count(*) AS examples FROM examples),
+learned_prices AS (SELECT price_feature AS x, count(*) AS n FROM examples GROUP BY 1),
+day_prices AS (SELECT day, CAST(price AS DOUBLE) AS x, count(*) AS n FROM offers GROUP BY 1, 2),
+steps AS (
+  SELECT d.day, d.offers, sum(coalesce(l.n, 0)) OVER w AS learned, sum(coalesce(o.n, 0)) OVER w AS offered
+  FROM days d CROSS JOIN (SELECT x FROM learned_prices UNION SELECT x FROM day_prices) p
+  LEFT JOIN learned_prices l ON l.x = p.x LEFT JOIN day_prices o ON o.x = p.x AND o.day = d.day
+  WINDOW w AS (PARTITION BY d.day ORDER BY p.x)),
+price_gaps AS (SELECT day, max(abs(learned / examples - offered / offers)) AS gap FROM steps, total GROUP BY day),
+learned_ids AS (SELECT neighborhood_id AS id, count(*) AS n FROM examples GROUP BY 1),
+day_ids AS (SELECT day, id, count(*) AS n FROM offers GROUP BY 1, 2),
+id_gaps AS (
+  SELECT d.day, sum(abs(coalesce(l.n, 0) / examples - coalesce(o.n, 0) / d.offers)) / 2 AS gap
+  FROM total, days d CROSS JOIN (SELECT id FROM learned_ids UNION SELECT id FROM day_ids) i
+  LEFT JOIN learned_ids l ON l.id = i.id LEFT JOIN day_ids o ON o.id = i.id AND o.day = d.day GROUP BY d.day)
+SELECT d.day, d.offers, d.unknown_share, CASE WHEN examples > 0 THEN p.gap END AS price_gap,
+       CASE WHEN examples > 0 THEN i.gap END AS neighborhood_gap
+FROM total, days d JOIN price_gaps p ON p.day = d.day JOIN id_gaps i ON i.day = d.day"""
