@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentgrid.functions.columns import snapshot_date
-from rentgrid.operators import history, listings
+from rentgrid.operators import history, homes, listings
 from rentgrid.operators.lookups import resolve
 from rentgrid.plans.inputs import FLAT_LISTINGS_SQL, LATEST_LISTINGS_SQL, Inputs, _flat_select
 from rentgrid.session import fresh_run_dir
@@ -195,3 +195,24 @@ runs AS (SELECT days.*, place, next, place - row_number() OVER (PARTITION BY {_S
          FROM days JOIN dates ON days.date = dates.date)
 SELECT {_STATE}, min(date) AS valid_from, arg_max(struct_pack(n := next), place).n AS valid_to
 FROM runs GROUP BY {_STATE}, run"""
+
+
+def group_relisted_homes(spark: SparkSession, base: str) -> DataFrame:
+    """Each listing code with the home that it offers, which may have had other codes before."""
+    return homes.relisted_homes(Inputs(spark, base).raw_listings)
+
+
+GROUP_RELISTED_HOMES_SQL = r"""
+WITH RECURSIVE marks AS (
+  SELECT DISTINCT propertyCode AS code, thumbnail AS mark, CAST(NULL AS DOUBLE) AS size FROM listings WHERE regexp_matches(thumbnail, '\S')
+  UNION SELECT DISTINCT propertyCode, externalReference, size FROM listings
+  WHERE regexp_matches(externalReference, '\S') AND size <> 0),
+links AS (SELECT DISTINCT a.code AS a, b.code AS b FROM marks a JOIN marks b
+          ON a.mark = b.mark AND a.size IS NOT DISTINCT FROM b.size AND a.code <> b.code),
+reach AS (SELECT a AS code, b AS other FROM links UNION SELECT r.code, l.b FROM reach r JOIN links l ON r.other = l.a),
+codes AS (SELECT propertyCode AS code, min(CAST(try_strptime(left(snapshot, 10), '%Y_%m_%d') AS DATE)) AS first_seen,
+                 max(CAST(try_strptime(left(snapshot, 10), '%Y_%m_%d') AS DATE)) AS last_seen FROM listings GROUP BY 1),
+home AS (SELECT c.*, least(code, coalesce((SELECT min(other) FROM reach r WHERE r.code = c.code), code)) AS home_code FROM codes c)
+SELECT code AS propertyCode, home_code, count(*) OVER w AS codes, min(first_seen) OVER w AS first_seen,
+       max(last_seen) OVER w AS last_seen
+FROM home WINDOW w AS (PARTITION BY home_code)"""
