@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentgrid.operators import lookups, market
+from rentgrid.operators import lookups, market, places
 from rentgrid.plans.incident_jobs import YEARLY_INCIDENTS_BY_NEIGHBORHOOD_SQL, yearly_incidents_by_neighborhood
 from rentgrid.plans.income_jobs import INCOME_BY_NEIGHBORHOOD_YEAR_SQL, income_by_neighborhood_year
 from rentgrid.plans.inputs import (FLAT_LISTINGS_SQL, FORMATTED_SQL, LATEST_LISTINGS_SQL, RESOLVED_LISTINGS_SQL, THEFT_SQL,
@@ -149,3 +149,26 @@ SELECT ids.neighborhood_id,
        coalesce(t.n, 0) AS incident_rows, coalesce(f.n, 0) AS formatted
 FROM ids LEFT JOIN l USING (neighborhood_id) LEFT JOIN e USING (neighborhood_id)
 LEFT JOIN t USING (neighborhood_id) LEFT JOIN f USING (neighborhood_id)"""
+
+
+def locate_unmatched_listings(spark: SparkSession, base: str) -> DataFrame:
+    """The neighborhood id of the nearest known listing, for listings that no lookup name matches."""
+    inputs = Inputs(spark, base)
+    return places.located_listings(inputs.raw_listings, inputs.rent_names)
+
+
+LOCATE_UNMATCHED_LISTINGS_SQL = """
+WITH placed AS (SELECT DISTINCT propertyCode, neighborhood, latitude, longitude, r._id AS id
+                FROM listings l LEFT JOIN rent_lookup r ON l.neighborhood = r.ne
+                WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180),
+known AS (SELECT latitude AS lat, longitude AS lon, min(id) AS id FROM placed WHERE id IS NOT NULL GROUP BY 1, 2),
+spots AS (SELECT DISTINCT latitude, longitude FROM placed WHERE id IS NULL),
+pairs AS (SELECT latitude, longitude, id, 2 * 6371000 * asin(sqrt(least(1, pow(sin(radians(lat - latitude) / 2), 2)
+            + cos(radians(latitude)) * cos(radians(lat)) * pow(sin(radians(lon - longitude) / 2), 2)))) AS metres
+          FROM spots CROSS JOIN known),
+nearest AS (SELECT latitude, longitude, min(metres) AS distance_m FROM pairs GROUP BY 1, 2),
+found AS (SELECT n.latitude, n.longitude, n.distance_m, min(p.id) AS neighborhood_id FROM nearest n
+          JOIN pairs p ON p.latitude = n.latitude AND p.longitude = n.longitude AND p.metres <= n.distance_m + 0.001
+          GROUP BY 1, 2, 3)
+SELECT propertyCode, neighborhood, p.latitude, p.longitude, neighborhood_id, distance_m
+FROM placed p LEFT JOIN found f ON p.latitude = f.latitude AND p.longitude = f.longitude WHERE p.id IS NULL"""
