@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentgrid.llm.blocks import paired_blocks
-from rentgrid.llm.components import connected_components, spanning_links
+from rentgrid.llm.components import spanning_links
 from rentgrid.llm.tables import read, stored
+from rentgrid.operators.components import connected_components
 
 BLOCK_DIMENSIONS = 8
 # Vectors of one side that a task compares at once.

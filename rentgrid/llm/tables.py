@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rentgrid.session import fresh_run_dir
+from rentgrid.sources.sinks import stored as stored
 
 # A word is a run of characters other than the six ASCII white-space ones.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -15,14 +15,6 @@ def read(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base}/{name}.parquet")
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written once to the shared work folder and read back, so that later
-    jobs neither repeat its work nor depend on the executors that did it."""
-    path = fresh_run_dir(df.sparkSession, purpose)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def fold(doc_id: str | Column, folds: int) -> Column:
     """A repeatable fold number from the CRC-32 of the id written as text."""
     column = F.col(doc_id) if isinstance(doc_id, str) else doc_id
