@@ -1,10 +1,11 @@
 """Probability of whole texts by a log-bilinear neural language model.
 
 The model predicts each token from the three before it: their vectors, weighted by
-position, are summed to one vector. Its products with the vectors of all classes of words,
-normalised, give the probability of the token's class, and those with the vectors of the
-words in that class the probability of the word. The classes have about equal shares of
-the tokens, so a token costs about the square root of the vocabulary. The weights are
+position, are summed to one vector. Its products with the vectors of all groups of words,
+normalised, give the probability of the token's group, those with the vectors of the classes
+in that group the probability of its class, and those with the vectors of the words in that class
+the probability of the word. Groups and classes have about equal shares of the tokens, so a
+token costs less than the square root of the vocabulary. The weights are
 trained with numpy by noise-contrastive estimation, in parallel on all partitions, and
 averaged after each round.
 
@@ -31,8 +32,8 @@ CONTEXT = 3
 # Words with vectors, whose counts every task knows, at most.
 COUNTED = 200_000
 NOISE = 64
-# Words of a token's own class that it is told apart from.
-WORD_NOISE = 4
+# Members of a token's own group or class that it is told apart from.
+MEMBER_NOISE = 2
 BATCH = 2048
 # Weights that partitions hand on together.
 BLOCK = 1 << 17
@@ -96,10 +97,10 @@ def positions(numbers: np.ndarray, bounds: np.ndarray, end: int) -> tuple[np.nda
     return before, tokens, text
 
 
-def class_starts(share: np.ndarray) -> np.ndarray:
-    """First word of each class: runs of words with about equal shares together, as many as
-    the square root of their number; a word with a larger share is a class of its own."""
-    width = 1 / np.ceil(np.sqrt(len(share)))
+def class_starts(share: np.ndarray, classes: float) -> np.ndarray:
+    """First member of each of about so many classes: runs of members with about equal shares
+    together; a member with a larger share is a class of its own."""
+    width = 1 / np.ceil(classes)
     run = ((np.cumsum(share) - share) / width).astype(int)
     large = share >= width
     return np.flatnonzero((np.diff(run, prepend=-1) != 0) | large | np.append(False, large[:-1]))
@@ -120,39 +121,49 @@ def log_share(guess: np.ndarray, outputs: np.ndarray, own: np.ndarray) -> np.nda
 
 
 class LogBilinear:
-    """Input vectors, output vectors of words and of classes, each with its bias last, and
+    """Input vectors, output vectors of words, classes and groups, each with its bias last, and
     position weights of the model."""
 
     def __init__(self, share: np.ndarray) -> None:
-        self.starts = class_starts(share)
-        self.sizes = np.diff(self.starts, append=len(share))
-        self.owner = np.repeat(np.arange(len(self.starts)), self.sizes)
-        self.share = np.add.reduceat(share, self.starts)
+        shares, self.starts, self.sizes, self.owner = [share], [], [], []
+        for classes in (2 * np.sqrt(len(share)), np.sqrt(2 * np.sqrt(len(share)))):
+            self.starts.insert(0, class_starts(shares[0], classes))
+            self.sizes.insert(0, np.diff(self.starts[0], append=len(shares[0])))
+            self.owner.insert(0, np.repeat(np.arange(len(self.starts[0])), self.sizes[0]))
+            shares.insert(0, np.add.reduceat(shares[0], self.starts[0]))
+        self.share = shares[0]
+        within = [self.share, *(x / above[owner] for x, above, owner in zip(shares[1:], shares, self.owner, strict=False))]
         start = np.random.default_rng(5)
         self.weights = [start.normal(0, 0.1, (len(share), DIMENSIONS)).astype(np.float32),
-                        *(np.column_stack([np.zeros((len(x), DIMENSIONS)), np.log(x)]).astype(np.float32) for x in (share / self.share[self.owner], self.share)),
+                        *(np.column_stack([np.zeros((len(x), DIMENSIONS)), np.log(x)]).astype(np.float32) for x in reversed(within)),
                         np.full((CONTEXT, DIMENSIONS), 1 / CONTEXT, np.float32)]
 
+    def path(self, tokens: np.ndarray) -> list[np.ndarray]:
+        """The group, class and word of each token."""
+        classes = self.owner[1].take(tokens)
+        return [self.owner[0].take(classes), classes, tokens]
+
     def log_probabilities(self, before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """Natural logarithms of the tokens' normalised probabilities."""
-        inputs, words_out, classes_out, places = self.weights
+        inputs, words_out, classes_out, groups_out, places = self.weights
         out = np.empty(len(tokens))
         for k in range(0, len(tokens), 1 << 18):
             order = np.argsort(tokens[k:k + (1 << 18)], kind="stable") + k
-            token = tokens[order]
-            guess = np.ones((len(token), DIMENSIONS + 1), np.float32)
+            path = self.path(tokens[order])
+            guess = np.ones((len(order), DIMENSIONS + 1), np.float32)
             guess[:, :-1] = sum(inputs[before[order, j]] * places[j] for j in range(CONTEXT))
-            found = log_share(guess, classes_out, self.owner[token])
-            bounds = np.searchsorted(token, np.append(self.starts, len(self.owner)))
-            for c in np.flatnonzero((np.diff(bounds) > 0) & (self.sizes > 1)):
-                rows, first = slice(bounds[c], bounds[c + 1]), self.starts[c]
-                found[rows] += log_share(guess[rows], words_out[first:first + self.sizes[c]], token[rows] - first)
+            found = log_share(guess, groups_out, path[0])
+            for above, own, starts, sizes, vectors in zip(path, path[1:], self.starts, self.sizes, (classes_out, words_out), strict=False):
+                bounds = np.searchsorted(above, np.arange(len(starts) + 1))
+                for c in np.flatnonzero((np.diff(bounds) > 0) & (sizes > 1)):
+                    rows, first = slice(bounds[c], bounds[c + 1]), starts[c]
+                    found[rows] += log_share(guess[rows], vectors[first:first + sizes[c]], own[rows] - first)
             out[order] = found
         return out
 
     def train(self, before: np.ndarray, tokens: np.ndarray, state: list[np.ndarray], chance: np.random.Generator) -> None:
-        """One pass over the tokens: the class of each is told apart from classes drawn by their
-        shares, and the word from words drawn from its class."""
+        """One pass over the tokens: the group of each is told apart from groups drawn by their
+        shares, its class from classes drawn from its group, and the word from words drawn from its class."""
         def step(k: int, index: np.ndarray, slopes: np.ndarray) -> None:
             order = np.argsort(index)
             ranked = index.take(order)
@@ -165,34 +176,37 @@ class LogBilinear:
         def excess(scores: np.ndarray, noise: np.ndarray) -> np.ndarray:
             return 1 / (1 + np.exp(np.clip(np.log(noise).astype(np.float32) - scores, -30, 30)))
 
-        inputs, words_out, classes_out, places = self.weights
+        inputs, _, _, groups_out, places = self.weights
         summed = np.cumsum(self.share)
         order = chance.permutation(len(tokens))
         for k in range(0, len(order), BATCH):
-            context, token = before.take(order[k:k + BATCH], axis=0), tokens.take(order[k:k + BATCH])
+            context, path = before.take(order[k:k + BATCH], axis=0), self.path(tokens.take(order[k:k + BATCH]))
             vectors = inputs.take(context, axis=0)
-            guess = np.ones((len(token), DIMENSIONS + 1), np.float32)
+            guess = np.ones((len(context), DIMENSIONS + 1), np.float32)
             guess[:, :-1] = (vectors * places).sum(axis=1)
-            own = self.owner.take(token)
-            class_out = classes_out.take(own, axis=0)
-            noise = np.minimum(np.searchsorted(summed, chance.random(NOISE)), len(summed) - 1)
-            wrong = excess(guess @ classes_out[noise].T, NOISE * self.share[noise])
-            right = (excess(np.einsum("nd,nd->n", guess, class_out), NOISE * self.share[own]) - 1)[:, None]
-            back = wrong @ classes_out[noise] + right * class_out
-            # Words of a class have similar shares, so each is drawn as often. A class of one word needs no choice.
-            some = np.flatnonzero(self.sizes[own] > 1)
-            size = self.sizes[own[some]][:, None]
-            drawn = np.column_stack([token[some], self.starts[own[some]][:, None] + (chance.random((len(some), WORD_NOISE)) * size).astype(int)])
-            outputs, guessed = words_out.take(drawn, axis=0), guess.take(some, axis=0)
-            errors = excess(np.einsum("nkd,nd->nk", outputs, guessed), WORD_NOISE / size)
-            errors[:, 0] -= 1
-            back[some] += np.einsum("nk,nkd->nd", errors, outputs)
+            # All groups are scored, and each counts as noise as often as it was drawn.
+            drawn = np.bincount(np.minimum(np.searchsorted(summed, chance.random(NOISE)), len(summed) - 1), minlength=len(summed))
+            taken = excess(guess @ groups_out.T, NOISE * self.share)
+            errors, here = taken * drawn.astype(np.float32), (np.arange(len(guess)), path[0])
+            errors[here] += taken[here] - 1
+            back = errors @ groups_out
+            steps = [(3, np.arange(len(summed)), errors.T @ guess)]
+            for level, above, own, starts, sizes in zip((2, 1), path, path[1:], self.starts, self.sizes, strict=False):
+                # Members of a class have similar shares, so each is drawn as often. A class of one needs no choice.
+                some = np.flatnonzero(sizes[above] > 1)
+                if not len(some):
+                    continue
+                size = sizes[above[some]][:, None]
+                drawn = np.column_stack([own[some], starts[above[some]][:, None] + (chance.random((len(some), MEMBER_NOISE)) * size).astype(int)])
+                outputs, guessed = self.weights[level].take(drawn, axis=0), guess.take(some, axis=0)
+                errors = excess(np.einsum("nkd,nd->nk", outputs, guessed), MEMBER_NOISE / size)
+                errors[:, 0] -= 1
+                back[some] += np.einsum("nk,nkd->nd", errors, outputs)
+                steps.append((level, drawn.ravel(), (errors[:, :, None] * guessed[:, None]).reshape(-1, DIMENSIONS + 1)))
             back = back[:, None, :-1]
-            step(2, np.concatenate([noise, own]), np.concatenate([wrong.T @ guess, right * guess]))
-            if len(some):
-                step(1, drawn.ravel(), (errors[:, :, None] * guessed[:, None]).reshape(-1, DIMENSIONS + 1))
-            step(0, context.ravel(), (back * places).reshape(-1, DIMENSIONS))
-            step(3, np.arange(CONTEXT), (back * vectors).sum(axis=0))
+            for level, index, slopes in [*steps, (0, context.ravel(), (back * places).reshape(-1, DIMENSIONS)),
+                                         (4, np.arange(CONTEXT), (back * vectors).sum(axis=0))]:
+                step(level, index, slopes)
 
 
 def trained_model(texts: DataFrame, vocabulary: Vocabulary, shared: Broadcast) -> LogBilinear:
