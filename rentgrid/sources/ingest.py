@@ -147,11 +147,37 @@ def read_collection(spark: SparkSession, location: str, schema: T.StructType, fm
                                       f.name, f.dataType).alias(f.name) for f in schema])
 
 
+def read_json_arrays(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The records of files that each hold one JSON array, with the columns ``schema`` and ``source_file``,
+    the file's name. A record that can't be read fails the job.
+
+    Files are cut at every closing brace, so several tasks can read one file and each reads its part
+    once. That suits flat records without braces in their texts. Files in which any piece is not
+    a whole record are found first and read as a whole, each by one task.
+    """
+    file = [F.col("_metadata.file_path").alias("__path"), F.col("_metadata.file_name").alias("source_file")]
+    text = F.regexp_replace("value", r"\A\s*[\[,]\s*(?=\{)", "")
+    broken = "__broken"
+    parsed = F.from_json(F.concat(text, F.lit("}")), T.StructType([*schema, T.StructField(broken, T.StringType())]),
+                         {"columnNameOfCorruptRecord": broken})
+    pieces = spark.read.option("lineSep", "}").text(path).select("value", *file)
+    last = F.col("value").rlike(r"\A\s*\]\s*\z")
+    whole_record = F.col("value").rlike(r"\A\s*[\[,]\s*\{") & F.is_valid_utf8("value") & parsed[broken].isNull()
+    cut_well = (F.every(last | whole_record) & (F.count_if(last) == 1) & (F.count_if(F.col("value").rlike(r"\A\s*\[")) == 1))
+    uncut = [r[0] for r in pieces.groupBy("__path").agg(cut_well.alias("cut_well")).where(~F.col("cut_well")).collect()]
+
+    records = (pieces.where(~last & ~F.col("__path").isin(uncut)).select(parsed.alias("record"), "source_file")
+               .select(*[F.col("record")[f.name].alias(f.name) for f in schema], "source_file"))
+    if not uncut:
+        return records
+    whole = spark.read.schema(schema).option("multiLine", "true").option("mode", "FAILFAST").json(path)
+    return records.unionByName(whole.select("*", *file).where(F.col("__path").isin(uncut)).drop("__path"))
+
+
 def read_incident_json(spark: SparkSession, path: str,
                        spaced_names: dict[str, str] | None = None) -> DataFrame:
     """Reads yearly incident files, each one JSON array of records in either
-    layout, into the incident table layout. Multi-line JSON cannot be split,
-    so the read parallelizes by file. ``source_file`` is the file name. Numbers may be quoted."""
+    layout, into the incident table layout. ``source_file`` is the file name. Numbers may be quoted."""
     spaced_names = spaced_names or SPACED_FIELD_NAMES
     target_types = {f.name: f.dataType for f in schemas.INCIDENTS.fields}
     raw_names = [f.name for f in schemas.INCIDENTS.fields if f.name != "source_file" and f.name not in spaced_names.values()]
@@ -161,11 +187,11 @@ def read_incident_json(spark: SparkSession, path: str,
         column = F.col(f"`{raw}`")
         return number_from_text(column, raw, T.IntegerType()) if target_types[name] == T.IntegerType() else column
 
-    df = spark.read.schema(T.StructType(raw_fields)).option("multiLine", "true").option("mode", "FAILFAST").json(path)
+    df = read_json_arrays(spark, path, T.StructType(raw_fields))
     cols = []
     for f in schemas.INCIDENTS.fields:
         if f.name == "source_file":
-            cols.append(F.col("_metadata.file_name").alias("source_file"))
+            cols.append(F.col("source_file"))
         elif f.name in spaced_names.values():
             cols.append(F.coalesce(*[value(raw, name) for raw, name in spaced_names.items() if name == f.name]).alias(f.name))
         else:

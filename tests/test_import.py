@@ -6,6 +6,7 @@ import os
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from rentgrid.__main__ import arguments, scoring_topics
 from rentgrid.operators import joins
@@ -81,6 +82,29 @@ def test_quoted_numbers_count_and_unreadable_ones_fail(spark, scratch):
             read('{"_id": "d", ' + bad + "}")
 
 
+def test_one_incident_file_is_read_in_parts(spark, scratch):
+    # Names made up for the test; a brace in a text must not end its record.
+    names = [f'el "Clot" {n}' for n in range(300)]
+    texts = {"plain.json": names, "braces.json": ["a } b", "{", "}, {"], "none.json": []}
+    for file, found in texts.items():
+        with open(os.path.join(scratch, file), "w") as out:
+            json.dump([{"Nom_barri": name, "NK_Any": 2016, "Numero_incidents_GUB": "4"} for name in found], out, indent=1 if found == names else None)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        one = ingest.read_incident_json(spark, os.path.join(scratch, "plain.json"))
+        assert len({r[0] for r in one.select(F.spark_partition_id()).collect()}) > 1
+        got = ingest.read_incident_json(spark, scratch).select("source_file", "Nom_barri", "NK_Any", "Numero_incidents_GUB").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(map(tuple, got)) == sorted((file, name, 2016, 4) for file, found in texts.items() for name in found)
+    for n, bad in enumerate(('[{"NK_Any": 2016}', '[{"NK_Any": 2016} {"NK_Any": 2017}]', '[{"NK_Any": 2016}, {"NK_Any": 20')):
+        path = os.path.join(scratch, f"bad-{n}")
+        with open(path, "w") as out:
+            out.write(bad)
+        with pytest.raises((PySparkException, Py4JJavaError)):
+            ingest.read_incident_json(spark, path).collect()
+
+
 @pytest.mark.parametrize("bad", [{"count": "4 or 5"}, {"first": "newest"}])
 def test_import_fails_on_bad_counts_and_undated_listings(spark, scratch, bad):
     files = raw_files(spark, scratch, **bad)
