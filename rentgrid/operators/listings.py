@@ -68,14 +68,15 @@ def latest_per_code(flat: DataFrame, key: str = "propertyCode", order_by: list |
     in ``order_by`` (columns or column names, e.g. ``[F.col("seen_at").desc()]``)
     when given; the remaining columns break ties so the choice is repeatable.
 
-    ``row_number() == 1`` over a window is planned as a group limit that also
-    runs before the shuffle, so each map task sends at most one row per code.
+    Rows are dealt out by ``key`` before they are sorted. A task then sorts one share of the
+    codes, which more shuffle partitions make smaller, and never a whole part of the input files:
+    those are well compressed, and many times as large in memory.
     """
     order = _latest_order(flat, key)
     if order_by:
         order = [F.col(c) if isinstance(c, str) else c for c in order_by] + order
     w = Window.partitionBy(key).orderBy(*order)
-    return (flat.withColumn("__rn", F.row_number().over(w))
+    return (flat.repartition(key).withColumn("__rn", F.row_number().over(w))
             .where(F.col("__rn") == 1)
             .drop("__rn", *PLACE))
 

@@ -3,7 +3,7 @@
 import os
 import re
 
-from rentgrid.operators import kpis
+from rentgrid.operators import kpis, listings
 from rentgrid.plans import consolidation, reports
 from rentgrid.plans.inputs import Inputs
 
@@ -21,6 +21,15 @@ def test_formatted_zone_shuffles_listings_once(spark, data_root):
     assert plan.count("WindowGroupLimit") >= 2
 
 
+def test_whole_listings_are_sorted_only_once_dealt_out(spark, data_root):
+    raw = Inputs(spark, os.path.join(data_root, "sf0.001")).raw_listings
+    latest = listings.latest_per_code(listings.flatten_listings(raw, keep_snapshot=True))
+    for df, work in ((latest, "WindowGroupLimit"),):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        after, before = plan.split("Exchange hashpartitioning(")
+        assert work in after and work not in before and "Sort" not in before
+
+
 def test_incident_code_filter_reaches_the_scan(spark, data_root):
     plan = _formatted_plan(Inputs(spark, os.path.join(data_root, "sf0.001")).theft)
     assert "EqualTo(Codi_Incident,610)" in plan and "EqualTo(CodiIncident,610)" in plan
