@@ -81,12 +81,17 @@ def latest_per_code(flat: DataFrame, key: str = "propertyCode", order_by: list |
             .drop("__rn", *PLACE))
 
 
+def counted_rows(rows: DataFrame) -> DataFrame:
+    """Each distinct row once, with the number of its repeats in ``__n``. Equal rows are brought
+    together first, so that no task has to hold all distinct rows of a part of the input files."""
+    return rows.repartition(*rows.columns).groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("__n"))
+
+
 def snapshot_quality(raw: DataFrame) -> DataFrame:
     """Per snapshot: rows, distinct codes, exact repeats, rows without a
     neighborhood and rows unusable for pricing (NULL price, NULL or zero size)."""
-    distinct_rows = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("__n"))
     n = F.col("__n")
-    return distinct_rows.groupBy("snapshot").agg(
+    return counted_rows(raw).groupBy("snapshot").agg(
         F.sum(n).alias("rows"),
         F.countDistinct("propertyCode").alias("codes"),
         (F.sum(n) - F.count(F.lit(1))).alias("repeated_rows"),
@@ -171,7 +176,7 @@ def distinct_codes_by_spelling(flat: DataFrame, relative_error: float = 0.01) ->
 def district_rent_trend(flat: DataFrame) -> DataFrame:
     """Per (district, snapshot date) over distinct rows: codes on offer, mean rent
     and mean rent per square metre (rows with a positive size)."""
-    rows = flat.distinct()
+    rows = counted_rows(flat)
     sqm = F.when(F.col("price").isNotNull() & (F.col("size") > 0), F.col("price") / F.col("size"))
     return rows.groupBy("district", "snapshot_date").agg(
         F.countDistinct("propertyCode").alias("listings"),

@@ -101,10 +101,8 @@ FROM listed l LEFT JOIN new n USING (snapshot_date) LEFT JOIN gone g USING (snap
 def active_listings_by_neighborhood_snapshot(spark: SparkSession, base: str) -> DataFrame:
     """Distinct offered listings and mean rent per resolved neighborhood and snapshot date."""
     inputs = Inputs(spark, base)
-    raw = inputs.raw_listings
-    distinct_rows = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("__n")).drop("__n")
-    rows = distinct_rows.select("propertyCode", "neighborhood", "price",
-                                snapshot_date("snapshot").alias("snapshot_date"))
+    rows = listings.counted_rows(inputs.raw_listings).select(
+        "propertyCode", "neighborhood", "price", snapshot_date("snapshot").alias("snapshot_date"))
     return (resolve(rows, "neighborhood", inputs.rent_names)
             .groupBy("neighborhood_id", "snapshot_date")
             .agg(F.countDistinct("propertyCode").alias("listings"), F.avg("price").alias("avg_price")))

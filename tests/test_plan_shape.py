@@ -21,10 +21,10 @@ def test_formatted_zone_shuffles_listings_once(spark, data_root):
     assert plan.count("WindowGroupLimit") >= 2
 
 
-def test_whole_listings_are_sorted_only_once_dealt_out(spark, data_root):
+def test_whole_listings_are_sorted_and_counted_only_once_dealt_out(spark, data_root):
     raw = Inputs(spark, os.path.join(data_root, "sf0.001")).raw_listings
     latest = listings.latest_per_code(listings.flatten_listings(raw, keep_snapshot=True))
-    for df, work in ((latest, "WindowGroupLimit"),):
+    for df, work in ((latest, "WindowGroupLimit"), (listings.counted_rows(raw), "HashAggregate")):
         plan = df._jdf.queryExecution().executedPlan().toString()
         after, before = plan.split("Exchange hashpartitioning(")
         assert work in after and work not in before and "Sort" not in before
