@@ -55,8 +55,7 @@ def _straight(parts: list[Column]) -> Column:
 
 def _candidates(spots: DataFrame, known: DataFrame) -> tuple[DataFrame, int]:
     """(latitude, longitude, cube): the cubes that can hold a spot's nearest known place, and their halvings."""
-    open_cubes = _in_space(spots).withColumns({"cube": F.struct(*[F.lit(0).cast("long").alias(a) for a in _AXES]),
-                                               "best": F.lit(_EDGE)})
+    open_cubes = spots.withColumns({"cube": F.struct(*[F.lit(0).cast("long").alias(a) for a in _AXES]), "best": F.lit(_EDGE)})
     spot = Window.partitionBy("latitude", "longitude")
     for halvings in range(_STEP, _HALVINGS + 1, _STEP):
         side = _SMALLEST * 2 ** (_HALVINGS - halvings)
@@ -64,14 +63,15 @@ def _candidates(spots: DataFrame, known: DataFrame) -> tuple[DataFrame, int]:
             F.count(F.lit(1)).alias("places"), F.min(F.struct(*_AXES)).alias("one")).withColumn(
             "outer", F.struct(*[F.shiftright(F.col(f"inner.{a}"), _STEP).alias(a) for a in _AXES]))
         # A single salt: beyond the broadcast bound it is a plain join, whose crowded cubes adaptive execution splits.
-        inner = join_small(open_cubes, cubes, "cube", "outer", null_safe=False, salts=1)
+        # Places in space are worked out again at each level, since moving them costs more.
+        inner = _in_space(join_small(open_cubes, cubes, "cube", "outer", null_safe=False, salts=1))
         outside = _straight([F.greatest(F.col(f"inner.{a}") * side - F.col(a), F.col(a) - (F.col(f"inner.{a}") + 1) * side, F.lit(0.0))
                              for a in _AXES])
         to_one = _straight([F.col(f"one.{a}") - F.col(a) for a in _AXES])
-        near = inner.withColumn("outside", outside).where(F.col("outside") <= F.col("best") + _SLACK_M)
-        open_cubes = stored(near.withColumn("best", F.least("best", F.min(to_one).over(spot)))
-                            .where(F.col("outside") <= F.col("best") + _SLACK_M)
-                            .select("latitude", "longitude", *_AXES, F.col("inner").alias("cube"), "best", "places"), "nearby-cubes")
+        near = inner.withColumn("outside", outside).where(F.col("outside") <= F.col("best") + _SLACK_M).select(
+            "latitude", "longitude", F.col("inner").alias("cube"), "places", "outside", F.least("best", to_one).alias("nearest"))
+        open_cubes = stored(near.withColumn("best", F.min("nearest").over(spot)).where(F.col("outside") <= F.col("best") + _SLACK_M)
+                            .select("latitude", "longitude", "cube", "best", "places"), "nearby-cubes")
         if (open_cubes.agg(F.max("places")).first()[0] or 0) <= _FEW:
             break
         open_cubes = open_cubes.drop("places")
