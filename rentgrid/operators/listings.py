@@ -1,9 +1,11 @@
 """Listing snapshot operators: flattening, latest row per code and history.
 
-The listing table is the one that grows with the data. Every operator here
-either streams rows (projection, filter) or aggregates with a partial,
-map-side step first, so a code or neighborhood that holds a large share of
-the rows never has to travel to one task as raw rows.
+The listing table is the one that grows with the data. Operators here stream
+rows (projection, filter) or aggregate a few columns with a partial, map-side
+step first, so a neighborhood that holds a large share of the rows never has to
+travel to one task as raw rows. Those that need whole rows deal them out by
+code or by all columns first, since a part of the input files can be too large
+in memory.
 """
 
 from __future__ import annotations
