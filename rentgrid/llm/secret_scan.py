@@ -35,6 +35,8 @@ ALPHA = 0.05
 # A string is a secret if it is at least e^MARGIN times likelier as a credential.
 MARGIN = 6.0
 END = "$"
+# Documents that leave a task together.
+HANDED_ON = 256
 
 Span = tuple[int, int, str]
 
@@ -217,12 +219,17 @@ def without_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
             end = max(end, stop)
         return "".join(parts) + text[end:]
 
-    def hide(texts: pa.Array) -> pa.Array:
-        # A few texts at a time, since a batch of them takes much more memory as Python strings.
-        parts = (texts.slice(k, 256).to_pylist() for k in range(0, len(texts), 256))
-        return pa.chunked_array([pa.array([t and masked(t) for t in part], pa.string()) for part in parts], pa.string()).combine_chunks()
+    text_at = docs.columns.index("text")
 
-    hidden = docs.withColumn("text", F.arrow_udf(hide, "string")("text"))
+    def hide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, HANDED_ON):
+                columns = batch.slice(start, HANDED_ON).columns
+                columns[text_at] = pa.array([t and masked(t) for t in columns[text_at].to_pylist()], columns[text_at].type)
+                yield pa.RecordBatch.from_arrays(columns, batch.schema.names)
+
+    # Whole rows go through, so that none wait in memory for their masked texts.
+    hidden = docs.mapInArrow(hide, docs.schema)
     return hidden.withColumn("n_chars", F.when(F.col("n_chars").isNotNull(), F.length("text"))).select(docs.columns)
 
 

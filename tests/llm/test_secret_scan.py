@@ -83,3 +83,11 @@ def test_very_long_strings_and_many_secrets_take_little_time():
     secret_scan.all_secrets("x" * 1_000_000, model)
     secret_scan.all_secrets(f"{'0123abcd' * 4} ordinarywords " * 8000, model)
     assert time.process_time() - begin < 3
+
+
+def test_no_rows_wait_in_memory_for_their_masked_texts(spark):
+    docs = spark.createDataFrame(made_up_documents(), SCHEMA)
+    hidden = secret_scan.without_secrets(docs)
+    assert hidden.columns == docs.columns
+    plan = hidden._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "ArrowEvalPython" not in plan
