@@ -44,8 +44,11 @@ def merge_latest(current: DataFrame | None, batch_rows: DataFrame) -> DataFrame:
 
 
 def replace_buckets(merged: DataFrame, table: str) -> None:
-    """Writes the buckets that ``merged`` holds over those of ``table``; the others stay."""
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(table)
+    """Writes the buckets that ``merged`` holds over those of ``table``; the others stay.
+
+    Rows are brought together by bucket first. A task then sorts a share of bounded size before it
+    writes, and not a whole part of the stored files, which is many times as large in memory."""
+    merged.hint("rebalance", BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(table)
 
 
 def upsert_writer(spark: SparkSession, table: str, buckets: int, work: str | None = None):

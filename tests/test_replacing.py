@@ -93,3 +93,11 @@ def test_zero_incident_total_fails_even_when_only_counted(spark):
     averages = spark.createDataFrame([("a", 0.0)], "name string, incidents double")
     with pytest.raises(Exception, match="zero or missing"):
         incidents.guarded_total(averages).count()
+
+
+def test_rows_of_a_bucket_come_together_before_they_are_written(spark, scratch):
+    rows = spark.range(0, 80, 1, 4).selectExpr("id", f"CAST(id % 2 AS INT) AS {listing_stream.BUCKET}")
+    listing_stream.replace_buckets(rows, f"{scratch}/table")
+    written = spark.read.parquet(f"{scratch}/table")
+    assert sorted(r.id for r in written.collect()) == list(range(80))
+    assert len(written.inputFiles()) == 2
