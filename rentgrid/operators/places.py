locate_unmatched_listings: count known places in cubes once

Symptom: Each level of the search for the nearest known place read all known places twice, and unmatched listings were worked out twice from the whole listings table.
Evidence: On 1,365,650 listings the job read 27.6 million rows in 84 stages; 16 of them read all 1,274,748 known places.
Fix: Known places are counted once in cubes of 50 m, and larger cubes are put together from those. The search starts at the last level with few cubes. Unmatched listings are written once and read back.
Effect: at 1 GB of input CPU 1698 -> 1368 s, shuffle 7.30 -> 6.63 GB, spill 0.00 -> 0.00 GB, read 4.36 -> 2.21 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 303 -> 303 MB; at 6 GB of input CPU 8130 -> 5602 s, shuffle 45.33 -> 42.33 GB, spill 0.00 -> 0.00 GB, read 24.85 -> 11.80 GB, longest task 96 -> 64 s, peak JVM execution memory of a task 371 -> 371 MB; with hot keys, at 1 GB of input CPU 1410 -> 1251 s, shuffle 6.70 -> 6.03 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 2.19 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 304 -> 304 MB.

@@ -1,9 +1,10 @@
 """The nearest listing with a known neighborhood, for listings whose neighborhood is unknown.
 
 Known places are sorted into cubes around the globe, each cut into smaller ones. A search starts
-with the whole globe and goes down all its levels for all places at once, one join a level. It
-follows only cubes that can hold something nearer than the nearest place found so far, so
-no place is compared with all of a crowded area, and none is too remote to find its neighbor.
+with the last level at which all known places are in a few cubes, and goes down from there for all
+places at once, one join a level. It follows only cubes that can hold something nearer than the
+nearest place found so far, so no place is compared with all of a crowded area, and none is too
+remote to find its neighbor.
 """
 
 from __future__ import annotations
@@ -23,7 +24,10 @@ _EDGE = 13_000_000.0
 _HALVINGS = 27
 _STEP = 3
 _SMALLEST = _EDGE / 2 ** _HALVINGS
-# Cubes with so few places aren't cut further.
+# Known places are counted in cubes of 50 m, of which the larger ones are put together. Smaller
+# cubes are counted only when the search gets there, since they can be as many as the places.
+_COUNTED = 18
+# Cubes with so few places aren't cut further, and a search starts with so few cubes.
 _FEW = 64
 # Leaves room for rounding in the comparison of straight distances.
 _SLACK_M = 2 * SAME_DISTANCE_M
@@ -49,22 +53,40 @@ def _cube(halvings: int) -> Column:
     return F.struct(*[F.shiftright(F.floor(F.col(a) / _SMALLEST), _HALVINGS - halvings).alias(a) for a in _AXES])
 
 
+def _outer(levels: int) -> Column:
+    """The cube that holds the cube ``inner``, so many halvings above it."""
+    return F.struct(*[F.shiftright(F.col(f"inner.{a}"), levels).alias(a) for a in _AXES])
+
+
 def _straight(parts: list[Column]) -> Column:
     return F.sqrt(sum((p * p for p in parts[1:]), parts[0] * parts[0]))
 
 
+def _counted(known: DataFrame, halvings: int) -> DataFrame:
+    """(inner, places, one): each cube that holds known places, their number and one of them."""
+    return stored(known.groupBy(_cube(halvings).alias("inner")).agg(
+        F.count(F.lit(1)).alias("places"), F.min(F.struct(*_AXES)).alias("one")), "cubes")
+
+
 def _candidates(spots: DataFrame, known: DataFrame) -> tuple[DataFrame, int]:
     """(latitude, longitude, cube): the cubes that can hold a spot's nearest known place, and their halvings."""
+    counted = _counted(known, _COUNTED)
+    levels = range(_STEP, _COUNTED + 1, _STEP)
+    sizes = counted.agg(*[F.approx_count_distinct(_outer(_COUNTED - halvings)) for halvings in levels]).first()
+    first = max((halvings for halvings, size in zip(levels, sizes, strict=True) if size <= _FEW), default=_STEP)
+
     open_cubes = spots.withColumns({"cube": F.struct(*[F.lit(0).cast("long").alias(a) for a in _AXES]), "best": F.lit(_EDGE)})
     spot = Window.partitionBy("latitude", "longitude")
-    for halvings in range(_STEP, _HALVINGS + 1, _STEP):
+    above = 0
+    for halvings in range(first, _HALVINGS + 1, _STEP):
         side = _SMALLEST * 2 ** (_HALVINGS - halvings)
-        cubes = known.groupBy(_cube(halvings).alias("inner")).agg(
-            F.count(F.lit(1)).alias("places"), F.min(F.struct(*_AXES)).alias("one")).withColumn(
-            "outer", F.struct(*[F.shiftright(F.col(f"inner.{a}"), _STEP).alias(a) for a in _AXES]))
+        if halvings < _COUNTED:
+            cubes = counted.groupBy(_outer(_COUNTED - halvings).alias("inner")).agg(F.sum("places").alias("places"), F.min("one").alias("one"))
+        else:
+            cubes = counted if halvings == _COUNTED else _counted(known, halvings)
         # A single salt: beyond the broadcast bound it is a plain join, whose crowded cubes adaptive execution splits.
-        # Places in space are worked out again at each level, since moving them costs more.
-        inner = _in_space(join_small(open_cubes, cubes, "cube", "outer", null_safe=False, salts=1))
+        # Places in space are worked out before it, once for each open cube and not for all cubes inside.
+        inner = join_small(_in_space(open_cubes), cubes.withColumn("outer", _outer(halvings - above)), "cube", "outer", null_safe=False, salts=1)
         outside = _straight([F.greatest(F.col(f"inner.{a}") * side - F.col(a), F.col(a) - (F.col(f"inner.{a}") + 1) * side, F.lit(0.0))
                              for a in _AXES])
         to_one = _straight([F.col(f"one.{a}") - F.col(a) for a in _AXES])
@@ -75,6 +97,7 @@ def _candidates(spots: DataFrame, known: DataFrame) -> tuple[DataFrame, int]:
         if (open_cubes.agg(F.max("places")).first()[0] or 0) <= _FEW:
             break
         open_cubes = open_cubes.drop("places")
+        above = halvings
     return open_cubes.select("latitude", "longitude", "cube"), halvings
 
 
@@ -104,7 +127,7 @@ def located_listings(listings: DataFrame, names: DataFrame) -> DataFrame:
     placed = (listings.select("propertyCode", "neighborhood", "latitude", "longitude")
               .where(F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)))
     with_id = join_small(placed, ids, "neighborhood", "__name", "left", null_safe=False).drop("__name")
-    lost = with_id.where(F.col("neighborhood_id").isNull()).drop("neighborhood_id").distinct()
+    lost = stored(with_id.where(F.col("neighborhood_id").isNull()).drop("neighborhood_id").distinct(), "lost-listings")
     found = nearest_known(lost, with_id.where(F.col("neighborhood_id").isNotNull()))
     return lost.join(found, ["latitude", "longitude"], "left").select(
         "propertyCode", "neighborhood", "latitude", "longitude", "neighborhood_id", "distance_m")

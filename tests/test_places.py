@@ -4,6 +4,7 @@ import math
 import random
 
 from rentgrid import schemas
+from rentgrid.operators import places
 from rentgrid.operators.places import EARTH_RADIUS_M, located_listings, nearest_known
 
 PLACE = "latitude double, longitude double"
@@ -48,3 +49,13 @@ def test_lost_rows_and_invalid_coordinates(spark):
     got = located_listings(table([*lost, *invalid, ("6", "Centre", 1.0, 1.0)]), names).collect()
     assert len(got) == 2 and {tuple(r) for r in got} == {(*r, "Q1", 0.0) for r in lost}
     assert located_listings(table([]), names).count() == 0
+
+
+def test_all_large_cubes_come_from_one_reading_of_the_known_places(spark, monkeypatch):
+    r = random.Random(6)
+    town = [(41.4 + r.gauss(0, 0.03), 2.2 + r.gauss(0, 0.03), "t") for _ in range(800)]
+    files, stored = [], places.stored
+    monkeypatch.setattr(places, "stored", lambda df, purpose: files.append(df.inputFiles()) or stored(df, purpose))
+    found = nearest_known(spark.createDataFrame([(41.4, 2.2)], PLACE), spark.createDataFrame(town, PLACE + ", neighborhood_id string"))
+    assert [row.neighborhood_id for row in found.collect()] == ["t"]
+    assert sum(any("known-places" in f for f in read) for read in files) == 1
