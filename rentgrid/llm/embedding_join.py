op5_embedding_groups: compare each pair of vectors once, copy fewer and smaller rows

Symptom: Finding near-duplicate embeddings took far more CPU time than the comparisons need, most of it in Python.
Evidence: Vectors were spread over strips in Python twice, once only to count them. Each one was copied 16 times in double precision, and each pair was compared from both sides, with a full rotation of all vectors in every task.
Fix: Python now works out a vector's strips once, and Spark makes the copies, in the precision of the table. A vector is copied to the next strip only if it is near the border, each pair is compared once, and only linked vectors are rotated in full.
Effect: at 0.6 GB of input CPU 329 -> 259 s, shuffle 0.52 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.10 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 138 -> 69 MB; at 6 GB of input CPU 6148 -> 1774 s, shuffle 5.13 -> 2.62 GB, spill 4.17 -> 0.00 GB, read 1.17 -> 0.97 GB, longest task 136 -> 47 s, peak JVM execution memory of a task 1242 -> 940 MB; with hot keys, at 0.6 GB of input CPU 528 -> 441 s, shuffle 0.43 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.09 GB, longest task 78 -> 34 s, peak JVM execution memory of a task 138 -> 68 MB.

@@ -9,10 +9,15 @@ own budget, and the union of the candidates is verified exactly.
 
 from __future__ import annotations
 
+from functools import cache
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rentgrid.llm.blocks import paired_blocks
 from rentgrid.llm.components import spanning_links
@@ -24,54 +29,66 @@ BLOCK_DIMENSIONS = 8
 TOGETHER = 1024
 MEMBERS = 8192
 SLACK = 1e-9
+# More than the error of a squared distance between unit vectors in single precision.
+SINGLE_SLACK = 1e-5
 
 
-def rotated(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(unit vectors after a fixed rotation, first dimension of each block, each
-    block's share of all dimensions)."""
-    width = vectors.shape[1]
+@cache
+def rotation(width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(a fixed rotation, first dimension of each block, each block's share of all dimensions)."""
     turn = np.linalg.qr(np.random.default_rng(11).normal(size=(width, width)))[0]
-    unit = vectors / np.sqrt(np.einsum("ij,ij->i", vectors, vectors))[:, None]
     starts = np.arange(0, width, BLOCK_DIMENSIONS)
-    return np.einsum("ij,jk->ik", unit, turn), starts, np.diff(starts, append=width) / width
-
-
-def strips(rows: pd.DataFrame, distance: float) -> pd.DataFrame:
-    """A row for each vector, block and strip of the block's first dimension that the
-    vector lies in (``own``) or within the block's radius of."""
-    parts = []
-    for width, same in rows.groupby(rows["embedding"].str.len()):
-        turned, starts, shares = rotated(np.stack(same["embedding"]).astype(float))
-        for block, (start, share) in enumerate(zip(starts, shares, strict=True)):
-            radius = np.sqrt(distance * share) + SLACK
-            at = turned[:, start] / (2 * radius)
-            for strip in (np.floor(at - 0.5), np.floor(at + 0.5)):
-                parts.append(same.assign(width=width, block=block, strip=strip.astype(int), own=strip == np.floor(at)))
-    return pd.concat(parts) if parts else rows.assign(width=0, block=0, strip=0, own=False)
-
-
-def close_pairs(vectors: np.ndarray, block: int, side: np.ndarray, other: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """All (one of ``side``, one of ``other``) with at least ``cosine`` for which ``block`` is
-    the first block within its budget."""
-    turned, starts, shares = rotated(vectors)
+    return turn, starts, np.diff(starts, append=width) / width
+
+
+def lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
+
+
+def strip_places(embeddings: pd.Series, distance: float) -> pd.Series:
+    """For each vector and block, where the block's first dimension lies, in strips twice as
+    wide as the block's radius."""
+    out = pd.Series(index=embeddings.index, dtype=object)
+    for width, same in embeddings.groupby(embeddings.str.len()):
+        turn, starts, shares = rotation(width)
+        vectors = np.stack(same).astype(float)
+        at = vectors @ turn[:, starts] / lengths(vectors)[:, None] / (2 * (np.sqrt(distance * shares) + SLACK))
+        out[same.index] = pd.Series(list(at), index=same.index)
+    return out
+
+
+def close_pairs(vectors: np.ndarray, block: int, sides: list[tuple[np.ndarray, np.ndarray]], cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """All (one of a side, one of the other) with at least ``cosine`` for which ``block`` is the first
+    block within its budget. If the other side begins with the first one, each pair comes once."""
+    turn, starts, shares = rotation(vectors.shape[1])
     budget = (2 - 2 * cosine) * shares + SLACK
-    norms = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
-    own = turned[:, starts[block]:starts[block] + BLOCK_DIMENSIONS]
-    lengths = np.einsum("ij,ij->i", own, own)
-    found = []
-    for k in range(0, len(side), TOGETHER):
-        part = side[k:k + TOGETHER]
-        apart = lengths[part][:, None] + lengths[other] - 2 * own[part] @ own[other].T
-        a, b = np.nonzero(apart <= budget[block] + SLACK)
-        a, b = part[a], other[b]
-        for j in range(0, len(a), 64 * TOGETHER):
-            x, y = a[j:j + 64 * TOGETHER], b[j:j + 64 * TOGETHER]
-            within = np.add.reduceat((turned[x] - turned[y]) ** 2, starts, axis=1) <= budget
-            good = within[:, block] & ~within[:, :block].any(axis=1) & (x != y)
-            x, y = x[good], y[good]
-            good = np.einsum("ij,ij->i", vectors[x], vectors[y]) / (norms[x] * norms[y]) >= cosine
-            found.append((x[good], y[good]))
-    return tuple(np.concatenate(x) for x in zip(*found, strict=True)) if found else (side[:0], side[:0])
+    norms = lengths(vectors)
+    unit = vectors / norms[:, None]
+    own = unit @ turn[:, starts[block]:starts[block] + BLOCK_DIMENSIONS]
+    squares, ones = np.einsum("ij,ij->i", own, own)[:, None], np.ones((len(own), 1))
+    # The product of a row of each is the squared distance of the two vectors within the block.
+    left, right = np.hstack([-2 * own, squares, ones]).astype(np.float32), np.hstack([own, ones, squares]).astype(np.float32)
+    turned, is_turned = np.empty_like(unit), np.zeros(len(unit), bool)
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
+    for side, other in sides:
+        overlap = len(side) > 0 and np.array_equal(side, other[:len(side)])
+        for k in range(0, len(side), TOGETHER):
+            part, rest = side[k:k + TOGETHER], other[k:] if overlap else other
+            a, b = np.nonzero(left[part] @ right[rest].T <= np.float32(budget[block] + SINGLE_SLACK))
+            if overlap:
+                a, b = a[a < b], b[a < b]
+            for j in range(0, len(a), 64 * TOGETHER):
+                x, y = part[a[j:j + 64 * TOGETHER]], rest[b[j:j + 64 * TOGETHER]]
+                good = np.einsum("ij,ij->i", vectors[x], vectors[y]) / (norms[x] * norms[y]) >= cosine
+                x, y = x[good], y[good]
+                new = np.unique(np.concatenate([x, y]))
+                new = new[~is_turned[new]]
+                # Unlike a matrix product, this gives a vector the same digits in every task.
+                turned[new], is_turned[new] = np.einsum("ij,jk->ik", unit[new], turn), True
+                within = np.add.reduceat((turned[x] - turned[y]) ** 2, starts, axis=1) <= budget
+                good = within[:, block] & ~within[:, :block].any(axis=1)
+                found.append((x[good], y[good]))
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
 def near_duplicates(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
@@ -84,35 +101,42 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
     nothing, nor do those of different lengths or with a null vec_id. Equal vectors
     are joined as one and counted as many.
     """
-    vectors = vectors.select("vec_id", F.col("label").alias("of"), F.col("embedding").cast("array<double>").alias("embedding"))
+    # Single precision is kept where the table has it, since each vector is copied many times.
+    single = vectors.schema["embedding"].dataType == T.ArrayType(T.FloatType())
+    kind = "array<float>" if single else "array<double>"
+    vectors = vectors.select("vec_id", F.col("label").alias("of"), F.col("embedding").cast(kind).alias("embedding"))
     finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
     usable = vectors.where(F.col("vec_id").isNotNull() & F.col("of").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
-    kinds = stored(usable.groupBy("of", "embedding").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies")), "vectors")
 
-    schema = "of {0}, id long, copies long, embedding array<double>, width int, block int, strip long, own boolean".format(
-        vectors.schema["of"].dataType.simpleString())
+    @F.pandas_udf("array<double>")
+    def places(embeddings: pd.Series) -> pd.Series:
+        return strip_places(embeddings, 2 - 2 * cosine)
 
-    def spread(batches):
-        for rows in batches:
-            yield strips(rows, 2 - 2 * cosine)[["of", "id", "copies", "embedding", "width", "block", "strip", "own"]]
+    kinds = stored(usable.groupBy("of", "embedding").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies"))
+                   .withColumns({"width": F.size("embedding"), "places": places("embedding")}), "vectors")
 
+    # A vector is in its own strip, and in the one before it if that may hold vectors within its radius.
     place = ["of", "width", "block", "strip"]
-    dealt = paired_blocks(kinds.mapInPandas(spread, schema).withColumn("one", F.lit(1)), place, "id", "one", MEMBERS)
-
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        ids, copies, own = rows["id"].to_numpy(), rows["copies"].to_numpy(), rows["own"].to_numpy()
-        home, a, b = rows["home"].to_numpy(), rows["block_a"].iloc[0], rows["block_b"].iloc[0]
-        vectors = np.stack(rows["embedding"])
-        # Each task counts for the vectors whose own strip it has, so a pair counts once for either.
-        pairs = [close_pairs(vectors, rows["block"].iloc[0], np.flatnonzero((home == x) & own), np.flatnonzero(home == y), cosine)
-                 for x, y in {(a, b), (b, a)}]
-        x, y = (np.concatenate(p) for p in zip(*pairs, strict=True))
-        counts = np.bincount(x, copies[y], len(ids)).astype(np.int64)
-        kept = spanning_links(x, y, len(ids))
-        return pd.DataFrame({"id": np.concatenate([ids[counts > 0], ids[x[kept]]]), "other": np.concatenate([ids[counts > 0], ids[y[kept]]]),
-                             "n": np.concatenate([counts[counts > 0], np.zeros(len(kept), np.int64)])})
-
-    found = stored(dealt.groupBy(*place, "block_a", "block_b").applyInPandas(compare, "id long, other long, n long"), "links")
+    near_border = F.col("at") - F.floor("at") <= 0.5
+    strips = (kinds.select("of", "id", "copies", "embedding", "width", F.posexplode("places").alias("block", "at"))
+              .withColumn("back", F.explode(F.when(near_border, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))))
+              .select("of", "id", "copies", "embedding", "width", "block", (F.floor("at") - F.col("back")).alias("strip"), (F.col("back") == 0).alias("own")))
+    dealt = paired_blocks(strips.withColumn("one", F.lit(1)), place, "id", "one", MEMBERS)
+
+    def compare(rows: pa.Table) -> pa.Table:
+        ids, copies, own, home = (rows[name].to_numpy() for name in ("id", "copies", "own", "home"))
+        block, a, b = (rows[name][0].as_py() for name in ("block", "block_a", "block_b"))
+        vectors = pc.list_flatten(rows["embedding"]).to_numpy().reshape(len(ids), -1).astype(float)
+        own_a, border_a, own_b, border_b = (np.flatnonzero((home == x) & (own == y)) for x in (a, b) for y in (True, False))
+        # Two vectors near the border are compared in the strip that one of them is in.
+        sides = [(own_a, np.concatenate([own_b, border_b]))] + ([(border_a, own_b)] if a != b else [])
+        x, y = close_pairs(vectors, block, sides, cosine)
+        counts = (np.bincount(x, copies[y], len(ids)) + np.bincount(y, copies[x], len(ids))).astype(np.int64)
+        kept, linked = spanning_links(x, y, len(ids)), counts > 0
+        return pa.table({"id": np.concatenate([ids[linked], ids[x[kept]]]), "other": np.concatenate([ids[linked], ids[y[kept]]]),
+                         "n": np.concatenate([counts[linked], np.zeros(len(kept), np.int64)])})
+
+    found = stored(dealt.groupBy(*place, "block_a", "block_b").applyInArrow(compare, "id long, other long, n long"), "links")
     counts = found.groupBy("id").agg(F.sum("n").alias("n"))
     groups = connected_components(found, "id", "other")
     exact = [F.xxhash64(F.lit(seed), "embedding").alias(name) for seed, name in ((1, "first"), (2, "second"))]

@@ -51,3 +51,15 @@ def test_empty_table(spark):
     assert embedding_join.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
     odd = embedding_join.near_duplicates(spark.createDataFrame([(None, [1.0], 1), (3, [1.0], 1), (3, [1.0], 1)], SCHEMA)).collect()
     assert sorted((str(r.vec_id), r.n_links) for r in odd) == [("3", 1), ("3", 1), ("None", 0)]
+
+
+def test_vectors_are_copied_by_spark_alone_and_in_their_own_precision(spark, monkeypatch):
+    copied, paired = [], embedding_join.paired_blocks
+    monkeypatch.setattr(embedding_join, "paired_blocks", lambda members, *more: copied.append(members) or paired(members, *more))
+    vectors = spark.createDataFrame(made_up_vectors(), SCHEMA)
+    double = vectors.withColumn("embedding", vectors.embedding.cast("array<double>"))
+    one, other = (sorted(map(str, embedding_join.near_duplicates(x).collect())) for x in (vectors, double))
+    assert one == other
+    assert [x.schema["embedding"].dataType.simpleString() for x in copied] == ["array<float>", "array<double>"]
+    plan = copied[0]._jdf.queryExecution().executedPlan().toString()
+    assert "Pandas" not in plan and "Python" not in plan
