@@ -204,12 +204,14 @@ def read_listing_folders(spark: SparkSession, path: str) -> DataFrame:
     folder, such as ``2020_03_01_portal``, or else of their file. One without a date fails the job,
     because the latest row of a listing could not be told."""
     df = spark.read.schema(schemas.LISTINGS).option("recursiveFileLookup", "true").parquet(path)
-    file = F.col("_metadata.file_path")
-    places = [F.regexp_extract(file, pattern, 1) for pattern in (r"/([^/]+)/[^/]+$", r"/([^/.]+)[^/]*$")]
-    named = F.coalesce("snapshot", *[F.when(snapshot_date(place).isNotNull(), place) for place in places])
-    name = F.when(snapshot_date(named).isNotNull(), named).otherwise(
-        F.raise_error(F.concat(F.lit("no snapshot date for "), file)).cast("string"))
-    return df.withColumn("snapshot", name)
+    path_of_row = F.col("_metadata.file_path")
+    # The folder has a column of its own, so that it is cut out of a row's path once, and the file's name is only looked at without it.
+    df = df.select("*", path_of_row.alias("__path"), F.regexp_extract(path_of_row, r"/([^/]+)/[^/]+$", 1).alias("__folder"))
+    file = F.regexp_extract("__path", r"/([^/.]+)[^/]*$", 1)
+    name = (F.when(F.col("snapshot").isNotNull(), F.when(snapshot_date("snapshot").isNotNull(), F.col("snapshot")))
+            .when(snapshot_date("__folder").isNotNull(), F.col("__folder")).when(snapshot_date(file).isNotNull(), file))
+    missing = F.raise_error(F.concat(F.lit("no snapshot date for "), F.col("__path"))).cast("string")
+    return df.withColumn("snapshot", F.coalesce(name, missing)).drop("__path", "__folder")
 
 
 def import_tables(spark: SparkSession, out: str, collections: dict[str, str], incidents: str, listings: str,

@@ -1,7 +1,9 @@
 """From raw files to the formatted zone, and the command line's connector options."""
 
+import glob
 import json
 import os
+import shutil
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -112,6 +114,21 @@ def test_import_fails_on_bad_counts_and_undated_listings(spark, scratch, bad):
         ingest.import_tables(spark, os.path.join(scratch, "tables"), *files, options={"multiLine": "true"})
 
 
+def test_snapshot_names_come_from_rows_folders_or_files(spark, scratch):
+    _, _, listings = raw_files(spark, scratch)
+    row = spark.read.schema(LISTINGS).parquet(os.path.join(listings, "2020_02_01_portal"))
+    row.withColumn("snapshot", F.lit("2020_05_01_own")).write.parquet(os.path.join(listings, "2020_04_01_portal"))
+    row.coalesce(1).write.parquet(os.path.join(scratch, "one"))
+    written, = glob.glob(os.path.join(scratch, "one", "*.parquet"))
+    os.makedirs(os.path.join(listings, "undated"))
+    shutil.copy(written, os.path.join(listings, "undated", "2020_06_01_file.snappy.parquet"))
+    df = ingest.read_listing_folders(spark, listings)
+    assert df.columns == LISTINGS.fieldNames()
+    assert sorted(r.snapshot for r in df.collect()) == ["2020_02_01_portal", "2020_03_01_portal", "2020_05_01_own", "2020_06_01_file"]
+    # The folder's name is cut out of a row's path once, however often it is used.
+    assert df.select("snapshot")._jdf.queryExecution().optimizedPlan().toString().count("/([^/]+)/[^/]+$") == 1
+
+
 def test_every_topic_has_its_own_options():
     args = arguments(["score", "--model", "m", "--source", "offers", "--sink", "scored", "--quarantine", "bad", "--checkpoint", "c",
                       "--source-option", "kafka.bootstrap.servers=a:1", "--sink-option", "kafka.bootstrap.servers=b:2",
